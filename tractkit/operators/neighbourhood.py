@@ -8,8 +8,13 @@ over ranks.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EPS = 1e-6
 
@@ -112,33 +117,75 @@ def permutation_pool(values: DataFrame, moments: DataFrame, size: int, seed: int
     )
 
 
+def _row_seed(seed: int, tract: str, target: str, k: int) -> list[int]:
+    return [seed, zlib.crc32(tract.encode()), zlib.crc32(target.encode()), int(k)]
+
+
+def permuted_exceedances(
+    tract: str, target: str, k: int, z: float, lag_z: float, pool_ids: np.ndarray, pool_z: np.ndarray,
+    self_pos: int, permutations: int, seed: int,
+) -> int | None:
+    """How many of ``permutations`` conditional draws give a local statistic at or above the observed one.
+
+    Draw p takes k distinct pool members: start ``a`` and odd stride ``b``
+    (the pool size is a power of two, so ``a + s b`` never repeats); the tract
+    itself, if drawn, is replaced by the next member of the same sequence.
+    Draws depend only on (seed, tract, target, k), never on partitioning.
+    """
+    size = len(pool_z)
+    if size <= k:
+        return None
+    rng = np.random.default_rng(_row_seed(seed, tract, target, k))
+    a = rng.integers(0, size, permutations)
+    b = 2 * rng.integers(0, size // 2, permutations) + 1
+    idx = (a[:, None] + np.arange(k)[None, :] * b[:, None]) % size
+    if self_pos >= 0:
+        spare = ((a + k * b) % size)[:, None]
+        idx = np.where(idx == self_pos, spare, idx)
+    permuted = np.round(z * pool_z[idx].mean(axis=1), 9)
+    observed = round(z * lag_z, 9)
+    return int(np.count_nonzero(permuted >= observed))
+
+
 def permutation_test(moran: DataFrame, pool: DataFrame, permutations: int, seed: int, alpha: float = 0.05) -> DataFrame:
-    """Conditional permutation test of local Moran's I, evaluated inside the JVM.
+    """Conditional permutation test of local Moran's I.
 
-    For permutation p a tract takes k distinct pool members (never itself):
-    start ``a`` and odd stride ``b`` from a hash of (seed, tract, target, p),
-    indices ``a + s b`` modulo the power-of-two pool size. G counts permuted
+    The per-target pools are a bounded sample (at most ``pool_size_for`` tracts
+    each), shipped once to every executor as a broadcast variable; each task
+    then evaluates its rows' draws as vectorised gathers. G counts permuted
     statistics at or above the observed one; p = (min(G, P - G) + 1) / (P + 1).
-    Tracts whose target has a pool smaller than k + 1 get NULL.
+    Rows whose pool is not larger than k get NULL.
     """
-    m = moran.join(F.broadcast(pool), "target")
-    sql = f"""
-      CASE WHEN pool_n > k THEN aggregate(
-        transform(sequence(0, {permutations - 1}), p -> named_struct(
-          'a', CAST(pmod(xxhash64({seed}, cd_setor, target, p), pool_n) AS INT),
-          'b', CAST(2 * pmod(xxhash64({seed + 1}, cd_setor, target, p), pool_n DIV 2) + 1 AS INT))),
-        0,
-        (acc, q) -> acc + CASE WHEN round((v - m) * aggregate(sequence(0, k - 1), 0D, (t, s) -> t + pool_z[
-              CASE WHEN pool_id[(q.a + s * q.b) % pool_n] = cd_setor THEN (q.a + k * q.b) % pool_n
-                   ELSE (q.a + s * q.b) % pool_n END]) / k, 9)
-            >= round((v - m) * (lag - m), 9) THEN 1 ELSE 0 END)
-      END"""
-    tested = m.withColumn("n_above", F.expr(sql))
+    spark = moran.sparkSession
+    pools = {}
+    for r in pool.collect():
+        ids = list(r["pool_id"])
+        pools[r["target"]] = (np.asarray(r["pool_z"], dtype="float64"), {t: i for i, t in enumerate(ids)})
+    shared = spark.sparkContext.broadcast(pools)
+
+    def run(batches):
+        table = shared.value
+        for pdf in batches:
+            counts = []
+            for tract, target, k, v, m, lag in zip(pdf["cd_setor"], pdf["target"], pdf["k"], pdf["v"], pdf["m"], pdf["lag"]):
+                entry = table.get(target)
+                if entry is None or lag is None or pd.isna(lag):
+                    counts.append(None)
+                    continue
+                pool_z, positions = entry
+                counts.append(permuted_exceedances(
+                    tract, target, int(k), float(v - m), float(lag - m), None, pool_z,
+                    positions.get(tract, -1), permutations, seed,
+                ))
+            pdf["n_above"] = pd.array(counts, dtype="Int32")
+            yield pdf
+
+    schema = T.StructType(moran.schema.fields + [T.StructField("n_above", T.IntegerType())])
+    tested = moran.mapInPandas(run, schema)
     folded = F.least(F.col("n_above"), F.lit(permutations) - F.col("n_above"))
     p_value = (folded + F.lit(1)) / F.lit(permutations + 1)
     return tested.select(
-        *[c for c in moran.columns], F.col("n_above").cast("int").alias("n_above"),
-        p_value.alias("p_value"), (p_value < F.lit(alpha)).alias("significant"),
+        *[c for c in moran.columns], "n_above", p_value.alias("p_value"), (p_value < F.lit(alpha)).alias("significant"),
     )
 
 

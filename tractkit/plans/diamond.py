@@ -23,7 +23,6 @@ from tractkit.plans.spatial import (
     projected_points,
     spatial_tracts,
 )
-from tractkit.session import cut_lineage
 from tractkit.sources.sinks import write_table
 
 # Spatial statistics published per target and k, and the statistic each column name carries.
@@ -35,7 +34,7 @@ DIAMOND_STATS = {
 
 def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold columns of S plus, per non-constant target and k, the seven statistics; gravity; spacing."""
-    tracts = cut_lineage(spatial_tracts(spark, data_dir))
+    tracts = spatial_tracts(spark, data_dir)
     n = tracts.count()
     edges = knn_edges(projected_points(tracts), max(KS))
     all_values = long_values(tracts, TARGETS)
@@ -61,7 +60,7 @@ def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     points = tracts.selectExpr("cd_setor AS id", "x_m AS x", "y_m AS y",
                                *[f"{e} AS {m}" for m, e in GRAVITY_MASSES.items()])
     grav = gravity(radius_pairs(points, max(RADII), payload=list(GRAVITY_MASSES)), list(GRAVITY_MASSES), RADII)
-    base = tracts.drop("lon_c", "lat_c", "x_m", "y_m")
+    base = spatial_tracts(spark, data_dir, full=True).drop("lon_c", "lat_c", "x_m", "y_m")
     return base.join(wide, "cd_setor", "left").join(grav, "cd_setor", "left").join(spacing, "cd_setor", "left")
 
 

@@ -23,6 +23,7 @@ from tractkit.operators.neighbourhood import (
 )
 from tractkit.operators.spatial_joins import knn_edges, radius_pairs
 from tractkit.plans.gold import gold_frame
+from tractkit.session import cut_lineage
 from tractkit.sources.mesh import read_mesh
 
 KS = (5, 10, 15)
@@ -53,10 +54,31 @@ def tract_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return tract_centroids_frame(spark, data_dir)
 
 
-def spatial_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """S: gold tracts that have a polygon, with every gold column and both centroids."""
+# Gold columns the spatial jobs read, besides the statistic targets.
+SPATIAL_COLUMNS = [
+    "renda_per_capita_sm", "rendimento_medio_responsavel_sm", "expert_econ_consumption_potential_index",
+    "expert_social_racial_diversity_index", "expert_demog_aging_index", "massa_salarial_total",
+    "V0001", "V0003", "V01034", "V01035", "V01036",
+]
+
+
+def spatial_tracts(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
+    """S: gold tracts that have a polygon, with both centroids.
+
+    By default only the columns the spatial jobs read are kept and the result is
+    checkpointed, so the several passes of a spatial job (neighbour search,
+    statistics, permutation pools) read a narrow written table instead of
+    recomputing the gold joins. ``full`` keeps every gold column, unmaterialised.
+    """
     gold = gold_frame(spark, data_dir)
-    return gold.join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
+    joined = gold.join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
+    if full:
+        return joined
+    wanted = ["cd_setor", "lon_c", "lat_c", "x_m", "y_m"]
+    for c in [*(e.strip("`") for e in TARGETS.values()), *SPATIAL_COLUMNS]:
+        if c not in wanted:
+            wanted.append(c)
+    return cut_lineage(joined.select(*wanted))
 
 
 def projected_points(tracts: DataFrame) -> DataFrame:
