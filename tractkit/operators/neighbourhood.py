@@ -117,42 +117,55 @@ def permutation_pool(values: DataFrame, moments: DataFrame, size: int, seed: int
     )
 
 
-def _row_seed(seed: int, tract: str, target: str, k: int) -> list[int]:
-    return [seed, zlib.crc32(tract.encode()), zlib.crc32(target.encode()), int(k)]
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+
+
+def _splitmix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a counter-based generator, so draws are pure functions of their inputs."""
+    z = x + _GOLDEN
+    z = (z ^ (z >> np.uint64(30))) * _MIX1
+    z = (z ^ (z >> np.uint64(27))) * _MIX2
+    return z ^ (z >> np.uint64(31))
+
+
+def _key_hash(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8"))
 
 
 def permuted_exceedances(
-    tract: str, target: str, k: int, z: float, lag_z: float, pool_ids: np.ndarray, pool_z: np.ndarray,
-    self_pos: int, permutations: int, seed: int,
-) -> int | None:
-    """How many of ``permutations`` conditional draws give a local statistic at or above the observed one.
-
-    Draw p takes k distinct pool members: start ``a`` and odd stride ``b``
-    (the pool size is a power of two, so ``a + s b`` never repeats); the tract
-    itself, if drawn, is replaced by the next member of the same sequence.
-    Draws depend only on (seed, tract, target, k), never on partitioning.
+    seeds: np.ndarray, z: np.ndarray, lag_z: np.ndarray, self_pos: np.ndarray, k: int,
+    pool_z: np.ndarray, permutations: int,
+) -> np.ndarray:
+    """For each row, how many of ``permutations`` conditional draws reach its observed local statistic.
+
+    Draw p of a row takes k distinct pool members: start ``a`` and odd stride
+    ``b`` from SplitMix64 of (row seed, p); the pool size is a power of two, so
+    ``a + s b`` never repeats within k steps. The row's own tract, if drawn, is
+    replaced by the next member of the same sequence. Rows are vectorised.
     """
     size = len(pool_z)
-    if size <= k:
-        return None
-    rng = np.random.default_rng(_row_seed(seed, tract, target, k))
-    a = rng.integers(0, size, permutations)
-    b = 2 * rng.integers(0, size // 2, permutations) + 1
-    idx = (a[:, None] + np.arange(k)[None, :] * b[:, None]) % size
-    if self_pos >= 0:
-        spare = ((a + k * b) % size)[:, None]
-        idx = np.where(idx == self_pos, spare, idx)
-    permuted = np.round(z * pool_z[idx].mean(axis=1), 9)
-    observed = round(z * lag_z, 9)
-    return int(np.count_nonzero(permuted >= observed))
+    counter = seeds.astype(np.uint64)[:, None] * np.uint64(1_000_003) + np.arange(permutations, dtype=np.uint64)[None, :]
+    r = _splitmix64(counter)
+    a = (r % np.uint64(size)).astype(np.int64)
+    b = (2 * ((r >> np.uint64(32)) % np.uint64(size // 2)) + 1).astype(np.int64)
+    steps = np.arange(k, dtype=np.int64)
+    idx = (a[:, :, None] + steps[None, None, :] * b[:, :, None]) % size
+    spare = ((a + k * b) % size)[:, :, None]
+    idx = np.where(idx == self_pos[:, None, None], spare, idx)
+    permuted = np.round(z[:, None] * pool_z[idx].mean(axis=2), 9)
+    observed = np.round(z * lag_z, 9)
+    return (permuted >= observed[:, None]).sum(axis=1)
 
 
 def permutation_test(moran: DataFrame, pool: DataFrame, permutations: int, seed: int, alpha: float = 0.05) -> DataFrame:
     """Conditional permutation test of local Moran's I.
 
     The per-target pools are a bounded sample (at most ``pool_size_for`` tracts
-    each), shipped once to every executor as a broadcast variable; each task
-    then evaluates its rows' draws as vectorised gathers. G counts permuted
+    each), shipped once to every executor as a broadcast variable; tasks then
+    evaluate their rows' draws as vectorised gathers. Draws depend only on
+    (seed, tract, target, k), never on partitioning. G counts permuted
     statistics at or above the observed one; p = (min(G, P - G) + 1) / (P + 1).
     Rows whose pool is not larger than k get NULL.
     """
@@ -166,22 +179,33 @@ def permutation_test(moran: DataFrame, pool: DataFrame, permutations: int, seed:
     def run(batches):
         table = shared.value
         for pdf in batches:
-            counts = []
-            for tract, target, k, v, m, lag in zip(pdf["cd_setor"], pdf["target"], pdf["k"], pdf["v"], pdf["m"], pdf["lag"]):
+            counts = np.full(len(pdf), -1, dtype=np.int64)
+            lag = pdf["lag"].to_numpy(dtype="float64", na_value=np.nan)
+            zc = (pdf["v"] - pdf["m"]).to_numpy(dtype="float64", na_value=np.nan)
+            lz = lag - pdf["m"].to_numpy(dtype="float64", na_value=np.nan)
+            for (target, k), rows in pdf.groupby(["target", "k"], sort=False).indices.items():
                 entry = table.get(target)
-                if entry is None or lag is None or pd.isna(lag):
-                    counts.append(None)
+                k = int(k)
+                if entry is None or len(entry[0]) <= k:
                     continue
                 pool_z, positions = entry
-                counts.append(permuted_exceedances(
-                    tract, target, int(k), float(v - m), float(lag - m), None, pool_z,
-                    positions.get(tract, -1), permutations, seed,
-                ))
-            pdf["n_above"] = pd.array(counts, dtype="Int32")
+                rows = rows[~np.isnan(lag[rows])]
+                tracts = pdf["cd_setor"].to_numpy()[rows]
+                target_hash = _key_hash(target)
+                seeds = np.array([(seed * 1_000_003 + _key_hash(t)) * 131 + target_hash * 17 + k for t in tracts],
+                                 dtype=np.uint64)
+                self_pos = np.array([positions.get(t, -1) for t in tracts], dtype=np.int64)
+                for lo in range(0, len(rows), 1024):
+                    part = slice(lo, lo + 1024)
+                    counts[rows[part]] = permuted_exceedances(
+                        seeds[part], zc[rows[part]], lz[rows[part]], self_pos[part], k, pool_z, permutations
+                    )
+            pdf["n_above"] = pd.array(np.where(counts < 0, None, counts), dtype="Int32")
             yield pdf
 
     schema = T.StructType(moran.schema.fields + [T.StructField("n_above", T.IntegerType())])
-    tested = moran.mapInPandas(run, schema)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tested = moran.repartition(tasks, "cd_setor", "target").mapInPandas(run, schema)
     folded = F.least(F.col("n_above"), F.lit(permutations) - F.col("n_above"))
     p_value = (folded + F.lit(1)) / F.lit(permutations + 1)
     return tested.select(

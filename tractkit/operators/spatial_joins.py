@@ -31,24 +31,26 @@ def _extent(points: DataFrame) -> dict:
 
 
 def _start_cell(pts: DataFrame, n: int, span: float, k: int, x0: float, y0: float) -> float:
-    """Smallest power-of-two fraction of the extent whose occupied cells hold about k points on average.
+    """Cell side at which a typical point shares its cell with about k / 3 others.
 
-    One aggregate pass counts occupied cells at every level (HyperLogLog
-    sketches), so the search starts at the density of the places where most
-    points are and only sparse points need wider rounds.
+    For every power-of-two fraction of the extent, the mean population of the
+    cell a point falls in (sum of squared cell counts over n) is measured in one
+    grouped pass over (level, cell). The smallest side where that mean reaches
+    k / 3 makes most points resolve in the first round: the 3 x 3 block then
+    holds about 3k candidates, and only sparse points need wider rounds.
     """
-    levels = list(range(1, 25))
-    aggs = [
-        F.approx_count_distinct(F.concat_ws(
-            ":", F.floor((F.col("x") - F.lit(x0)) / F.lit(span / 2**j)), F.floor((F.col("y") - F.lit(y0)) / F.lit(span / 2**j))
-        )).alias(f"c{j}")
-        for j in levels
-    ]
-    row = pts.agg(*aggs).collect()[0]
+    levels = F.explode(F.sequence(F.lit(1), F.lit(24))).alias("j")
+    side = F.lit(span) / F.pow(F.lit(2.0), F.col("j"))
+    cells = pts.select("x", "y", levels).select(
+        "j", F.floor((F.col("x") - F.lit(x0)) / side).alias("cx"), F.floor((F.col("y") - F.lit(y0)) / side).alias("cy")
+    )
+    seen = cells.groupBy("j", "cx", "cy").count().groupBy("j").agg(
+        (F.sum(F.col("count") * F.col("count")) / F.lit(float(n))).alias("pop")
+    )
     best = span
-    for j in levels:
-        if n / max(row[f"c{j}"], 1) >= k:
-            best = span / 2**j
+    for r in seen.collect():
+        if r["pop"] >= k / 3.0:
+            best = min(best, span / 2 ** r["j"])
     return best
 
 
