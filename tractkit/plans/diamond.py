@@ -23,6 +23,8 @@ from tractkit.plans.spatial import (
     projected_points,
     spatial_tracts,
 )
+from tractkit.plans.gold import gold_frame
+from tractkit.session import cut_lineage
 from tractkit.sources.sinks import write_table
 
 # Spatial statistics published per target and k, and the statistic each column name carries.
@@ -41,7 +43,7 @@ def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     varying = [r["target"] for r in constant_targets(all_values).where(~F.col("is_constant")).collect()]
     values = drop_constant(all_values)
     stats = neighbour_stats(edges, values, KS)
-    tested = _significance(stats, values, HEAVY_PERMUTATIONS, n)
+    tested = cut_lineage(_significance(stats, values, HEAVY_PERMUTATIONS, n))
     cells = tested.select(
         "cd_setor",
         F.inline(F.array(*[
@@ -60,7 +62,7 @@ def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     points = tracts.selectExpr("cd_setor AS id", "x_m AS x", "y_m AS y",
                                *[f"{e} AS {m}" for m, e in GRAVITY_MASSES.items()])
     grav = gravity(radius_pairs(points, max(RADII), payload=list(GRAVITY_MASSES)), list(GRAVITY_MASSES), RADII)
-    base = spatial_tracts(spark, data_dir, full=True).drop("lon_c", "lat_c", "x_m", "y_m")
+    base = gold_frame(spark, data_dir).join(tracts.select("cd_setor"), "cd_setor", "left_semi")
     return base.join(wide, "cd_setor", "left").join(grav, "cd_setor", "left").join(spacing, "cd_setor", "left")
 
 
