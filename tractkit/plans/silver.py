@@ -53,6 +53,36 @@ def named_theme(raw: DataFrame, theme: str, names: dict[str, str]) -> DataFrame:
     )
 
 
+def silver_from_delimited(
+    spark: SparkSession, theme: str, paths: list[str] | str, catalog: DataFrame, sep: str = ";"
+) -> DataFrame:
+    """A theme delivered as raw delimited files (UTF-8 or Latin-1) to its catalog-named silver table."""
+    from tractkit.sources.delimited import read_delimited
+
+    raw = read_delimited(spark, paths, sep).drop("source_file")
+    return named_theme(raw, theme, name_map(catalog))
+
+
+def convert_new_files(
+    spark: SparkSession, theme: str, paths: list[str], catalog: DataFrame, out_dir: str, sep: str = ";"
+) -> dict[str, str]:
+    """Converts each raw file whose finished output does not exist yet; finished ones are skipped."""
+    names = name_map(catalog)
+    from tractkit.sources.delimited import read_delimited
+
+    done = {}
+    for path in paths:
+        stem = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
+        target = f"{out_dir.rstrip('/')}/{stem}"
+        if is_finished(spark, target):
+            done[path] = "skipped"
+            continue
+        raw = read_delimited(spark, [path], sep).drop("source_file")
+        write_table(named_theme(raw, theme, names), target)
+        done[path] = "written"
+    return done
+
+
 def write_silver(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Writes one silver table per theme; themes whose finished output exists are skipped (restartable)."""
     names = name_map(read_table(spark, data_dir, "variable_catalog"))
