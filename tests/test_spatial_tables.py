@@ -171,3 +171,55 @@ def test_locate_points(spark, sf001, duck, mesh_parts):
                     want = key
                     break
         assert got[rid] == want, rid
+
+
+def _segments(parts):
+    out = []
+    for part in parts:
+        for ring in part:
+            for i in range(len(ring)):
+                a, b = ring[i], ring[(i + 1) % len(ring)]
+                if a[0] != b[0] or a[1] != b[1]:
+                    out.append((float(a[0]), float(a[1]), float(b[0]), float(b[1])))
+    return out
+
+
+def _orient(ax, ay, bx, by, px, py):
+    v = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    return int(v > 0) - int(v < 0)
+
+
+def _touch(s, t):
+    o1, o2 = _orient(*s, t[0], t[1]), _orient(*s, t[2], t[3])
+    o3, o4 = _orient(*t, s[0], s[1]), _orient(*t, s[2], s[3])
+    box = max(min(s[0], s[2]), min(t[0], t[2])) <= min(max(s[0], s[2]), max(t[0], t[2])) and \
+        max(min(s[1], s[3]), min(t[1], t[3])) <= min(max(s[1], s[3]), max(t[1], t[3]))
+    touch = box and o1 * o2 <= 0 and o3 * o4 <= 0
+    ox = min(max(s[0], s[2]), max(t[0], t[2])) - max(min(s[0], s[2]), min(t[0], t[2]))
+    oy = min(max(s[1], s[3]), max(t[1], t[3])) - max(min(s[1], s[3]), min(t[1], t[3]))
+    return touch, touch and o1 == 0 and o2 == 0 and (ox > 0 or oy > 0)
+
+
+def test_contiguity_on_mesh_subset(spark, sf001, mesh_parts):
+    from pyspark.sql import functions as F
+
+    from tractkit.operators.spatial_joins import contiguity_pairs
+    from tractkit.sources.mesh import read_mesh
+
+    keys = sorted(mesh_parts)[:90]
+    polys = read_mesh(spark, sf001).where(F.col("cd_setor").isin(keys)).select("cd_setor", "parts")
+    got = {(r["src"], r["dst"], r["rule"]) for r in contiguity_pairs(polys).collect()}
+    segs = {k: _segments(mesh_parts[k]) for k in keys}
+    want = set()
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            queen = rook = False
+            for s in segs[a]:
+                for t in segs[b]:
+                    q, r = _touch(s, t)
+                    queen, rook = queen or q, rook or r
+            for rule, flag in (("queen", queen), ("rook", rook)):
+                if flag:
+                    want |= {(a, b, rule), (b, a, rule)}
+    assert got == want
+    assert any(r == "rook" for _, _, r in got)
