@@ -20,3 +20,15 @@ def test_tract_key_from_float_and_text(spark):
     df = spark.createDataFrame([(355030801000001.0, "355030801000001.0")], "d double, s string")
     row = df.select(tract_key_from_double("d"), tract_key_from_double("s")).collect()[0]
     assert tuple(row) == ("355030801000001", "355030801000001")
+
+
+def test_normalize_key_by_alias_and_by_digits(spark):
+    from tractkit.sources.census import normalize_key
+
+    by_alias = spark.createDataFrame([("x", " 350000001000001 ")], "a string, CD_setor string")
+    assert normalize_key(by_alias).columns == ["cd_setor", "a"]
+    assert normalize_key(by_alias).collect()[0]["cd_setor"] == "350000001000001"
+    by_float = spark.createDataFrame([(355030801000001.0, 1)], "code_tract double, n int")
+    assert normalize_key(by_float).collect()[0]["cd_setor"] == "355030801000001"
+    by_digits = spark.createDataFrame([("350000001000001", 2)], "unnamed string, n int")
+    assert normalize_key(by_digits).collect()[0]["cd_setor"] == "350000001000001"

@@ -111,3 +111,31 @@ def load_typed_themes(spark: SparkSession, data_dir: str, themes: list[str]) ->
         raw = raw_theme(spark, data_dir, theme)
         out[theme] = empty_typed_theme(spark, theme) if raw is None else typed_theme(raw, theme)
     return out
+
+
+# Spellings of the tract key across deliveries.
+KEY_ALIASES = ["CD_SETOR", "CD_setor", "setor", "code_tract", "COD_SETOR", "id_setor"]
+
+
+def normalize_key(df: DataFrame, aliases: list[str] | None = None) -> DataFrame:
+    """Renames the tract key to ``cd_setor`` (trimmed text).
+
+    The key is the first column named by an alias; failing that, the first
+    column when every non-NULL value is 15 or more digits (checked with one
+    aggregate). A key stored as a floating number is written as integer digits.
+    """
+    names = aliases or KEY_ALIASES
+    found = next((c for c in names if c in df.columns), None)
+    if found is None:
+        first = df.columns[0]
+        ok = df.agg(F.bool_and(F.trim(F.col(first).cast("string")).rlike("^[0-9]{15,}$")).alias("ok")).collect()[0]["ok"]
+        if not ok:
+            raise ValueError("no tract key column found")
+        found = first
+    dtype = dict(df.dtypes)[found]
+    if dtype in ("double", "float") or dtype.startswith("decimal"):
+        key = F.col(found).try_cast("decimal(20,0)").cast("string")
+    else:
+        key = F.trim(F.col(found).cast("string"))
+    others = [F.col(f"`{c}`") for c in df.columns if c != found]
+    return df.select(key.alias("cd_setor"), *others)
