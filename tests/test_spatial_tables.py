@@ -223,3 +223,51 @@ def test_contiguity_on_mesh_subset(spark, sf001, mesh_parts):
                     want |= {(a, b, rule), (b, a, rule)}
     assert got == want
     assert any(r == "rook" for _, _, r in got)
+
+
+def _nearest(ids, xy, i, k):
+    d2 = ((xy - xy[i]) ** 2).sum(axis=1)
+    order = sorted((d2[j], ids[j], j) for j in range(len(ids)) if ids[j] != ids[i])[:k]
+    return [o[2] for o in order], [math.sqrt(o[0]) for o in order]
+
+
+def test_light_layer_against_numpy(spark, sf001):
+    tracts = spatial.spatial_tracts(spark, sf001).toPandas()
+    ids = tracts["cd_setor"].tolist()
+    xy = tracts[["lon_c", "lat_c"]].to_numpy()
+    got = {r["cd_setor"]: r for r in spatial.build_spatial_light(spark, sf001).collect()}
+    assert set(got) == set(ids)
+    for name, col in spatial.LIGHT_TARGETS.items():
+        v = tracts[col].fillna(0.0).to_numpy()
+        for i in range(0, len(ids), 9):
+            nb, _ = _nearest(ids, xy, i, 5)
+            smooth = v[nb].mean()
+            row = got[ids[i]]
+            assert row[f"spatial_smooth_{name}_k5"] == pytest.approx(smooth, rel=1e-9, abs=1e-12)
+            assert row[f"spatial_lag_{name}_ratio"] == pytest.approx((v[i] + 0.001) / (smooth + 0.001), rel=1e-9)
+    for name in spatial.LIGHT_CLUSTERS:
+        assert {r[f"expert_spatial_cluster_{name}"] for r in got.values()} <= {0, 1, 2, 3, 4}
+
+
+def test_neighbour_statistics_against_numpy(spark, sf001):
+    tracts = spatial.spatial_tracts(spark, sf001).toPandas()
+    ids = tracts["cd_setor"].tolist()
+    xy = tracts[["x_m", "y_m"]].to_numpy()
+    stats = spatial.neighbour_statistics(spark, sf001).toPandas().set_index(["cd_setor", "target", "k"])
+    constants = {r["target"] for r in spatial.constant_targets_query(spark, sf001).collect() if r["is_constant"]}
+    for target, expr in spatial.TARGETS.items():
+        col = expr.strip("`")
+        v = tracts[col].fillna(0.0).to_numpy()
+        if target in constants:
+            assert target not in set(stats.index.get_level_values("target"))
+            continue
+        for i in range(0, len(ids), 23):
+            for k in (5, 10, 15):
+                nb, dist = _nearest(ids, xy, i, k)
+                lag, het = v[nb].mean(), v[nb].std()
+                r = stats.loc[(ids[i], target, k)]
+                assert r["lag"] == pytest.approx(lag, rel=1e-9, abs=1e-12)
+                assert r["hetero"] == pytest.approx(het, rel=1e-6, abs=1e-9)
+                assert r["isolation"] == pytest.approx(abs(v[i] - lag), rel=1e-9, abs=1e-12)
+                assert r["zscore"] == pytest.approx((v[i] - lag) / (het + 1e-6), rel=1e-6, abs=1e-9)
+                assert r["avg_dist"] == pytest.approx(np.mean(dist), rel=1e-9)
