@@ -12,8 +12,6 @@ and AQE can split when a cell is hot) and then applies the exact test.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

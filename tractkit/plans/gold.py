@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tractkit.functions.sql import div_sql
 from tractkit.operators.indicators import (
     EXPERT_COLUMNS,
-    PROTOTYPE_COLUMNS,
-    WIDE_COLUMNS,
     expert_child,
     expert_demography,
     expert_family,
@@ -94,9 +92,6 @@ def write_gold_prototype(spark: SparkSession, data_dir: str, out_path: str) -> s
 
 
 __all__ = [
-    "EXPERT_COLUMNS",
-    "PROTOTYPE_COLUMNS",
-    "WIDE_COLUMNS",
     "build_gold_prototype",
     "build_gold_table",
     "gold_frame",

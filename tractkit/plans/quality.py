@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tractkit.functions.text import tract_key_from_double
 from tractkit.operators.catalog_search import match_context, search_terms
-from tractkit.operators.indicators import EXPERT_COLUMNS, WIDE_COLUMNS, age_bands, codes_of, with_columns
+from tractkit.operators.indicators import EXPERT_COLUMNS, age_bands, codes_of, with_columns
 from tractkit.operators.quality import (
     cell_classes,
     column_stats,
@@ -224,5 +224,3 @@ def variable_names_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return variable_names(read_table(spark, data_dir, "variable_catalog"))
 
-
-__all__ = ["WIDE_COLUMNS"]

@@ -220,7 +220,73 @@ LAYER_ROW_COUNTS_SQL = " UNION ALL ".join(
               "site_requests", "variable_catalog"]
 )
 
+HOUSEHOLDS_ALL = _typed("census_households", "setor", ["V00111", "V00309", "V00397"] + _codes(232, 235))
+BASIC_HH = _typed("census_basic", "CD_SETOR", ["AREA_KM2", "v0001", "v0003"])
+
+
+def _ratio(n: str, d: str) -> str:
+    return f"CASE WHEN {d} != 0 THEN {n} / {d} END"
+
+
+_BATH = " + ".join(f"coalesce({_ratio(f'V{232 + i:05d}', 'V0003')}, 0) * {w}" for i, w in enumerate(["1", "2", "3", "4.5"]))
+_PCTS = [_ratio(c, "V0003") for c in ("V00111", "V00309", "V00397")]
+_PRESENT = " + ".join(f"CASE WHEN {p} IS NOT NULL THEN 1 ELSE 0 END" for p in _PCTS)
+_SANITATION = f"CASE WHEN ({_PRESENT}) > 0 THEN ({' + '.join(f'coalesce({p}, 0)' for p in _PCTS)}) / ({_PRESENT}) END"
+
+HOUSEHOLD_INDICATORS_SQL = f"""
+SELECT b.cd_setor,
+  {_PCTS[0]} AS pct_agua_rede, {_PCTS[1]} AS pct_esgoto_rede, {_PCTS[2]} AS pct_lixo_coletado,
+  {_ratio('V0001', 'V0003')} AS media_moradores_domicilio,
+  {_ratio('V0003', 'AREA_KM2')} AS densidade_domicilios_km2,
+  {_ratio('AREA_KM2 * 1000000', 'V0003')} AS area_media_estimada_m2,
+  ({_BATH}) AS media_banheiros_domicilio,
+  {_ratio(f'({_BATH})', _ratio('V0001', 'V0003'))} AS banheiros_por_pessoa,
+  {_SANITATION} AS indice_saneamento_basico,
+  CAST(CASE WHEN {_SANITATION} < 0.5 THEN 1 ELSE 0 END AS INTEGER) AS indicador_precariedade_sanitaria
+FROM {BASIC_HH} b JOIN {DEMOG} d ON b.cd_setor = d.cd_setor LEFT JOIN {HOUSEHOLDS_ALL} h ON b.cd_setor = h.cd_setor
+"""
+
+HOUSEHOLD_SHARES_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM census_households),
+cells AS (UNPIVOT (SELECT trim(setor) AS cd_setor, * EXCLUDE (setor) FROM h) ON COLUMNS(* EXCLUDE (cd_setor))
+          INTO NAME code VALUE cell),
+b AS {BASIC_HH}
+SELECT cells.cd_setor, upper(code) AS code, coalesce({_ratio(_num('cell'), 'b.V0003')}, 0) AS share
+FROM cells LEFT JOIN b ON cells.cd_setor = b.cd_setor
+"""
+
+MARKET_POTENTIAL_SQL = f"""
+SELECT b.cd_setor, {_ratio('V06004 * V06001', 'AREA_KM2')} AS expert_market_potential_score
+FROM {BASIC} b JOIN {DEMOG} d ON b.cd_setor = d.cd_setor LEFT JOIN {INCOME} i ON b.cd_setor = i.cd_setor
+"""
+
+
+def _cell_quality(theme: str, key: str) -> str:
+    # UNPIVOT drops NULL cells, so NULL and empty cells are counted as rows minus non-empty cells.
+    return f"""
+    SELECT '{theme}' AS theme, upper(code) AS code, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM census_{theme})) AS BIGINT) AS n_rows,
+      CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM census_{theme})) - count_if(t != '') AS BIGINT) AS n_null,
+      CAST(count_if(t = '.') AS BIGINT) AS n_dot,
+      CAST(count_if(upper(t) = 'X') AS BIGINT) AS n_x,
+      CAST(count_if(t != '' AND t != '.' AND upper(t) != 'X' AND regexp_full_match(replace(t, ',', '.'), {NUMERAL})) AS BIGINT) AS n_number,
+      CAST(count_if(t != '' AND t != '.' AND upper(t) != 'X' AND NOT regexp_full_match(replace(t, ',', '.'), {NUMERAL})) AS BIGINT) AS n_junk
+    FROM (SELECT code, trim(cell) AS t FROM (
+      UNPIVOT (SELECT * EXCLUDE ({key}) FROM (SELECT DISTINCT * FROM census_{theme}))
+      ON COLUMNS(lambda c: NOT (starts_with(c, 'CD_') OR starts_with(c, 'NM_'))) INTO NAME code VALUE cell))
+    GROUP BY code"""
+
+
+RAW_CELL_QUALITY_SQL = " UNION ALL ".join(
+    _cell_quality(t, k) for t, k in [("basic", "CD_SETOR"), ("demography", "CD_setor"), ("literacy", "CD_SETOR"),
+                                      ("households", "setor"), ("income", "CD_SETOR"), ("deaths", "CD_SETOR"),
+                                      ("kinship", "CD_SETOR")]
+)
+
 REFERENCE_SQL = {
+    "household_indicators": HOUSEHOLD_INDICATORS_SQL,
+    "household_shares": HOUSEHOLD_SHARES_SQL,
+    "market_potential": MARKET_POTENTIAL_SQL,
+    "raw_cell_quality": RAW_CELL_QUALITY_SQL,
     "demographic_indicators": DEMOGRAPHIC_INDICATORS_SQL,
     "income_indicators": INCOME_INDICATORS_SQL,
     "expert_health_indicators": EXPERT_HEALTH_INDICATORS_SQL,
