@@ -225,7 +225,7 @@ BASIC_HH = _typed("census_basic", "CD_SETOR", ["AREA_KM2", "v0001", "v0003"])
 
 
 def _ratio(n: str, d: str) -> str:
-    return f"CASE WHEN {d} != 0 THEN {n} / {d} END"
+    return f"CASE WHEN ({d}) != 0 THEN ({n}) / ({d}) END"
 
 
 _BATH = " + ".join(f"coalesce({_ratio(f'V{232 + i:05d}', 'V0003')}, 0) * {w}" for i, w in enumerate(["1", "2", "3", "4.5"]))
@@ -282,7 +282,59 @@ RAW_CELL_QUALITY_SQL = " UNION ALL ".join(
                                       ("kinship", "CD_SETOR")]
 )
 
+_WIDE_DEMOG = f"SELECT * FROM ({DEMOGRAPHIC_INDICATORS_SQL})"
+_WIDE_INCOME = f"SELECT * FROM ({INCOME_INDICATORS_SQL})"
+KINSHIP_ALL = _typed("census_kinship", "CD_SETOR", ["V01042", "V01043", "V01044", "V01046", "V01049", "V01051"])
+DEATHS_ALL = _typed("census_deaths", "CD_SETOR", ["V01226", "V01227"])
+HOUSEHOLDS_ONE = _typed("census_households", "setor", ["V00017"])
+
+EXPERT_DEMOGRAPHY_INDICATORS_SQL = f"""
+WITH d AS ({_WIDE_DEMOG}), i AS ({_WIDE_INCOME}),
+w AS (SELECT d.*, i.renda_per_capita_sm, greatest(0, 1 - (pct_branca + pct_preta + pct_parda)) AS o
+      FROM d JOIN i USING (cd_setor))
+SELECT cd_setor,
+  {_ratio('pop_0_19 + pop_70_plus', 'pop_20_69')} AS expert_demog_dependency_ratio,
+  {_ratio('pop_70_plus', 'pop_0_19')} AS expert_demog_aging_index,
+  1 - (pct_branca * pct_branca + pct_preta * pct_preta + pct_parda * pct_parda + o * o) AS expert_social_racial_diversity_index,
+  renda_per_capita_sm * ln(1 + densidade_demografica) AS expert_econ_consumption_potential_index
+FROM w
+"""
+
+BUILD_GOLD_PROTOTYPE_SQL = f"""
+WITH d AS ({_WIDE_DEMOG}), i AS ({_WIDE_INCOME}),
+w AS (SELECT d.*, i.renda_per_capita_sm, b.V0001, b.V0003, k.*, x.V01226, x.V01227, h.V00017
+      FROM d JOIN i USING (cd_setor) JOIN {BASIC_HH} b USING (cd_setor)
+      LEFT JOIN {KINSHIP_ALL} k USING (cd_setor) LEFT JOIN {DEATHS_ALL} x USING (cd_setor)
+      LEFT JOIN {HOUSEHOLDS_ONE} h USING (cd_setor)),
+s AS (SELECT *, coalesce(pct_branca, 0) + coalesce(pct_preta, 0) + coalesce(pct_parda, 0) AS share_sum,
+             coalesce(pct_branca * pct_branca, 0) + coalesce(pct_preta * pct_preta, 0) + coalesce(pct_parda * pct_parda, 0) AS sq
+      FROM w)
+SELECT cd_setor,
+  {_ratio('pop_0_19 + pop_70_plus', 'pop_20_69 + 0.000001')} AS razao_dependencia,
+  {_ratio('pop_70_plus', 'pop_0_19 + 0.000001')} AS indice_envelhecimento,
+  1 - sq - greatest(0, 1 - share_sum) * greatest(0, 1 - share_sum) AS indice_diversidade_racial,
+  renda_per_capita_sm * ln(1 + densidade_demografica) AS indice_potencial_consumo,
+  V01226 + V01227 AS total_obitos,
+  coalesce({_ratio('V01226 + V01227', 'V0001')} * 1000, 0) AS taxa_mortalidade_1000,
+  {_ratio('V01043 + V01044', 'V01042')} AS taxa_conjugalidade,
+  {_ratio('V01046', 'V01042')} AS taxa_monoparental_proxy,
+  {_ratio('V01049 + V01051', 'V01042')} AS taxa_multigeracional,
+  {_ratio('V00017', 'V0003')} AS pct_domicilios_unipessoais
+FROM s
+"""
+
+DUPLICATE_TRACT_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT 'census_{t}' AS table_name, k AS cd_setor, CAST(n AS BIGINT) AS n_rows, CAST(nd AS BIGINT) AS n_distinct
+    FROM (SELECT trim({key}) AS k, count(*) AS n FROM census_{t} GROUP BY 1 HAVING count(*) > 1)
+    JOIN (SELECT trim({key}) AS k, count(*) AS nd FROM (SELECT DISTINCT * FROM census_{t}) GROUP BY 1) USING (k)"""
+    for t, key in [("basic", "CD_SETOR"), ("demography", "CD_setor"), ("literacy", "CD_SETOR"), ("households", "setor"),
+                   ("income", "CD_SETOR"), ("deaths", "CD_SETOR"), ("kinship", "CD_SETOR")]
+)
+
 REFERENCE_SQL = {
+    "expert_demography_indicators": EXPERT_DEMOGRAPHY_INDICATORS_SQL,
+    "build_gold_prototype": BUILD_GOLD_PROTOTYPE_SQL,
+    "duplicate_tract_keys": DUPLICATE_TRACT_KEYS_SQL,
     "household_indicators": HOUSEHOLD_INDICATORS_SQL,
     "household_shares": HOUSEHOLD_SHARES_SQL,
     "market_potential": MARKET_POTENTIAL_SQL,
