@@ -19,8 +19,8 @@ from tractkit.operators.quality import (
 )
 from tractkit.plans.gold import build_gold_table
 from tractkit.plans.wide import build_wide_table, tract_frame
-from tractkit.sources.catalog import catalog_variables
-from tractkit.sources.census import THEME_KEYS, THEMES, measure_columns, raw_theme
+from tractkit.sources.catalog import catalog_variables, variable_names
+from tractkit.sources.census import THEME_KEYS, THEMES, load_typed_themes, measure_columns, raw_theme
 from tractkit.sources.tables import read_table
 
 INPUT_TABLES = [f"census_{t}" for t in THEMES] + [
@@ -123,8 +123,6 @@ def literacy_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tract_frame_theme(spark: SparkSession, data_dir: str, theme: str) -> DataFrame:
-    from tractkit.sources.census import load_typed_themes
-
     return load_typed_themes(spark, data_dir, [theme])[theme]
 
 
@@ -220,7 +218,5 @@ def filter_study_area(
 
 
 def variable_names_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tractkit.sources.catalog import variable_names
-
     return variable_names(read_table(spark, data_dir, "variable_catalog"))
 
