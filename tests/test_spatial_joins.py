@@ -115,3 +115,18 @@ def test_neighbour_stats_and_gravity_hand_case(spark):
     assert grav["D"]["gravity_m_1000m"] == pytest.approx(40.003098, abs=1e-6)
     assert grav["D"]["gravity_m_2000m"] is None
     assert grav["F"]["gravity_m_2000m"] == pytest.approx(80.0)
+
+
+def test_joins_stay_exact_when_a_third_of_points_share_one_spot(spark):
+    rng = random.Random(9)
+    hot = [(f"h{i:03d}", 500.0 + rng.choice([0.0, 0.5]), 500.0) for i in range(150)]
+    rest = [(f"s{i:03d}", rng.uniform(0, 5000), rng.uniform(0, 5000)) for i in range(300)]
+    pts = hot + rest
+    got = knn_edges(_points(spark, pts), 6).collect()
+    by_src = {}
+    for r in sorted(got, key=lambda r: (r["src"], r["rank"])):
+        by_src.setdefault(r["src"], []).append(r["dst"])
+    assert by_src == _brute_knn(pts, 6)
+    pairs = {(r["src"], r["dst"]) for r in radius_pairs(_points(spark, pts), 300.0).collect()}
+    want = {(a, b) for a, ax, ay in pts for b, bx, by in pts if (ax - bx) ** 2 + (ay - by) ** 2 <= 300.0 ** 2}
+    assert pairs == want

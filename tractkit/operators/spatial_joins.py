@@ -29,25 +29,25 @@ def _extent(points: DataFrame) -> dict:
 
 
 def _start_cell(pts: DataFrame, n: int, span: float, k: int, x0: float, y0: float) -> float:
-    """Cell side at which a typical point shares its cell with about k / 3 others.
+    """Smallest cell side at which at least half of the points share their cell with about k / 3 others.
 
-    For every power-of-two fraction of the extent, the mean population of the
-    cell a point falls in (sum of squared cell counts over n) is measured in one
-    grouped pass over (level, cell). The smallest side where that mean reaches
-    k / 3 makes most points resolve in the first round: the 3 x 3 block then
-    holds about 3k candidates, and only sparse points need wider rounds.
+    Cell populations are counted at every power-of-two fraction of the extent in
+    one grouped pass over (level, cell). Judging by the share of points in
+    well-filled cells, not by a mean, keeps one crowded spot (a third of all
+    points at one place) from pulling the start down to the finest level: most
+    points resolve in the first round, and only sparse ones need wider rounds.
     """
     levels = F.explode(F.sequence(F.lit(1), F.lit(24))).alias("j")
     side = F.lit(span) / F.pow(F.lit(2.0), F.col("j"))
     cells = pts.select("x", "y", levels).select(
         "j", F.floor((F.col("x") - F.lit(x0)) / side).alias("cx"), F.floor((F.col("y") - F.lit(y0)) / side).alias("cy")
     )
-    seen = cells.groupBy("j", "cx", "cy").count().groupBy("j").agg(
-        (F.sum(F.col("count") * F.col("count")) / F.lit(float(n))).alias("pop")
+    full = cells.groupBy("j", "cx", "cy").count().groupBy("j").agg(
+        F.sum(F.when(F.col("count") >= F.lit(k / 3.0), F.col("count")).otherwise(F.lit(0))).alias("in_full")
     )
     best = span
-    for r in seen.collect():
-        if r["pop"] >= k / 3.0:
+    for r in full.collect():
+        if r["in_full"] >= 0.5 * n:
             best = min(best, span / 2 ** r["j"])
     return best
 
