@@ -55,8 +55,10 @@ class CodeColumns:
 
     def __init__(self, columns: list[str]):
         self._lookup = {c.upper(): c for c in columns}
+        self.used: set[str] = set()
 
     def __call__(self, code: str) -> str:
+        self.used.add(code.upper())
         name = self._lookup.get(code.upper())
         return ident(name) if name is not None else NULL_DOUBLE
 

@@ -19,26 +19,31 @@ from tractkit.operators.indicators import (
     wide_indicators,
     with_columns,
 )
-from tractkit.plans.wide import tract_frame
+from tractkit.plans.wide import codes_used, tract_frame
 from tractkit.sources.sinks import write_table
 
 GOLD_THEMES = ("households", "income", "deaths", "kinship", "literacy")
 
 
-def gold_frame(spark: SparkSession, data_dir: str, themes: tuple[str, ...] = GOLD_THEMES) -> DataFrame:
-    """Every typed column, the wide indicators and the expert indicators, one row per tract."""
-    df = tract_frame(spark, data_dir, themes)
+def gold_frame(
+    spark: SparkSession, data_dir: str, themes: tuple[str, ...] = GOLD_THEMES, codes: set[str] | None = None
+) -> DataFrame:
+    """Typed columns (all, or only ``codes``), the wide indicators and the expert indicators, one row per tract."""
+    df = tract_frame(spark, data_dir, themes, codes)
     codes = codes_of(df)
     df = with_columns(df, wide_indicators(codes))
     return with_columns(df, expert_indicators(codes))
 
 
+GOLD_CODES = codes_used(wide_indicators, expert_indicators)
+
+
 def build_gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_frame(spark, data_dir).select("cd_setor", *EXPERT_COLUMNS)
+    return gold_frame(spark, data_dir, codes=GOLD_CODES).select("cd_setor", *EXPERT_COLUMNS)
 
 
 def _family(spark, data_dir, themes, fn) -> DataFrame:
-    df = tract_frame(spark, data_dir, themes)
+    df = tract_frame(spark, data_dir, themes, codes_used(wide_indicators, fn))
     codes = codes_of(df)
     return project(with_columns(df, wide_indicators(codes)), ["cd_setor"], fn(codes))
 
@@ -64,14 +69,15 @@ def literacy_rate_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_gold_prototype(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = tract_frame(spark, data_dir, ("households", "income", "deaths", "kinship"))
+    df = tract_frame(spark, data_dir, ("households", "income", "deaths", "kinship"),
+                     codes_used(wide_indicators, prototype_indicators))
     codes = codes_of(df)
     return project(with_columns(df, wide_indicators(codes)), ["cd_setor"], prototype_indicators(codes))
 
 
 def market_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wage mass per square kilometre of tract area."""
-    df = tract_frame(spark, data_dir, ("income",))
+    df = tract_frame(spark, data_dir, ("income",), codes_used(wide_indicators))
     codes = codes_of(df)
     return project(
         with_columns(df, wide_indicators(codes)),

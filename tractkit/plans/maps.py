@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tractkit.functions.text import tract_key_from_double
 from tractkit.operators.spatial_joins import contiguity_pairs, points_in_polygons
-from tractkit.plans.gold import gold_frame
+from tractkit.plans.gold import GOLD_CODES, gold_frame
 from tractkit.plans.spatial import tract_centroids_frame
 from tractkit.sources.mesh import read_mesh
 from tractkit.sources.sinks import write_table
@@ -47,7 +47,7 @@ GEOJSON_PROPERTY = "expert_econ_consumption_potential_index"
 def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One GeoJSON Feature text per tract with gold features (MultiPolygon in stored order)."""
     mesh = read_mesh(spark, data_dir, ["name_muni"])
-    gold = gold_frame(spark, data_dir).select("cd_setor", GEOJSON_PROPERTY)
+    gold = gold_frame(spark, data_dir, codes=GOLD_CODES).select("cd_setor", GEOJSON_PROPERTY)
     joined = mesh.join(gold, "cd_setor", "inner")
     feature = (
         "to_json(named_struct('type', 'Feature', "
@@ -139,4 +139,4 @@ def class_bins(df: DataFrame, column: str, bins: int) -> DataFrame:
 
 
 def map_class_bins(spark: SparkSession, data_dir: str, column: str = GEOJSON_PROPERTY, bins: int = 6) -> DataFrame:
-    return class_bins(gold_frame(spark, data_dir).select("cd_setor", column), column, bins)
+    return class_bins(gold_frame(spark, data_dir, codes=GOLD_CODES).select("cd_setor", column), column, bins)

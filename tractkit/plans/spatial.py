@@ -22,7 +22,7 @@ from tractkit.operators.neighbourhood import (
     pool_size_for,
 )
 from tractkit.operators.spatial_joins import knn_edges, radius_pairs
-from tractkit.plans.gold import gold_frame
+from tractkit.plans.gold import GOLD_CODES, gold_frame
 from tractkit.session import cut_lineage
 from tractkit.sources.mesh import read_mesh
 
@@ -70,10 +70,10 @@ def spatial_tracts(spark: SparkSession, data_dir: str, full: bool = False) -> Da
     statistics, permutation pools) read a narrow written table instead of
     recomputing the gold joins. ``full`` keeps every gold column, unmaterialised.
     """
-    gold = gold_frame(spark, data_dir)
-    joined = gold.join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
     if full:
-        return joined
+        return gold_frame(spark, data_dir).join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
+    gold = gold_frame(spark, data_dir, codes=GOLD_CODES | {c.upper() for c in SPATIAL_COLUMNS if c.startswith("V")})
+    joined = gold.join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
     wanted = ["cd_setor", "lon_c", "lat_c", "x_m", "y_m"]
     for c in [*(e.strip("`") for e in TARGETS.values()), *SPATIAL_COLUMNS]:
         if c not in wanted:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractkit.functions.sql import div_sql, ident
+from tractkit.functions.sql import CodeColumns, div_sql, ident
 from tractkit.operators.indicators import (
     WIDE_COLUMNS,
     codes_of,
@@ -17,20 +17,30 @@ from tractkit.operators.indicators import (
     with_columns,
 )
 from tractkit.sources.catalog import name_map
-from tractkit.sources.census import load_typed_themes
+from tractkit.sources.census import ALL_CODES, load_typed_themes
 from tractkit.sources.sinks import write_table
 from tractkit.sources.tables import read_table
 
 JOIN_ORDER = ["households", "income", "deaths", "kinship", "literacy"]
 
 
-def tract_frame(spark: SparkSession, data_dir: str, themes: tuple[str, ...] = ()) -> DataFrame:
+def codes_used(*families) -> set[str]:
+    """Census codes the given indicator families read (recorded while building their expressions)."""
+    probe = CodeColumns(ALL_CODES)
+    for family in families:
+        family(probe)
+    return set(probe.used)
+
+
+def tract_frame(
+    spark: SparkSession, data_dir: str, themes: tuple[str, ...] = (), codes: set[str] | None = None
+) -> DataFrame:
     """Basic inner-joined to demography, then the given themes left-joined, all on ``cd_setor``.
 
     Every typed theme is already hash-partitioned by key (deduplication groups by
     it), so the chain of key joins needs no further exchange of the inputs.
     """
-    typed = load_typed_themes(spark, data_dir, ["basic", "demography", *themes])
+    typed = load_typed_themes(spark, data_dir, ["basic", "demography", *themes], codes)
     df = typed["basic"].join(typed["demography"], "cd_setor", "inner")
     for theme in [t for t in JOIN_ORDER if t in themes]:
         df = df.join(typed[theme], "cd_setor", "left")
@@ -38,28 +48,30 @@ def tract_frame(spark: SparkSession, data_dir: str, themes: tuple[str, ...] = ()
 
 
 def demographic_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = tract_frame(spark, data_dir)
+    df = tract_frame(spark, data_dir, codes=codes_used(demographic))
     return project(df, ["cd_setor"], demographic(codes_of(df)))
 
 
 def household_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = tract_frame(spark, data_dir, ("households",))
+    df = tract_frame(spark, data_dir, ("households",), codes=codes_used(household))
     return project(df, ["cd_setor"], household(codes_of(df)))
 
 
 def income_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = tract_frame(spark, data_dir, ("income",))
+    df = tract_frame(spark, data_dir, ("income",), codes=codes_used(income))
     return project(df, ["cd_setor"], income(codes_of(df)))
 
 
-def wide_frame(spark: SparkSession, data_dir: str, themes: tuple[str, ...] = ("households", "income")) -> DataFrame:
-    """All typed columns of the joined themes plus the wide indicators."""
-    df = tract_frame(spark, data_dir, themes)
+def wide_frame(
+    spark: SparkSession, data_dir: str, themes: tuple[str, ...] = ("households", "income"), codes: set[str] | None = None
+) -> DataFrame:
+    """Typed columns of the joined themes (all, or only ``codes``) plus the wide indicators."""
+    df = tract_frame(spark, data_dir, themes, codes)
     return with_columns(df, wide_indicators(codes_of(df)))
 
 
 def build_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_frame(spark, data_dir).select("cd_setor", *WIDE_COLUMNS)
+    return wide_frame(spark, data_dir, codes=codes_used(wide_indicators)).select("cd_setor", *WIDE_COLUMNS)
 
 
 def household_share_cells(spark: SparkSession, data_dir: str) -> DataFrame:

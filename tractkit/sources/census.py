@@ -85,11 +85,19 @@ def unique_rows(raw: DataFrame, theme: str) -> DataFrame:
     return keyed.groupBy("cd_setor").agg(F.expr(row)).selectExpr("cd_setor", "_row.*")
 
 
-def typed_theme(raw: DataFrame, theme: str) -> DataFrame:
-    """Silver form keyed by ``cd_setor``: text columns kept, measures parsed to double under their upper-case code."""
-    dedup = unique_rows(raw, theme)
+def typed_theme(raw: DataFrame, theme: str, codes: set[str] | None = None) -> DataFrame:
+    """Silver form keyed by ``cd_setor``: text columns kept, measures parsed to double under their upper-case code.
+
+    With ``codes``, only those measures are kept (and no text columns), before
+    deduplication, so the scan reads just the columns a job uses.
+    """
     measures = measure_columns(raw, theme)
     texts = text_columns(raw, theme)
+    if codes is not None:
+        measures = [m for m in measures if m.upper() in codes]
+        texts = []
+        raw = raw.select(THEME_KEYS[theme], *measures)
+    dedup = unique_rows(raw, theme)
     return dedup.selectExpr(
         "cd_setor",
         *[ident(t) for t in texts],
@@ -105,14 +113,20 @@ def empty_typed_theme(spark: SparkSession, theme: str) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
-def load_typed_themes(spark: SparkSession, data_dir: str, themes: list[str]) -> dict[str, DataFrame]:
+def load_typed_themes(
+    spark: SparkSession, data_dir: str, themes: list[str], codes: set[str] | None = None
+) -> dict[str, DataFrame]:
+    """Typed themes by name; a theme that was not delivered becomes an empty typed table."""
     out = {}
     for theme in themes:
         raw = raw_theme(spark, data_dir, theme)
-        out[theme] = empty_typed_theme(spark, theme) if raw is None else typed_theme(raw, theme)
+        out[theme] = empty_typed_theme(spark, theme) if raw is None else typed_theme(raw, theme, codes)
     return out
 
 
+ALL_CODES = sorted({c for codes in THEME_CODES.values() for c in codes})
+
+
 # Spellings of the tract key across deliveries.
 KEY_ALIASES = ["CD_SETOR", "CD_setor", "setor", "code_tract", "COD_SETOR", "id_setor"]
 
