@@ -1,0 +1,80 @@
+"""Probabilistic suffix tree over bytes: the arrays that score a text, and their making from counts."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+#: Ends every text and stands before its start; words hold no line ends.
+END = 10
+#: Weight of the shorter context's distribution in that of a longer one.
+PRIOR = 4.0
+
+
+@dataclass
+class SuffixTree:
+    """State 0 is the empty context. ``longer[s, c]`` is the state of byte class c followed by the context of s, or -1.
+
+    Every byte that occurs in the counts has a class of its own in ``classes``; all others share class 0.
+    """
+
+    classes: np.ndarray
+    longer: np.ndarray
+    log_chance: np.ndarray
+    depth: int
+
+    def score(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """log10 probability of the bytes at the places ``at``, each in the state of the longest suffix kept."""
+        stream = self.classes[stream]
+        state = np.zeros(len(at), np.int32)
+        going = np.arange(len(at))
+        for back in range(1, self.depth + 1):
+            found = self.longer[state[going], stream[at[going] - back]]
+            going, found = going[found >= 0], found[found >= 0]
+            state[going] = found
+        return self.log_chance[state, stream[at]]
+
+
+def build_tree(contexts: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, counts: np.ndarray, least_gain: float) -> SuffixTree:
+    """Keep the contexts whose next-byte distribution diverges from that of their longest proper suffix.
+
+    The rows are counts of a byte after a context; a context's last byte is the lowest one of its number. A context
+    stays if its divergence times its count, in bits, reaches ``least_gain``, or if a longer one needs it.
+    """
+    depth = int(lengths.max(initial=0))
+    by_length: list[dict[int, np.ndarray]] = []
+    for length in range(depth + 1):
+        own = lengths == length
+        names, row = np.unique(contexts[own], return_inverse=True)
+        table = np.zeros((len(names), 256))
+        np.add.at(table, (row, symbols[own]), counts[own])
+        by_length.append(dict(zip(names.tolist(), table)))
+    root = by_length[0].get(0, np.zeros(256))
+    chance: dict[tuple[int, int], np.ndarray] = {(0, 0): (root + 1 / 256) / (root.sum() + 1)}
+    kept = {(0, 0)}
+    for length in range(1, depth + 1):
+        for name, row in by_length[length].items():
+            shorter = (length - 1, name & ((1 << 8 * (length - 1)) - 1))
+            if shorter not in chance:
+                continue
+            base = chance[shorter]
+            own = (row + PRIOR * base) / (row.sum() + PRIOR)
+            chance[length, name] = own
+            seen = row > 0
+            if (row[seen] * np.log2(own[seen] / base[seen])).sum() >= least_gain:
+                while shorter not in kept:
+                    kept.add(shorter)
+                    shorter = (shorter[0] - 1, shorter[1] & ((1 << 8 * (shorter[0] - 1)) - 1))
+                kept.add((length, name))
+    states = {key: i for i, key in enumerate(sorted(kept))}
+    longer = np.full((len(states), 256), -1, np.int32)
+    for (length, name), i in states.items():
+        if length:
+            longer[states[length - 1, name & ((1 << 8 * (length - 1)) - 1)], name >> 8 * (length - 1)] = i
+    seen = np.flatnonzero(root)
+    classes = np.zeros(256, np.uint8)
+    classes[seen] = np.arange(1, len(seen) + 1)
+    shown = np.append(np.flatnonzero(root == 0)[:1], seen)  # some bytes never occur in UTF-8
+    log_chance = np.log10(np.stack([chance[key][shown] for key in states]))
+    return SuffixTree(classes, longer[:, shown].copy(), log_chance.astype(np.float32), depth)
