@@ -24,10 +24,10 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
     spaces, as the model prescribes, and count as equal. A null or empty text has no pieces.
     """
     compiled = PieceTransducer.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    shared = documents.sparkSession.sparkContext.broadcast(compiled)
+    shared = documents.sparkSession.sparkContext.broadcast(vars(compiled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = PieceTransducer.restore(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)

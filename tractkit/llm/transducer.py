@@ -59,6 +59,13 @@ class PieceTransducer:
         merges = all(s == round(s) for s in scores)
         return cls(pieces, scores, special, byte_ids, merges)
 
+    @classmethod
+    def restore(cls, state: dict) -> PieceTransducer:
+        """A compiled model over its attributes as ``vars`` gives them; words learned stay in that dictionary."""
+        model = cls.__new__(cls)
+        model.__dict__ = state
+        return model
+
     @staticmethod
     def _hash(text: str) -> int:
         value = 0
