@@ -85,7 +85,7 @@ def suffix_names(documents: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(names))], ["doc_id", "name"])
                     ids, names, size = [], [], 0
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "doc_id long, name long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, name long")
 
 
 def suffix_tuples(named: DataFrame) -> DataFrame:
@@ -175,12 +175,19 @@ def earlier_ranges(sorted_tuples: DataFrame) -> DataFrame:
     return sorted_tuples.mapInArrow(run, "doc_id long, start int, end int")
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``(doc_id, spans)``: packed starts and ends of what earlier documents hold, for documents that have any."""
-    names = suffix_names(documents)
+def whole_copies(documents: DataFrame) -> DataFrame:
+    """``(doc_id, copy)``: the documents whose whole text an earlier document has; ``copy`` is true."""
+    digests = documents.where("doc_id is not null").select("doc_id", F.sha1(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return digests.join(first, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copy")).distinct()
+
+
+def repeated_spans(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(doc_id, spans)``: packed starts and ends of what earlier documents hold, for documents that are no whole copies."""
+    names = suffix_names(texts.join(copies, "doc_id", "left_anti"))
     shared = names.selectExpr("doc_id", "name", "min(doc_id) over (partition by name) as first", "max(doc_id) over (partition by name) as last")
-    wanted = cut_lineage(shared.where("first < last").groupBy("doc_id").agg(F.collect_list("name").alias("names")))
-    tuples = suffix_tuples(documents.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "names"))
+    wanted = shared.where("first < last").groupBy("doc_id").agg(F.collect_list("name").alias("names"))
+    tuples = suffix_tuples(texts.join(wanted, "doc_id").select("doc_id", "text", "names"))
     ordered = tuples.repartition("name").sortWithinPartitions("name", "ahead", "behind", "most", "least", "doc_id")
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     return earlier_ranges(ordered).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
@@ -192,14 +199,18 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Removed is each byte covered by a string of LENGTH bytes that also starts in a document with a smaller doc_id;
     all strings are judged on the texts as given. ``kept`` has the other bytes. Null texts count as empty ones,
     and documents without an id keep everything. Rows that share a doc_id are not earlier than each other.
+
+    Whole copies are settled by a digest. All joins use one exchange of the texts by doc_id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
+            for text, spans, copy in zip(*(batch.column(i) for i in (1, 2, 3))):
                 body = _bytes(text)
                 packed = np.sort(spans.values.to_numpy(zero_copy_only=False)) if spans.is_valid else np.zeros(0, np.int64)
+                if copy.is_valid and len(body) >= LENGTH:
+                    packed = np.array([len(body)])
                 kept, at, removed, count = [], 0, 0, 0
                 if len(packed):
                     start, reach = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
@@ -213,7 +224,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = documents.select("doc_id", "text").join(repeated_spans(documents), "doc_id", "left").select("doc_id", "text", "spans")
+    texts = documents.where("doc_id is not null").select("doc_id", "text").repartition("doc_id")
+    copies = cut_lineage(whole_copies(documents))
+    joined = texts.join(repeated_spans(texts, copies), "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", "text", "spans", "copy")
+    unnamed = documents.where("doc_id is null").selectExpr("doc_id", "text", "cast(null as array<bigint>) as spans", "cast(null as boolean) as copy")
+    joined = joined.union(unnamed)
     return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
