@@ -43,7 +43,7 @@ def _names(stream: np.ndarray) -> np.ndarray:
         done += size
     out ^= out >> np.uint64(32)
     out *= np.uint64(0xD6E8FEB86659FD93)
-    return out ^ out >> np.uint64(29)
+    return out >> np.uint64(16)  # six bytes tell names apart well enough, and what they confuse is compared later
 
 
 def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -66,6 +66,21 @@ def sample_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, names[at].view(np.int64)
 
 
+def reaches(at: np.ndarray, names: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far before each sampled place the strings start, at most and at least, of which its name is the least."""
+    most, least = np.minimum(REACH, at), np.maximum(0, at + LENGTH - size)
+    for shift in range(1, REACH + 1):
+        near = np.flatnonzero(at[shift:] - at[:-shift] <= REACH)
+        if not len(near):
+            break
+        smaller_before = near[names[near] < names[near + shift]]
+        later = smaller_before + shift
+        most[later] = np.minimum(most[later], at[later] - at[smaller_before] - 1)
+        earlier = near[names[near + shift] < names[near]]
+        least[earlier] = np.maximum(least[earlier], at[earlier] - at[earlier + shift] + REACH + 1)
+    return most, least
+
+
 def _bytes(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode("utf-8", "surrogatepass")
 
@@ -91,8 +106,8 @@ def suffix_names(documents: DataFrame) -> DataFrame:
 def suffix_tuples(named: DataFrame) -> DataFrame:
     """``(name, ahead, behind, doc_id, place, most, least)`` of the suffixes in ``named (doc_id, text, names)``.
 
-    ``ahead`` has the bytes from the place on, ``behind`` those before it, nearest first; strings of LENGTH bytes
-    that hold the name start ``least`` to ``most`` bytes before the place.
+    The strings of LENGTH bytes that a suffix stands for start ``least`` to ``most`` bytes before its place. ``ahead``
+    has their bytes from the place on, ``behind`` those before it, nearest first; zeros fill up both.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,16 +115,20 @@ def suffix_tuples(named: DataFrame) -> DataFrame:
             for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 body = _bytes(text)
                 at, names = sample_suffixes(body)
+                most, least = reaches(at, names, len(body))
                 keep = np.isin(names, wanted.values.to_numpy(zero_copy_only=False))
-                at, names = at[keep], names[keep]
+                at, names, most, least = at[keep], names[keep], most[keep].astype(np.int32), least[keep].astype(np.int32)
                 padded = np.frombuffer(b"\0" * REACH + body + b"\0" * LENGTH, np.uint8)
                 for first in range(0, len(at), CHUNK_ROWS):
-                    place = at[first : first + CHUNK_ROWS]
+                    part = slice(first, first + CHUNK_ROWS)
+                    place = at[part]
                     near = np.lib.stride_tricks.sliding_window_view(padded, REACH + LENGTH)[place]
-                    cut = lambda part: pa.FixedSizeBinaryArray.from_buffers(pa.binary(part.shape[1]), len(part), [None, pa.py_buffer(part.tobytes())]).cast(pa.binary())
+                    ahead = near[:, REACH:] * (np.arange(LENGTH) < LENGTH - least[part, None])
+                    behind = near[:, REACH - 1 :: -1] * (np.arange(REACH) < most[part, None])
+                    cut = lambda letters: pa.FixedSizeBinaryArray.from_buffers(pa.binary(letters.shape[1]), len(letters), [None, pa.py_buffer(letters.tobytes())]).cast(pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(names[first : first + CHUNK_ROWS]), cut(near[:, REACH:]), cut(near[:, REACH - 1 :: -1]), pa.array(np.full(len(place), doc, np.int64)),
-                         pa.array(place.astype(np.int32)), pa.array(np.minimum(REACH, place).astype(np.int32)), pa.array(np.maximum(0, place + LENGTH - len(body)).astype(np.int32))],
+                        [pa.array(names[part]), cut(ahead), cut(behind), pa.array(np.full(len(place), doc, np.int64)),
+                         pa.array(place.astype(np.int32)), pa.array(most[part]), pa.array(least[part])],
                         ["name", "ahead", "behind", "doc_id", "place", "most", "least"],
                     )
 
@@ -184,7 +203,7 @@ def whole_copies(documents: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, copies: DataFrame) -> DataFrame:
     """``(doc_id, spans)``: packed starts and ends of what earlier documents hold, for documents that are no whole copies."""
-    names = suffix_names(texts.join(copies, "doc_id", "left_anti"))
+    names = suffix_names(texts.join(copies, "doc_id", "left").where("copy is null"))
     shared = names.selectExpr("doc_id", "name", "min(doc_id) over (partition by name) as first", "max(doc_id) over (partition by name) as last")
     wanted = shared.where("first < last").groupBy("doc_id").agg(F.collect_list("name").alias("names"))
     tuples = suffix_tuples(texts.join(wanted, "doc_id").select("doc_id", "text", "names"))
