@@ -19,24 +19,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = cut_lineage(_ordered(edges.select("a", "b")))
     previous = None
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _pairs(links, ("a", "b"), ("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         links = _ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = links.groupBy("b").agg(F.min("a").alias("least"))
         links = links.join(least, "b")
-        links = cut_lineage(
-            _ordered(
-                links.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                .union(links.select("a", F.col("least").alias("b")))
-            )
-        )
+        links = cut_lineage(_ordered(_pairs(links, ("b", "least"), ("a", "least"))))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == previous:
             break
         previous = state
-    return links.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
-        links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    )
+    return _pairs(links, ("b", "a"), ("a", "a")).distinct().toDF("node", "component")
+
+
+def _pairs(rows: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """``(a, b)`` for each pair of columns of each row."""
+    pairs = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in columns))
+    return rows.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b")
 
 
 def _ordered(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ PATTERNS = {
 }
 #: Every kind needs one of these letters, so windows without them are not tagged.
 TRIGGER = re.compile("[0-9@]")
+WORD_REST = re.compile("[A-Za-z0-9]*")
 WINDOW, STRIDE = 128, 64
 TRAINING_WINDOWS = 4000
 Span = tuple[int, int, int]
@@ -110,7 +111,8 @@ def tagged_spans(text: str, weights: Weights) -> list[Span]:
     """Spans that the tagger finds, reconciled over the whole text.
 
     What overlapping windows find of one kind is united, so a span that a window cuts off is completed by the
-    next. Of overlapping spans of different kinds the longest stays. A span must also pass its kind's rules.
+    next, and one that ends within a word takes in the rest of it. Of overlapping spans of different kinds the
+    longest stays. A span must also pass its kind's rules.
     """
     starts, classes = windows(text)
     pieces: list[Span] = []
@@ -121,6 +123,7 @@ def tagged_spans(text: str, weights: Weights) -> list[Span]:
             pieces += [(int(start + a), int(kinds[a]) - 1, int(min(start + b, len(text)))) for a, b in zip(edges, edges[1:]) if kinds[a]]
     whole: list[Span] = []
     for start, kind, end in sorted(pieces, key=lambda s: (s[1], s[0], -s[2])):
+        end = WORD_REST.match(text, end).end() if text[end - 1 : end].isalnum() else end
         if whole and whole[-1][1] == kind and start < whole[-1][2]:
             whole[-1] = (whole[-1][0], kind, max(end, whole[-1][2]))
         elif start < end:

@@ -107,10 +107,12 @@ def redact(text: Column, spans: Column) -> Column:
 
 def redact_documents(documents: DataFrame) -> DataFrame:
     """All documents with their columns, secrets replaced in the text and ``n_chars`` brought up to date."""
-    spans = scan_secrets(documents).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    cleaned = documents.join(spans, "doc_id", "left").withColumn("text", text)
-    if "n_chars" in documents.columns:
-        size = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-        cleaned = cleaned.withColumn("n_chars", size.cast(documents.schema["n_chars"].dataType))
-    return cleaned.select(documents.columns)
+    found = scan_secrets(documents).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
+    joined = documents.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
+    clean = F.col("spans").isNull()
+    text = F.when(clean, F.col("row.text")).otherwise(redact(F.col("row.text"), F.col("spans")))
+    size = F.when(clean, F.col("row.n_chars")).otherwise(F.char_length(text)) if "n_chars" in documents.columns else None
+    changed = {"text": text, "n_chars": size}
+    return joined.select(
+        *(changed.get(f.name, F.col(f"row.`{f.name}`")).cast(f.dataType).alias(f.name) for f in documents.schema.fields)
+    )
