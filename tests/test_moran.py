@@ -1,3 +1,5 @@
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -6,9 +8,8 @@ from tractkit.operators.neighbourhood import (
     local_moran,
     long_values,
     neighbour_stats,
-    permutation_pool,
+    permutation_draws,
     permutation_test,
-    pool_size_for,
 )
 from tractkit.operators.spatial_joins import knn_edges
 
@@ -29,8 +30,7 @@ def _tested(spark, partitions):
     values = long_values(df.withColumnRenamed("id", "cd_setor"), {"t": "v"})
     moments = global_moments(values)
     moran = local_moran(neighbour_stats(edges, values, (8,)), moments)
-    pool = permutation_pool(values, moments, pool_size_for(900), 11)
-    return permutation_test(moran, pool, 99, 11)
+    return permutation_test(moran, values, (8,), 99, 11)
 
 
 def test_planted_hot_spot_is_high_high_and_significant(spark):
@@ -52,3 +52,21 @@ def test_lisa_value_formula(spark):
     rows = _tested(spark, 2).where(F.col("cd_setor") == "t0000").collect()[0]
     n, m, ss = rows["n"], rows["m"], rows["ss"]
     assert rows["lisa_i"] == (n - 1) * (rows["v"] - m) * (rows["lag"] - m) / ss
+
+
+def test_counts_match_draws_made_one_by_one(spark):
+    rows = {r["cd_setor"]: r for r in _tested(spark, 4).collect()}
+    value = {t: r["v"] for t, r in rows.items()}
+    orders = [sorted(value, key=lambda t: hashlib.md5(f"11:{p}:{t}".encode()).hexdigest())[:9] for p in range(1, 100)]
+    for tract in [*orders[0], *list(value)[:200]]:
+        r = rows[tract]
+        lags = [np.mean([value[t] for t in order if t != tract][:8]) for order in orders]
+        permuted = [(r["n"] - 1) * (r["v"] - r["m"]) * (lag - r["m"]) / r["ss"] for lag in lags]
+        assert r["n_above"] == sum(x >= r["lisa_i"] - 1e-9 for x in permuted)
+
+
+def test_draws_come_from_the_whole_key_range(spark):
+    values = spark.range(6000).selectExpr("lpad(id, 5, '0') as cd_setor", "'t' as target", "cast(id as double) as v")
+    drawn = sorted(int(r["cd_setor"]) for r in permutation_draws(values, (5, 15), 99, 3)[1].collect())
+    assert len(drawn) > 1000 and drawn[0] < 60 and drawn[-1] > 5940
+    assert max(np.diff(drawn)) < 60

@@ -8,13 +8,10 @@ over ranks.
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tractkit.session import cut_lineage
 
 EPS = 1e-6
 
@@ -96,127 +93,57 @@ def local_moran(stats: DataFrame, moments: DataFrame) -> DataFrame:
     )
 
 
-def permutation_pool(values: DataFrame, moments: DataFrame, size: int, seed: int) -> DataFrame:
-    """Per target, a hash-chosen random sample of ``size`` tracts (ids and centred values) as arrays.
+def permutation_draws(values: DataFrame, ks: tuple[int, ...], permutations: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Random draws from all tracts that every tract shares: ``(target, k, sums)`` and ``(cd_setor, places)``.
 
-    The pool has a fixed size whatever the number of tracts, so shipping it to
-    every task is bounded; each tract draws its own permutations from it.
+    Permutation p orders all tracts by the MD5 of ``seed:p:cd_setor``. ``sums`` has, for each p, the values of the
+    first k tracts added up (``first``), those of one more (``more``) and how many tracts a draw has (``size``).
+    ``places`` maps p to the place of a tract that is itself among the first, so it can leave itself out. Both
+    tables grow with the number of permutations, not with that of the tracts.
     """
-    h = F.xxhash64(F.lit(seed), F.col("cd_setor"), F.col("target"))
-    ranked = values.withColumn("_r", F.row_number().over(Window.partitionBy("target").orderBy(h, "cd_setor")))
-    picked = ranked.where(F.col("_r") <= size).join(F.broadcast(moments.select("target", "m")), "target")
-    return picked.groupBy("target").agg(
-        F.array_sort(F.collect_list(F.struct("_r", "cd_setor", (F.col("v") - F.col("m")).alias("z")))).alias("_pool")
-    ).select(
-        "target",
-        F.transform("_pool", lambda e: e["cd_setor"]).alias("pool_id"),
-        F.transform("_pool", lambda e: e["z"]).alias("pool_z"),
-        F.size("_pool").alias("pool_n"),
+    reach = max(ks) + 1
+    order = Window.partitionBy("p").orderBy(F.md5(F.concat_ws(":", F.lit(seed), "p", "cd_setor").cast("binary")), "cd_setor")
+    picked = cut_lineage(
+        values.select("cd_setor").distinct().select("cd_setor", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p"))
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= reach)
     )
+    drawn = values.join(F.broadcast(picked), "cd_setor")
+    cells = []
+    for k in ks:
+        inside = lambda most: F.coalesce(F.sum(F.when(F.col("place") <= most, F.col("v"))), F.lit(0.0))
+        size = F.least(F.lit(k), F.count(F.lit(1)) - 1)
+        cells.append(F.struct(F.lit(k).alias("k"), inside(k).alias("first"), inside(k + 1).alias("more"), size.alias("size")))
+    sums = (
+        drawn.groupBy("target", "p").agg(F.array(*cells).alias("cells")).select("target", "p", F.inline("cells"))
+        .groupBy("target", "k").agg(F.array_sort(F.collect_list(F.struct("p", "first", "more", "size"))).alias("sums"))
+    )
+    places = picked.groupBy("cd_setor").agg(F.map_from_entries(F.collect_list(F.struct("p", "place"))).alias("places"))
+    return sums, places
 
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
-_MIX2 = np.uint64(0x94D049BB133111EB)
-
-
-def _splitmix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a counter-based generator, so draws are pure functions of their inputs."""
-    z = x + _GOLDEN
-    z = (z ^ (z >> np.uint64(30))) * _MIX1
-    z = (z ^ (z >> np.uint64(27))) * _MIX2
-    return z ^ (z >> np.uint64(31))
-
-
-def _key_hash(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8"))
+def permutation_test(
+    moran: DataFrame, values: DataFrame, ks: tuple[int, ...], permutations: int, seed: int, alpha: float = 0.05
+) -> DataFrame:
+    """Conditional permutation test of local Moran's I: adds ``n_above``, ``p_value`` and ``significant``.
 
+    A tract's draw is the first k other tracts of a permutation. ``n_above`` (G) counts the permutations whose
+    statistic reaches the observed one; p = (min(G, P - G) + 1) / (P + 1).
+    """
+    sums, places = permutation_draws(values, ks, permutations, seed)
+    factor = (F.col("n") - 1) * (F.col("v") - F.col("m")) / F.col("ss")
 
-def permuted_exceedances(
-    seeds: np.ndarray, z: np.ndarray, lag_z: np.ndarray, self_pos: np.ndarray, k: int,
-    pool_z: np.ndarray, permutations: int,
-) -> np.ndarray:
-    """For each row, how many of ``permutations`` conditional draws reach its observed local statistic.
+    def reached(draw: F.Column) -> F.Column:
+        itself = F.coalesce(F.try_element_at("places", draw["p"]) <= F.col("k"), F.lit(False))
+        or_next = F.when(itself | (draw["size"] < F.col("k")), draw["more"] - F.col("v")).otherwise(draw["first"])
+        return F.col("factor") * (F.try_divide(or_next, draw["size"]) - F.col("m")) >= F.col("lisa_i") - F.lit(1e-9)
 
-    Draw p of a row takes k distinct pool members: start ``a`` and odd stride
-    ``b`` from SplitMix64 of (row seed, p); the pool size is a power of two, so
-    ``a + s b`` never repeats within k steps. The row's own tract, if drawn, is
-    replaced by the next member of the same sequence. Rows are vectorised.
-    """
-    size = len(pool_z)
-    counter = seeds.astype(np.uint64)[:, None] * np.uint64(1_000_003) + np.arange(permutations, dtype=np.uint64)[None, :]
-    r = _splitmix64(counter)
-    a = (r % np.uint64(size)).astype(np.int64)
-    b = (2 * ((r >> np.uint64(32)) % np.uint64(size // 2)) + 1).astype(np.int64)
-    steps = np.arange(k, dtype=np.int64)
-    idx = (a[:, :, None] + steps[None, None, :] * b[:, :, None]) % size
-    spare = ((a + k * b) % size)[:, :, None]
-    idx = np.where(idx == self_pos[:, None, None], spare, idx)
-    permuted = np.round(z[:, None] * pool_z[idx].mean(axis=2), 9)
-    observed = np.round(z * lag_z, 9)
-    return (permuted >= observed[:, None]).sum(axis=1)
-
-
-def permutation_test(moran: DataFrame, pool: DataFrame, permutations: int, seed: int, alpha: float = 0.05) -> DataFrame:
-    """Conditional permutation test of local Moran's I.
-
-    The per-target pools are a bounded sample (at most ``pool_size_for`` tracts
-    each), shipped once to every executor as a broadcast variable; tasks then
-    evaluate their rows' draws as vectorised gathers. Draws depend only on
-    (seed, tract, target, k), never on partitioning. G counts permuted
-    statistics at or above the observed one; p = (min(G, P - G) + 1) / (P + 1).
-    Rows whose pool is not larger than k get NULL.
-    """
-    spark = moran.sparkSession
-    pools = {}
-    for r in pool.collect():
-        ids = list(r["pool_id"])
-        pools[r["target"]] = (np.asarray(r["pool_z"], dtype="float64"), {t: i for i, t in enumerate(ids)})
-    shared = spark.sparkContext.broadcast(pools)
-
-    def run(batches):
-        table = shared.value
-        for pdf in batches:
-            counts = np.full(len(pdf), -1, dtype=np.int64)
-            lag = pdf["lag"].to_numpy(dtype="float64", na_value=np.nan)
-            zc = (pdf["v"] - pdf["m"]).to_numpy(dtype="float64", na_value=np.nan)
-            lz = lag - pdf["m"].to_numpy(dtype="float64", na_value=np.nan)
-            for (target, k), rows in pdf.groupby(["target", "k"], sort=False).indices.items():
-                entry = table.get(target)
-                k = int(k)
-                if entry is None or len(entry[0]) <= k:
-                    continue
-                pool_z, positions = entry
-                rows = rows[~np.isnan(lag[rows])]
-                tracts = pdf["cd_setor"].to_numpy()[rows]
-                target_hash = _key_hash(target)
-                seeds = np.array([(seed * 1_000_003 + _key_hash(t)) * 131 + target_hash * 17 + k for t in tracts],
-                                 dtype=np.uint64)
-                self_pos = np.array([positions.get(t, -1) for t in tracts], dtype=np.int64)
-                for lo in range(0, len(rows), 1024):
-                    part = slice(lo, lo + 1024)
-                    counts[rows[part]] = permuted_exceedances(
-                        seeds[part], zc[rows[part]], lz[rows[part]], self_pos[part], k, pool_z, permutations
-                    )
-            pdf["n_above"] = pd.array(np.where(counts < 0, None, counts), dtype="Int32")
-            yield pdf
-
-    schema = T.StructType(moran.schema.fields + [T.StructField("n_above", T.IntegerType())])
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tested = moran.repartition(tasks, "cd_setor", "target").mapInPandas(run, schema)
+    tested = (
+        moran.withColumn("factor", factor).join(F.broadcast(sums), ["target", "k"], "left")
+        .join(F.broadcast(places), "cd_setor", "left").withColumn("n_above", F.size(F.filter("sums", reached)))
+    )
     folded = F.least(F.col("n_above"), F.lit(permutations) - F.col("n_above"))
     p_value = (folded + F.lit(1)) / F.lit(permutations + 1)
-    return tested.select(
-        *[c for c in moran.columns], "n_above", p_value.alias("p_value"), (p_value < F.lit(alpha)).alias("significant"),
-    )
-
-
-def pool_size_for(n: int, cap: int = 4096) -> int:
-    """Largest power of two not above min(n, cap)."""
-    size = 1
-    while size * 2 <= min(n, cap):
-        size *= 2
-    return size
+    return tested.select(*moran.columns, "n_above", p_value.alias("p_value"), (p_value < F.lit(alpha)).alias("significant"))
 
 
 def gravity(pairs: DataFrame, masses: list[str], radii: list[float], beta: float = 1.5) -> DataFrame:

@@ -55,7 +55,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     one = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)])
     structs = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"z{i}").cast("bigint").alias("n_null"),
-                 (F.lit(100.0) * F.col(f"z{i}") / F.col("_rows")).alias("null_pct"))
+                 F.try_divide(F.lit(100.0) * F.col(f"z{i}"), F.col("_rows")).alias("null_pct"))
         for i, c in enumerate(cols)
     ]
     return long_from_one_row(one, structs).where(F.col("n_null") > 0)

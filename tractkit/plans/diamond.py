@@ -37,13 +37,12 @@ DIAMOND_STATS = {
 def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold columns of S plus, per non-constant target and k, the seven statistics; gravity; spacing."""
     tracts = spatial_tracts(spark, data_dir)
-    n = tracts.count()
     edges = knn_edges(projected_points(tracts), max(KS))
     all_values = long_values(tracts, TARGETS)
     varying = [r["target"] for r in constant_targets(all_values).where(~F.col("is_constant")).collect()]
     values = drop_constant(all_values)
     stats = neighbour_stats(edges, values, KS)
-    tested = cut_lineage(_significance(stats, values, HEAVY_PERMUTATIONS, n))
+    tested = cut_lineage(_significance(stats, values, HEAVY_PERMUTATIONS))
     cells = tested.select(
         "cd_setor",
         F.inline(F.array(*[

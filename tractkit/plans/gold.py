@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractkit.functions.sql import div_sql
 from tractkit.operators.indicators import (
     EXPERT_COLUMNS,
+    WIDE_COLUMNS,
     expert_child,
     expert_demography,
     expert_family,
@@ -19,7 +20,7 @@ from tractkit.operators.indicators import (
     wide_indicators,
     with_columns,
 )
-from tractkit.plans.wide import codes_used, tract_frame
+from tractkit.plans.wide import codes_used, named_layer, require_unique_keys, tract_frame
 from tractkit.sources.sinks import write_table
 
 GOLD_THEMES = ("households", "income", "deaths", "kinship", "literacy")
@@ -87,8 +88,10 @@ def market_potential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_gold(spark: SparkSession, data_dir: str, out_path: str) -> int:
-    """Writes gold (typed columns, wide indicators, expert indicators) and returns the written row count."""
-    write_table(gold_frame(spark, data_dir), out_path)
+    """Writes gold (every column of the written wide table and the expert indicators) and returns the row count."""
+    require_unique_keys(spark, data_dir, ("basic", "demography", *GOLD_THEMES))
+    gold = named_layer(spark, data_dir, gold_frame(spark, data_dir), [*WIDE_COLUMNS, *EXPERT_COLUMNS])
+    write_table(gold, out_path)
     return spark.read.parquet(out_path).count()
 
 

@@ -76,6 +76,11 @@ MESH_NAMES = {
     "code_neighborhood": "id_bairro", "name_neighborhood": "nm_bairro", "code_state": "id_uf",
     "name_state": "nm_uf", "code_region": "id_regiao", "name_region": "nm_regiao",
 }
+# Census names of the same registry columns, as the theme tables have them.
+CENSUS_NAMES = {
+    "cd_mun": "id_municipio", "nm_mun": "nm_municipio", "cd_dist": "id_distrito", "nm_dist": "nm_distrito",
+    "cd_subdist": "id_subdistrito", "nm_subdist": "nm_subdistrito", "cd_uf": "id_uf", "cd_regiao": "id_regiao",
+}
 REGISTRY_COLUMNS = ["id_setor", *MESH_NAMES.values(), "area_km2"]
 MESH_SRID = 4674
 
@@ -94,7 +99,7 @@ def publish_features(features: DataFrame, key: str = "cd_setor") -> DataFrame:
     seen: set[str] = set()
     cols = []
     for c in features.columns:
-        name = "id_setor" if c == key else c.lower()
+        name = "id_setor" if c == key else CENSUS_NAMES.get(c.lower(), c.lower())
         if name in seen or (name in REGISTRY_COLUMNS and name != "id_setor"):
             continue
         seen.add(name)

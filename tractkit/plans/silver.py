@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,15 @@ def silver_from_delimited(
 def convert_new_files(
     spark: SparkSession, theme: str, paths: list[str], catalog: DataFrame, out_dir: str, sep: str = ";"
 ) -> dict[str, str]:
-    """Converts each raw file whose finished output does not exist yet; finished ones are skipped."""
+    """Converts each raw file whose finished output does not exist yet; finished ones are skipped.
+
+    An output is named after the file and a digest of its whole path, so equal names in two folders stay apart.
+    """
     names = name_map(catalog)
     done = {}
     for path in paths:
         stem = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
-        target = f"{out_dir.rstrip('/')}/{stem}"
+        target = f"{out_dir.rstrip('/')}/{stem}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         if is_finished(spark, target):
             done[path] = "skipped"
             continue

@@ -17,14 +17,14 @@ from tractkit.operators.neighbourhood import (
     local_moran,
     long_values,
     neighbour_stats,
-    permutation_pool,
     permutation_test,
-    pool_size_for,
 )
 from tractkit.operators.spatial_joins import knn_edges, radius_pairs
 from tractkit.plans.gold import GOLD_CODES, gold_frame
+from tractkit.plans.wide import tract_frame
 from tractkit.session import cut_lineage
 from tractkit.sources.mesh import read_mesh
+from tractkit.sources.sinks import write_table
 
 KS = (5, 10, 15)
 RADII = [1000.0, 2000.0, 5000.0]
@@ -67,7 +67,7 @@ def spatial_tracts(spark: SparkSession, data_dir: str, full: bool = False) -> Da
 
     By default only the columns the spatial jobs read are kept and the result is
     checkpointed, so the several passes of a spatial job (neighbour search,
-    statistics, permutation pools) read a narrow written table instead of
+    statistics, permutation draws) read a narrow written table instead of
     recomputing the gold joins. ``full`` keeps every gold column, unmaterialised.
     """
     if full:
@@ -85,12 +85,18 @@ def projected_points(tracts: DataFrame) -> DataFrame:
     return tracts.select(F.col("cd_setor").alias("id"), F.col("x_m").alias("x"), F.col("y_m").alias("y"))
 
 
+def tract_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected centroids of S; needs the keys of two themes and the mesh, no indicators."""
+    keys = tract_frame(spark, data_dir, codes=set()).select("cd_setor")
+    return projected_points(cut_lineage(keys.join(tract_centroids_frame(spark, data_dir), "cd_setor").select("cd_setor", "x_m", "y_m")))
+
+
 def tract_knn_graph(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    return knn_edges(projected_points(spatial_tracts(spark, data_dir)), k)
+    return knn_edges(tract_points(spark, data_dir), k)
 
 
 def tract_radius_pairs(spark: SparkSession, data_dir: str, r: float = 5000.0) -> DataFrame:
-    return radius_pairs(projected_points(spatial_tracts(spark, data_dir)), r)
+    return radius_pairs(tract_points(spark, data_dir), r)
 
 
 def target_values(tracts: DataFrame, targets: dict[str, str] | None = None) -> DataFrame:
@@ -120,24 +126,27 @@ def local_moran_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_moran(stats, global_moments(values)).select("cd_setor", "target", "k", "lisa_i", "quadrant")
 
 
-def _significance(stats: DataFrame, values: DataFrame, permutations: int, n: int) -> DataFrame:
-    moments = global_moments(values)
-    moran = local_moran(stats, moments)
-    pool = permutation_pool(values, moments, pool_size_for(n), SEED)
-    return permutation_test(moran, pool, permutations, SEED)
+def _significance(stats: DataFrame, values: DataFrame, permutations: int, seed: int = SEED) -> DataFrame:
+    return permutation_test(local_moran(stats, global_moments(values)), values, KS, permutations, seed)
 
 
-def local_moran_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_moran_significance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Local Moran with a 99-permutation conditional test per tract, target and k."""
     tracts = spatial_tracts(spark, data_dir)
     edges = knn_edges(projected_points(tracts), max(KS))
     stats, values = _stats(tracts, edges)
-    n = tracts.count()
-    return _significance(stats, values, HEAVY_PERMUTATIONS, n).select(
+    return _significance(stats, values, HEAVY_PERMUTATIONS, seed).select(
         "cd_setor", "target", "k", "lisa_i", "quadrant", "n_above", "p_value", "significant"
     )
 
 
+def repeatable_moran_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same test with seed 0 and flags as numbers, so that anyone can repeat its draws and compare."""
+    return local_moran_significance(spark, data_dir, seed=0).select(
+        "cd_setor", "target", "k", F.col("n_above").alias("n_at_least"), "p_value", F.col("significant").cast("int").alias("lisa_sig")
+    )
+
+
 def gravity_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
     tracts = spatial_tracts(spark, data_dir)
     points = tracts.selectExpr(
@@ -191,12 +200,9 @@ def light_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = knn_edges(points, 5)
     values = long_values(tracts, LIGHT_TARGETS)
     stats = neighbour_stats(edges, values, (5,))
-    n = tracts.count()
-    moments = global_moments(values)
-    moran = local_moran(stats, moments)
-    pool = permutation_pool(values, moments, pool_size_for(n), SEED + 1)
-    cluster_part = moran.where(F.col("target").isin(*LIGHT_CLUSTERS))
-    tested = permutation_test(cluster_part, pool, LIGHT_PERMUTATIONS, SEED + 1)
+    clustered = F.col("target").isin(*LIGHT_CLUSTERS)
+    moran = local_moran(stats.where(clustered), global_moments(values))
+    tested = permutation_test(moran, values.where(clustered), (5,), LIGHT_PERMUTATIONS, SEED + 1)
     clusters = tested.select(
         "cd_setor", "target",
         F.when(F.col("significant"), F.col("quadrant")).otherwise(F.lit(0)).cast("int").alias("cluster"),
@@ -220,6 +226,11 @@ def build_spatial_light(spark: SparkSession, data_dir: str) -> DataFrame:
     return light_frame(spark, data_dir)
 
 
+def write_spatial_light(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Writes the light layer, one row per tract."""
+    return write_table(light_frame(spark, data_dir), out_path)
+
+
 def lisa_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return light_frame(spark, data_dir).select(
         "cd_setor", "expert_spatial_cluster_income", "expert_spatial_cluster_mortality"

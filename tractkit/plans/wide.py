@@ -17,7 +17,7 @@ from tractkit.operators.indicators import (
     with_columns,
 )
 from tractkit.sources.catalog import name_map
-from tractkit.sources.census import ALL_CODES, load_typed_themes
+from tractkit.sources.census import ALL_CODES, THEME_KEYS, load_typed_themes, raw_theme
 from tractkit.sources.sinks import write_table
 from tractkit.sources.tables import read_table
 
@@ -92,24 +92,35 @@ def household_shares_wide(codes: list[str]) -> dict[str, str]:
     return {f"pct_{c.lower()}": f"coalesce({div_sql(ident(c), 'V0003')}, 0D)" for c in codes}
 
 
+def require_unique_keys(spark: SparkSession, data_dir: str, themes: tuple[str, ...]) -> None:
+    """Raises if rows of one tract differ within a theme; exact copies are allowed."""
+    for theme in themes:
+        raw = raw_theme(spark, data_dir, theme)
+        if raw is not None:
+            key = F.trim(F.col(THEME_KEYS[theme]))
+            if raw.select(key.alias("key"), F.xxhash64(*raw.columns).alias("row")).groupBy("key").agg(
+                (F.min("row") < F.max("row")).alias("differs")
+            ).where("differs").limit(1).count():
+                raise ValueError(f"rows of one tract differ in theme {theme}")
+
+
+def named_layer(spark: SparkSession, data_dir: str, df: DataFrame, indicators: list[str]) -> DataFrame:
+    """A wide frame as it is written: measures named by the catalog, household shares added, indicators as they are."""
+    household = load_typed_themes(spark, data_dir, ["households"])["households"].columns
+    names = name_map(read_table(spark, data_dir, "variable_catalog"))
+    keep = {"cd_setor", *indicators}
+    renamed = [
+        ident(c) if c in keep or c.startswith(("CD_", "NM_")) else f"{ident(c)} AS {ident(names.get(c.upper(), c.lower()))}"
+        for c in df.columns
+    ]
+    shares = household_shares_wide([c for c in household if c != "cd_setor"])
+    return df.selectExpr(*renamed, *[f"{e} AS {ident(n)}" for n, e in shares.items()])
+
+
 def write_wide(spark: SparkSession, data_dir: str, out_path: str) -> str:
     """Writes the wide table: catalog-named silver columns, household shares in wide form, indicators."""
-    typed = load_typed_themes(spark, data_dir, ["households"])
-    household_codes = [c for c in typed["households"].columns if c != "cd_setor"]
-    df = wide_frame(spark, data_dir)
-    if df.select("cd_setor").groupBy("cd_setor").count().where("count > 1").limit(1).count() > 0:
-        raise ValueError("tract key is not unique in the wide table")
-    names = name_map(read_table(spark, data_dir, "variable_catalog"))
-    keep = {"cd_setor", *WIDE_COLUMNS}
-    renamed = []
-    for c in df.columns:
-        if c in keep or c.startswith("CD_") or c.startswith("NM_"):
-            renamed.append(ident(c))
-        else:
-            renamed.append(f"{ident(c)} AS {ident(names.get(c.upper(), c.lower()))}")
-    shares = household_shares_wide(household_codes)
-    out = df.selectExpr(*renamed, *[f"{e} AS {ident(n)}" for n, e in shares.items()])
-    return write_table(out, out_path)
+    require_unique_keys(spark, data_dir, ("basic", "demography", "households", "income"))
+    return write_table(named_layer(spark, data_dir, wide_frame(spark, data_dir), WIDE_COLUMNS), out_path)
 
 
 __all__ = [

@@ -49,7 +49,7 @@ def unpack_archive(path: str, content: bytes | None, sep: str = ";") -> dict:
             member = (csv_names or names)[0]
             data = zf.read(member)
     except Exception as exc:  # a corrupt archive is recorded, never fatal
-        row["reason"] = f"{type(exc).__name__}: {exc}"[:500]
+        row["reason"] = f"{type(exc).__name__}: {exc}"
         return row
     text, encoding = decode_text(data)
     lines = [ln for ln in text.replace("\r\n", "\n").replace("\r", "\n").split("\n")]

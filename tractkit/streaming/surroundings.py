@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tractkit.plans.surroundings import surroundings_rows
 from tractkit.session import checkpoint_dir
 from tractkit.sources.archives import unpack_archives
-from tractkit.sources.tables import path_exists
+from tractkit.sources.tables import is_folder, path_exists, table_path
 
 LEDGER_SCHEMA = "path string, archive_id string, status string, rows bigint"
 
@@ -115,4 +115,7 @@ def incremental_surroundings_conversion(spark: SparkSession, data_dir: str, out_
     """Runs the arrival stream over the delivered archives into ``out_dir`` (a fresh folder under the
     session's checkpoint folder by default) and returns the final per-archive status."""
     target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/surroundings-{uuid.uuid4().hex}"
+    table = table_path(data_dir, "surroundings_archives")
+    if is_folder(spark, table):
+        return run_conversion_stream(spark, table, target)
     return run_conversion_stream(spark, data_dir, target, file_glob="surroundings_archives*.parquet")
