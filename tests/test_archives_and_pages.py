@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tractkit.plans.surroundings import archive_status, download_manifest, surroundings_rows
 from tractkit.sources.archives import unpack_archives
 from tractkit.sources.pages import page_links
-from tractkit.streaming.surroundings import convert_pending, final_status
+from tractkit.streaming.surroundings import convert_pending, final_status, incremental_surroundings_conversion
 
 
 def _zip(name, text, encoding):
@@ -56,6 +56,24 @@ def test_conversion_resumes_without_duplicates(spark):
     assert data.count() == 2
 
 
+def test_stream_reads_folders_and_every_csv_of_an_archive(spark):
+    # A made-up archive with two CSV files and a note beside them.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("note.txt", "x")
+        for key in ("350000001000007", "350000001000008"):
+            zf.writestr(f"{key}.csv", HEADER + f"{key};A;1;1;1;1;1;1;1;1;1\r\n")
+    two = spark.createDataFrame([("lots/two.zip", bytearray(buf.getvalue()))], "path string, content binary")
+    base = tempfile.mkdtemp(prefix="tractkit-stream-")
+    table = f"{base}/surroundings_archives.parquet"
+    _archives(spark).select("path", "content").repartition(2).write.parquet(table)
+    assert incremental_surroundings_conversion(spark, base, f"{base}/out").count() == 3
+    two.write.mode("append").parquet(table)
+    status = {r["path"]: (r["status"], r["rows"]) for r in incremental_surroundings_conversion(spark, base, f"{base}/out").collect()}
+    assert status["lots/two.zip"] == ("converted", 2) and len(status) == 4
+    assert spark.read.parquet(f"{base}/out/data").count() == 4
+
+
 def test_page_links_skip_comments_and_scripts(spark):
     # Made-up index page with a comment, script text, entities, an upper-case tag and a parent link.
     html = (

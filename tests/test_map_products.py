@@ -53,6 +53,11 @@ def test_class_bins(spark, sf001):
         assert got[key][1] == pytest.approx(lo + (b - 1) * (hi - lo) / 6)
 
 
+def test_exact_quantile_of_tied_values(spark):
+    df = spark.range(1000).selectExpr("CASE WHEN id < 900 THEN 5D ELSE id END AS v")
+    assert [exact_quantile(df, "v", q) for q in (0.1, 0.9, 0.901, 1.0)] == [5.0, 5.0, 900.0, 999.0]
+
+
 def test_exact_quantile_matches_rank_definition(spark):
     rng = np.random.default_rng(4)
     values = np.concatenate([rng.normal(size=5000), np.full(700, 1.25), [np.nan] * 0])

@@ -84,9 +84,10 @@ def cell_classes(raw: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def row_counts(name: str, df: DataFrame) -> DataFrame:
-    """Rows and distinct rows (all columns, NULLs equal, binary by bytes) of one table."""
+    """Rows and distinct rows (all columns, NULLs equal, binary by digest) of one table."""
     total = df.agg(F.count(F.lit(1)).alias("row_count"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    narrow = [F.sha2(c, 256).alias(c) if kind == "binary" else F.col(c) for c, kind in df.dtypes]
+    distinct = df.select(*narrow).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     return _one_row_pair(name, total, distinct)
 
 

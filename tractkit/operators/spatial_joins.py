@@ -1,8 +1,8 @@
 """Spatial joins expressed as equi-joins on grid cells.
 
 Spark plans a bare distance predicate as a nested loop. Here every spatial
-join first shares a grid cell key (an equi-join Spark can hash or sort-merge
-and AQE can split when a cell is hot) and then applies the exact test.
+join first shares a grid cell key (an equi-join Spark can hash or sort-merge)
+and then applies the exact test. ``join_cells`` cuts crowded cells into parts.
 
 - ``knn_edges``: exact k nearest neighbours by iterative cell doubling.
 - ``radius_pairs``: all pairs within r (cells of side r, 3 x 3 blocks).
@@ -12,7 +12,7 @@ and AQE can split when a cell is hot) and then applies the exact test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractkit.operators.geometry import bbox_sql, segments_sql, strictly_inside_sql
@@ -21,6 +21,31 @@ from tractkit.session import cut_lineage
 _OFFSETS = "array(" + ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx in (-1, 0, 1) for dy in (-1, 0, 1)) + ")"
 
 
+#: Rows of one grid cell that a task joins at once; a cell with more of them is cut into parts.
+CELL_ROWS = 20_000
+
+
+def around(points: DataFrame, cell_x: Column, cell_y: Column, x: str = "cx", y: str = "cy") -> DataFrame:
+    """Every row once for each of the 3 x 3 cells around its own; ``x`` and ``y`` name the cell."""
+    spread = points.select("*", cell_x.alias("_x"), cell_y.alias("_y"), F.inline(F.expr(_OFFSETS)))
+    return spread.select(*points.columns, (F.col("_x") + F.col("dx")).alias(x), (F.col("_y") + F.col("dy")).alias(y))
+
+
+def join_cells(probe: DataFrame, build: DataFrame, keys: list[str], cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Equi-join on grid cells in which no task has to join all rows of a crowded cell.
+
+    The work of a cell grows with the product of its rows on both sides. Where ``build`` has more than ``cell_rows``
+    of them, they are dealt over parts by a hash, and the cell's probe rows go to every part.
+    """
+    crowded = build.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("_parts")).where("_parts > 1")
+    if crowded.isEmpty():
+        return probe.join(build, keys)
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    dealt = build.join(crowded, keys, "left").select(*build.columns, F.pmod(F.xxhash64(*build.columns), parts).cast("int").alias("_part"))
+    sent = probe.join(crowded, keys, "left").select(*probe.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    return sent.join(dealt, [*keys, "_part"]).drop("_part")
+
+
 def _extent(points: DataFrame) -> dict:
     return points.agg(
         F.count(F.lit(1)).alias("n"), F.min("x").alias("xmin"), F.max("x").alias("xmax"),
@@ -80,10 +105,8 @@ def knn_edges(points: DataFrame, k: int, initial_cell: float | None = None, grow
         cell_y = F.floor((F.col("y") - F.lit(y0)) / F.lit(h))
         build = pts.select(F.col("id").alias("dst"), F.col("x").alias("bx"), F.col("y").alias("by"),
                            cell_x.alias("cx"), cell_y.alias("cy"))
-        probe = pending.select(F.col("id").alias("src"), "x", "y", cell_x.alias("pcx"), cell_y.alias("pcy")).select(
-            "src", "x", "y", "pcx", "pcy", F.inline(F.expr(_OFFSETS))
-        ).select("src", "x", "y", (F.col("pcx") + F.col("dx")).alias("cx"), (F.col("pcy") + F.col("dy")).alias("cy"))
-        cand = probe.join(build, ["cx", "cy"]).where(F.col("src") != F.col("dst")).select(
+        probe = around(pending.select(F.col("id").alias("src"), "x", "y"), cell_x, cell_y)
+        cand = join_cells(probe, build, ["cx", "cy"]).where(F.col("src") != F.col("dst")).select(
             "src", "dst", (F.pow(F.col("x") - F.col("bx"), 2) + F.pow(F.col("y") - F.col("by"), 2)).alias("d2")
         )
         by_src = Window.partitionBy("src")
@@ -117,12 +140,10 @@ def radius_pairs(points: DataFrame, r: float, payload: list[str] | None = None)
     cell_y = F.floor(F.col("y") / F.lit(r))
     build = points.select(F.col("id").alias("dst"), F.col("x").alias("bx"), F.col("y").alias("by"),
                           cell_x.alias("cx"), cell_y.alias("cy"), *payload)
-    probe = points.select(F.col("id").alias("src"), "x", "y", cell_x.alias("pcx"), cell_y.alias("pcy")).select(
-        "src", "x", "y", "pcx", "pcy", F.inline(F.expr(_OFFSETS))
-    ).select("src", "x", "y", (F.col("pcx") + F.col("dx")).alias("cx"), (F.col("pcy") + F.col("dy")).alias("cy"))
+    probe = around(points.select(F.col("id").alias("src"), "x", "y"), cell_x, cell_y)
     d2 = F.pow(F.col("x") - F.col("bx"), 2) + F.pow(F.col("y") - F.col("by"), 2)
     return (
-        probe.join(build, ["cx", "cy"])
+        join_cells(probe, build, ["cx", "cy"])
         .where(d2 <= F.lit(r * r))
         .select("src", "dst", F.sqrt(d2).alias("dist"), *payload)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractkit.operators.neighbourhood import (
@@ -23,7 +23,8 @@ from tractkit.plans.spatial import (
     projected_points,
     spatial_tracts,
 )
-from tractkit.plans.gold import gold_frame
+from tractkit.plans.gold import expert_demography_indicators, gold_frame
+from tractkit.plans.quality import mesh_keys
 from tractkit.session import cut_lineage
 from tractkit.sources.sinks import write_table
 
@@ -44,17 +45,15 @@ def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = neighbour_stats(edges, values, KS)
     tested = cut_lineage(_significance(stats, values, HEAVY_PERMUTATIONS))
     cells = tested.select(
-        "cd_setor",
-        F.inline(F.array(*[
-            F.struct(
-                F.concat(F.col("target"), F.lit(f"_{name}_k"), F.col("k").cast("string")).alias("name"),
-                F.col(src).cast("double").alias("value"),
-            )
-            for name, src in DIAMOND_STATS.items()
-        ])),
+        "cd_setor", F.concat("target", F.lit("_k"), F.col("k").cast("string")).alias("cell"),
+        *[F.col(src).cast("double").alias(name) for name, src in DIAMOND_STATS.items()],
+    )
+    pivoted = cells.groupBy("cd_setor").pivot("cell", [f"{t}_k{k}" for t in varying for k in KS]).agg(
+        *[F.first(name).alias(name) for name in DIAMOND_STATS]
+    )
+    wide = pivoted.select(
+        "cd_setor", *[F.col(f"{t}_k{k}_{s}").alias(f"{t}_{s}_k{k}") for t in varying for s in DIAMOND_STATS for k in KS]
     )
-    names = [f"{t}_{s}_k{k}" for t in varying for s in DIAMOND_STATS for k in KS]
-    wide = cells.groupBy("cd_setor").pivot("name", names).agg(F.first("value"))
     spacing = edges.groupBy(F.col("src").alias("cd_setor")).agg(
         *[F.avg(F.when(F.col("rank") <= k, F.col("dist"))).alias(f"geo_avg_dist_k{k}") for k in KS]
     )
@@ -99,3 +98,49 @@ def tract_segments(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
     return model.transform(scaled).select("cd_setor", F.col("segment").cast("int").alias("segment"))
+
+
+QUALITY_FEATURES = [
+    "expert_demog_dependency_ratio", "expert_demog_aging_index", "expert_social_racial_diversity_index",
+    "expert_econ_consumption_potential_index",
+]
+
+
+def segment_quality(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7, accept: float = 0.65) -> DataFrame:
+    """How much variance k-means segments leave within them, measured on tracts that they were not learnt from.
+
+    Tracts whose key ends in 0 or 5 are held out. The others give the features' means and deviations and the
+    segments. One row per segment: its center, its tracts, its held-out sum of squares, and on every row the total
+    and the share left within segments; the segmentation is accepted if that share is at most ``accept``.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    found = expert_demography_indicators(spark, data_dir).join(mesh_keys(spark, data_dir).withColumnRenamed("k", "cd_setor"), "cd_setor", "left_semi")
+    raw = cut_lineage(
+        found.select(F.substring("cd_setor", -1, 1).isin("0", "5").alias("held_out"), *[F.coalesce(c, F.lit(0.0)).alias(c) for c in QUALITY_FEATURES])
+    )
+    moments = raw.where("NOT held_out").agg(
+        F.array(*map(F.avg, QUALITY_FEATURES)).alias("mean"), F.array(*map(F.stddev_pop, QUALITY_FEATURES)).alias("spread")
+    ).first()
+    scaled = [
+        (F.col(c) - F.lit(mean)) / F.lit(spread) if spread else F.lit(0.0)
+        for c, mean, spread in zip(QUALITY_FEATURES, moments["mean"], moments["spread"])
+    ]
+    points = cut_lineage(raw.select("held_out", F.array(*scaled).alias("z"))).withColumn("features", array_to_vector("z"))
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-6, initSteps=5, predictionCol="segment").fit(points.where("NOT held_out"))
+    centers = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(model.clusterCenters())], "segment int, center array<double>")
+    squares = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)
+    to_center = squares(F.zip_with("z", "center", lambda a, b: a - b))
+    sums = model.transform(points).join(F.broadcast(centers), "segment").groupBy("segment").agg(
+        F.count_if(~F.col("held_out")).alias("n_train"), F.count_if("held_out").alias("n_held_out"),
+        F.sum(F.when(F.col("held_out"), to_center)).alias("within_ss"), F.sum(F.when(F.col("held_out"), squares(F.col("z")))).alias("own_ss"),
+    )
+    per_segment = centers.join(sums, "segment", "left").na.fill(0, ["n_train", "n_held_out", "within_ss", "own_ss"])
+    every = Window.partitionBy()
+    total = F.sum("own_ss").over(every)
+    ratio = F.try_divide(F.sum("within_ss").over(every), total)
+    return per_segment.select(
+        "segment", "center", "n_train", "n_held_out", "within_ss", total.alias("total_ss"), ratio.alias("within_ratio"),
+        F.coalesce(ratio <= accept, F.lit(False)).alias("accepted"),
+    )

@@ -43,6 +43,37 @@ def silver_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Name fragments that make a variable part of a subject, and those that keep it out of all subjects.
+SUBJECTS = {
+    "saneamento": ["agua", "esgot", "lixo", "sanitari"],
+    "alfabetizacao": ["alfabetizad"],
+    "raca": ["branca", "preta", "parda", "amarela", "indigena"],
+}
+EXCLUDED = ["sexo_", "crianca"]
+
+
+def extract_subject_variables(
+    spark: SparkSession, data_dir: str, subjects: dict[str, list[str]] = SUBJECTS, excluded: list[str] = EXCLUDED
+) -> DataFrame:
+    """``(subject, cd_setor, code, column_name, value)`` of the variables whose readable names fit a subject.
+
+    The names decide before any theme is read, so only the columns of chosen variables are scanned.
+    """
+    names = name_map(read_table(spark, data_dir, "variable_catalog"))
+    parts = [spark.createDataFrame([], "subject string, cd_setor string, code string, column_name string, value double")]
+    for theme in THEMES:
+        raw = raw_theme(spark, data_dir, theme)
+        named = {} if raw is None else {m.upper(): names.get(m.upper(), m.lower()) for m in measure_columns(raw, theme)}
+        chosen = [
+            F.struct(F.lit(subject).alias("subject"), F.lit(code).alias("code"), F.lit(name).alias("column_name"), F.col(code).alias("value"))
+            for code, name in named.items() if not any(x in name for x in excluded)
+            for subject, fragments in subjects.items() if any(x in name for x in fragments)
+        ]
+        if chosen:
+            parts.append(typed_theme(raw, theme, set(named)).select("cd_setor", F.inline(F.array(*chosen))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def named_theme(raw: DataFrame, theme: str, names: dict[str, str]) -> DataFrame:
     """Wide silver table: cd_setor, CD_/NM_ text columns, measures renamed by the catalog."""
     typed = typed_theme(raw, theme)

@@ -194,12 +194,19 @@ LIGHT_TARGETS = {
 LIGHT_CLUSTERS = ("income", "mortality")
 
 
-def light_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    tracts = spatial_tracts(spark, data_dir)
+def _light_stats(tracts: DataFrame, targets: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Values of the targets and their statistics over the five nearest centroids in degrees."""
     points = tracts.select(F.col("cd_setor").alias("id"), F.col("lon_c").alias("x"), F.col("lat_c").alias("y"))
-    edges = knn_edges(points, 5)
-    values = long_values(tracts, LIGHT_TARGETS)
-    stats = neighbour_stats(edges, values, (5,))
+    values = long_values(tracts, targets)
+    return values, neighbour_stats(knn_edges(points, 5), values, (5,))
+
+
+def lag_ratio() -> F.Column:
+    return (F.col("v") + F.lit(0.001)) / (F.col("lag") + F.lit(0.001))
+
+
+def light_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    values, stats = _light_stats(spatial_tracts(spark, data_dir), LIGHT_TARGETS)
     clustered = F.col("target").isin(*LIGHT_CLUSTERS)
     moran = local_moran(stats.where(clustered), global_moments(values))
     tested = permutation_test(moran, values.where(clustered), (5,), LIGHT_PERMUTATIONS, SEED + 1)
@@ -209,7 +216,7 @@ def light_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     smooth = stats.select(
         "cd_setor", "target", F.col("lag").alias("smooth"),
-        ((F.col("v") + F.lit(0.001)) / (F.col("lag") + F.lit(0.001))).alias("ratio"),
+        lag_ratio().alias("ratio"),
     )
     wide = smooth.join(clusters, ["cd_setor", "target"], "left")
     aggs = []
@@ -238,9 +245,10 @@ def lisa_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_ratio_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    light = light_frame(spark, data_dir).select("cd_setor", "spatial_lag_income_ratio")
+    _, stats = _light_stats(spatial_tracts(spark, data_dir), {"income": LIGHT_TARGETS["income"]})
+    ratio = stats.select("cd_setor", lag_ratio().alias("spatial_lag_income_ratio"))
     r = F.col("spatial_lag_income_ratio")
-    return light.select(
+    return ratio.select(
         "cd_setor", r,
         F.when(r > 1.5, F.lit("wealth_island")).when(r < 0.8, F.lit("service_enclave")).alias("contrast_label"),
     )

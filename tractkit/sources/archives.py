@@ -35,36 +35,39 @@ def decode_text(data: bytes) -> tuple[str, str]:
         return data.decode("latin-1"), "latin-1"
 
 
-def unpack_archive(path: str, content: bytes | None, sep: str = ";") -> dict:
-    """One archive to its CSV member's header and non-empty data lines, or the reason it cannot be read."""
-    row = {"path": path, "readable": False, "reason": None, "member": None, "encoding": None, "header": None,
-           "lines": None}
+def unpack_archive(path: str, content: bytes | None, sep: str = ";") -> list[dict]:
+    """Header and non-empty data lines of each CSV member, or one row with the reason why the archive cannot be read.
+
+    An archive without CSV files is read by its first member.
+    """
+    unread = {"path": path, "readable": False, "reason": None, "member": None, "encoding": None, "header": None,
+              "lines": None}
     try:
         with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
             names = [n for n in zf.namelist() if not n.endswith("/")]
             if not names:
-                row["reason"] = "empty archive"
-                return row
+                return [unread | {"reason": "empty archive"}]
             csv_names = [n for n in names if n.lower().endswith(".csv")]
-            member = (csv_names or names)[0]
-            data = zf.read(member)
+            members = [(name, zf.read(name)) for name in csv_names or names[:1]]
     except Exception as exc:  # a corrupt archive is recorded, never fatal
-        row["reason"] = f"{type(exc).__name__}: {exc}"
-        return row
+        return [unread | {"reason": f"{type(exc).__name__}: {exc}"}]
+    return [{"path": path, "readable": True, "reason": None, "member": name, **_member_lines(data, sep)} for name, data in members]
+
+
+def _member_lines(data: bytes, sep: str) -> dict:
     text, encoding = decode_text(data)
     lines = [ln for ln in text.replace("\r\n", "\n").replace("\r", "\n").split("\n")]
     header = lines[0].lstrip("\ufeff").split(sep) if lines else []
     body = [ln.split(sep) for ln in lines[1:] if ln != ""]
-    row.update(readable=True, member=member, encoding=encoding, header=header, lines=body)
-    return row
+    return {"encoding": encoding, "header": header, "lines": body}
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = [unpack_archive(p, c) for p, c in zip(pdf["path"], pdf["content"])]
+        rows = [row for p, c in zip(pdf["path"], pdf["content"]) for row in unpack_archive(p, c)]
         yield pd.DataFrame(rows, columns=[f.name for f in UNPACKED.fields])
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """``(path, content)`` rows to one unpacked row per archive (see ``UNPACKED``)."""
+    """``(path, content)`` rows to one unpacked row per CSV file (see ``UNPACKED``)."""
     return archives.select("path", "content").mapInPandas(_unpack_batches, UNPACKED)

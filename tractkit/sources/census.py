@@ -69,40 +69,25 @@ def text_columns(raw: DataFrame, theme: str) -> list[str]:
     return [c for c in raw.columns if c != key and is_text_column(c)]
 
 
-def unique_rows(raw: DataFrame, theme: str) -> DataFrame:
-    """One raw row per trimmed key, named ``cd_setor``.
-
-    Repeated rows of a key are copies in delivered data; should two differ, the
-    greatest row wins so the result never depends on storage order. The
-    aggregation hash-partitions by key, which the later key joins reuse.
-    """
-    key = THEME_KEYS[theme]
-    others = [c for c in raw.columns if c != key]
-    keyed = raw.selectExpr(f"trim({ident(key)}) AS cd_setor", *[ident(c) for c in others])
-    if not others:
-        return keyed.distinct()
-    row = "max(struct(" + ", ".join(ident(c) for c in others) + ")) AS _row"
-    return keyed.groupBy("cd_setor").agg(F.expr(row)).selectExpr("cd_setor", "_row.*")
-
-
 def typed_theme(raw: DataFrame, theme: str, codes: set[str] | None = None) -> DataFrame:
     """Silver form keyed by ``cd_setor``: text columns kept, measures parsed to double under their upper-case code.
 
-    With ``codes``, only those measures are kept (and no text columns), before
-    deduplication, so the scan reads just the columns a job uses.
+    Rows that repeat a key are copies, so each column's greatest value stands for them; a column that a job leaves
+    out is never read. With ``codes``, only the columns named there (in upper case) are kept. The aggregation
+    hash-partitions by key, which the later key joins reuse.
     """
     measures = measure_columns(raw, theme)
     texts = text_columns(raw, theme)
     if codes is not None:
         measures = [m for m in measures if m.upper() in codes]
-        texts = []
-        raw = raw.select(THEME_KEYS[theme], *measures)
-    dedup = unique_rows(raw, theme)
-    return dedup.selectExpr(
-        "cd_setor",
+        texts = [t for t in texts if t.upper() in codes]
+    typed = raw.selectExpr(
+        f"trim({ident(THEME_KEYS[theme])}) AS cd_setor",
         *[ident(t) for t in texts],
         *[f"{parse_number_sql(ident(c))} AS {ident(c.upper())}" for c in measures],
     )
+    kept = [*texts, *(c.upper() for c in measures)]
+    return typed.groupBy("cd_setor").agg(*[F.max(ident(c)).alias(c) for c in kept]) if kept else typed.distinct()
 
 
 def empty_typed_theme(spark: SparkSession, theme: str) -> DataFrame:

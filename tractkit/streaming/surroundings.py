@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from tractkit.plans.surroundings import surroundings_rows
 from tractkit.session import checkpoint_dir
 from tractkit.sources.archives import unpack_archives
+from tractkit.sources.sinks import with_partition_overwrite
 from tractkit.sources.tables import is_folder, path_exists, table_path
 
 LEDGER_SCHEMA = "path string, archive_id string, status string, rows bigint"
 
 
-def _archive_id() -> F.Column:
-    return F.sha2(F.col("path"), 256)
+def _archive_id(path: str) -> F.Column:
+    return F.sha2(F.col(path), 256)
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -47,40 +48,24 @@ def convert_pending(batch: DataFrame, out_dir: str) -> int:
     base = out_dir.rstrip("/")
     done = read_ledger(spark, base).select("path")
     todo = batch.select("path", "content").dropDuplicates(["path"]).join(done, "path", "left_anti")
-    unpacked = unpack_archives(todo).withColumn("archive_id", _archive_id()).cache()
+    unpacked = unpack_archives(todo).cache()
     try:
-        n = unpacked.count()
+        n = unpacked.select("path").distinct().count()
         if n == 0:
             return 0
-        rows = surroundings_rows(unpacked).join(unpacked.select(F.col("path").alias("source_path"), "archive_id"),
-                                                "source_path")
+        rows = surroundings_rows(unpacked).withColumn("archive_id", _archive_id("source_path"))
         with_partition_overwrite(spark, lambda: rows.write.mode("overwrite").partitionBy("archive_id")
                                  .parquet(f"{base}/data"))
-        ledger = unpacked.select(
-            "path", "archive_id",
-            F.when(F.col("readable"), F.lit("converted")).otherwise(F.lit("unreadable")).alias("status"),
-            F.when(F.col("readable"), F.size("lines")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
-        )
+        ledger = unpacked.groupBy("path").agg(
+            F.when(F.bool_and("readable"), F.lit("converted")).otherwise(F.lit("unreadable")).alias("status"),
+            F.coalesce(F.sum(F.when(F.col("readable"), F.size("lines"))), F.lit(0)).cast("bigint").alias("rows"),
+        ).select("path", _archive_id("path").alias("archive_id"), "status", "rows")
         ledger.write.mode("append").parquet(f"{base}/ledger")
         return n
     finally:
         unpacked.unpersist()
 
 
-def with_partition_overwrite(spark: SparkSession, write) -> None:
-    """Runs a write with dynamic partition overwrite: only partitions present in the data are replaced."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        write()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def run_conversion_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, file_glob: str = "*.parquet", files_per_trigger: int = 1
 ) -> DataFrame:
