@@ -156,6 +156,7 @@ def test_regular_personal_data_equals_the_plain_patterns():
     for value in (text, text[::-1], "é" + text * 3):
         expected = [(m.start(), i, m.end()) for i, (k, p) in enumerate(plain.items()) for m in re.finditer(p, value) if personal_data.is_valid(k, m[0])]
         assert personal_data.regular_spans(value) == sorted(expected)
+    assert personal_data.regular_spans("0" * 5000 + ".1.2.3") == [(0, 1, 5006)]
     assert personal_data.passes_luhn("4111111111111111") and not personal_data.passes_luhn("4111111111111112")
 
 

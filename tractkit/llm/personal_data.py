@@ -38,7 +38,7 @@ def is_valid(kind: str, value: str) -> bool:
     digits = re.sub("[^0-9]", "", value)
     if kind == "ip":
         parts = value.split(".")
-        return len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts)
     if kind == "card":
         return 14 <= len(digits) <= 19 and passes_luhn(digits)
     return 10 <= len(digits) <= 15 if kind == "phone" else True
