@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tractkit.llm import (
-    chat, components, decontamination, personal_data, quality_rules, scoring, secrets, sentencepiece, simhash, suffix_dedup, warc,
+    chat, components, decontamination, personal_data, quality_rules, scoring, secrets, sentencepiece, sequence_tagger, simhash, suffix_dedup, warc,
 )
 from tractkit.llm.boosted_trees import fit_trees
 from tractkit.llm.transducer import PieceTransducer
@@ -173,6 +173,26 @@ def test_tagger_finds_forms_that_no_pattern_covers(spark):
     assert personal_data.train_personal_data_tagger(training.limit(0)) is None
 
 
+def test_tagger_gradients_equal_finite_differences():
+    draw = np.random.default_rng(4)
+    classes, labels = draw.integers(0, 97, (3, 9)).astype(np.uint8), draw.integers(0, 3, (3, 9)).astype(np.uint8)
+    weights = {k: v.astype(np.float64) for k, v in sequence_tagger.new_weights(3, 4).items()}
+    _, slopes = sequence_tagger.gradients(weights, classes, labels)
+    for name, values in weights.items():
+        place = np.unravel_index(np.abs(slopes[name]).argmax(), values.shape)
+        losses = []
+        for move in (0.01, -0.01):
+            changed = values.copy()
+            changed[place] += move
+            losses.append(sequence_tagger.gradients(weights | {name: changed}, classes, labels)[0])
+        assert (losses[0] - losses[1]) / 0.02 == pytest.approx(slopes[name][place], rel=0.02), name
+
+
+def test_overlapping_spans_leave_the_first_of_the_list():
+    assert personal_data.outside([(5, 1, 9), (8, 0, 12), (0, 2, 2), (12, 3, 13)], [(1, 0, 3)]) == [(5, 1, 9), (12, 3, 13)]
+    assert personal_data.outside([], []) == []
+
+
 def test_text_statistics():
     text = "a b c\na b c\n \nx# $\n"
     assert quality_rules.text_statistics(text) == (8, 9, 2, 1, 6, 3, 5, 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,11 @@ PATTERNS = {
 #: Every kind needs one of these letters, so windows without them are not tagged.
 TRIGGER = re.compile("[0-9@]")
 WORD_REST = re.compile("[A-Za-z0-9]*")
+#: What a tagged e-mail address, and a tagged number of any kind, must look like.
+FORMS = [r"\S+@\S+\.\S+", r"\(?[0-9+][0-9 ().-]+[0-9]"]
 WINDOW, STRIDE = 128, 64
+#: Windows that are tagged in one go.
+BLOCK = 512
 TRAINING_WINDOWS = 4000
 Span = tuple[int, int, int]
 
@@ -70,8 +75,10 @@ def regular_spans(text: str) -> list[Span]:
 def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Starts and letter classes of the overlapping windows that hold a trigger; the last one is padded."""
     starts = sorted({s for m in TRIGGER.finditer(text) for s in (m.start() // STRIDE * STRIDE, m.start() // STRIDE * STRIDE - STRIDE) if s >= 0})
+    if not starts:
+        return np.zeros(0, np.int64), np.zeros((0, WINDOW), np.uint8)
     padded = np.append(letter_classes(text), np.full(WINDOW, 95, np.uint8))
-    return np.array(starts, np.int64), np.stack([padded[s : s + WINDOW] for s in starts]) if starts else np.zeros((0, WINDOW), np.uint8)
+    return np.array(starts, np.int64), np.stack([padded[s : s + WINDOW] for s in starts])
 
 
 def labelled_windows(text: str) -> list[tuple[bytes, bytes]]:
@@ -107,20 +114,25 @@ def train_personal_data_tagger(documents: DataFrame, training_windows: int = TRA
     return train_tagger(np.concatenate([classes, bare]), np.concatenate([labels, moved]), 2 * len(KINDS) + 1)
 
 
-def tagged_spans(text: str, weights: Weights) -> list[Span]:
-    """Spans that the tagger finds, reconciled over the whole text.
+def tagged_spans(texts: list[str], weights: Weights) -> list[list[Span]]:
+    """Spans that the tagger finds in each text. Windows of all texts are tagged together, in blocks."""
+    pieces: list[list[Span]] = [[] for _ in texts]
+    every = ((n, int(start), classes) for n, text in enumerate(texts) for start, classes in zip(*windows(text)))
+    for block in batched(every, BLOCK):
+        for (n, start, _), labels in zip(block, best_labels(weights, np.stack([classes for *_, classes in block]))):
+            kinds = (labels + 1) // 2
+            edges = np.flatnonzero(np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (labels[1:] % 2 == 1), [True]]))
+            pieces[n] += [(start + int(a), int(kinds[a]) - 1, min(start + int(b), len(texts[n]))) for a, b in zip(edges, edges[1:]) if kinds[a]]
+    return [reconciled(text, found) for text, found in zip(texts, pieces)]
+
+
+def reconciled(text: str, pieces: list[Span]) -> list[Span]:
+    """One set of spans for a whole text from those that its windows gave.
 
     What overlapping windows find of one kind is united, so a span that a window cuts off is completed by the
     next, and one that ends within a word takes in the rest of it. Of overlapping spans of different kinds the
     longest stays. A span must also pass its kind's rules.
     """
-    starts, classes = windows(text)
-    pieces: list[Span] = []
-    for first in range(0, len(starts), 512):
-        for start, labels in zip(starts[first : first + 512], best_labels(weights, classes[first : first + 512])):
-            kinds = (labels + 1) // 2
-            edges = np.flatnonzero(np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (labels[1:] % 2 == 1), [True]]))
-            pieces += [(int(start + a), int(kinds[a]) - 1, int(min(start + b, len(text)))) for a, b in zip(edges, edges[1:]) if kinds[a]]
     whole: list[Span] = []
     for start, kind, end in sorted(pieces, key=lambda s: (s[1], s[0], -s[2])):
         end = WORD_REST.match(text, end).end() if text[end - 1 : end].isalnum() else end
@@ -128,19 +140,24 @@ def tagged_spans(text: str, weights: Weights) -> list[Span]:
             whole[-1] = (whole[-1][0], kind, max(end, whole[-1][2]))
         elif start < end:
             whole.append((start, kind, end))
-    out: list[Span] = []
-    for span in sorted(whole, key=lambda s: (s[0] - s[2], s)):
-        value = text[span[0] : span[2]]
-        form = r"\S+@\S+\.\S+" if span[1] == 0 else r"\(?[0-9+][0-9 ().-]+[0-9]"
-        if re.fullmatch(form, value) and is_valid(KINDS[span[1]], value) and _is_free(span, out):
+    valid = [s for s in whole if re.fullmatch(FORMS[s[1] > 0], text[s[0] : s[2]]) and is_valid(KINDS[s[1]], text[s[0] : s[2]])]
+    return outside(sorted(valid, key=lambda s: (s[0] - s[2], s)), [])
+
+
+def outside(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The spans, in order of place, that overlap neither ``taken`` nor a span before them in the list."""
+    covered = bytearray(max((end for *_, end in spans + taken), default=0))
+    for start, _, end in taken:
+        covered[start:end] = b"\1" * (end - start)
+    out = []
+    for span in spans:
+        start, _, end = span
+        if covered.find(1, start, end) < 0:
+            covered[start:end] = b"\1" * (end - start)
             out.append(span)
     return sorted(out)
 
 
-def _is_free(span: Span, taken: list[Span]) -> bool:
-    return all(span[2] <= start or end <= span[0] for start, _, end in taken)
-
-
 def describe(spans: list[Span]) -> str:
     """``kind:start:end`` of each span, joined by commas."""
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
@@ -154,11 +171,11 @@ def find_personal_data(documents: DataFrame, weights: Weights | None) -> DataFra
 
     def scan(ids: list, texts: list) -> dict:
         out: dict[str, list] = {"doc_id": ids, "regular": [], "spans": []} | {f"n_{k}": [] for k in KINDS}
-        for text in texts:
-            regular = regular_spans(text or "")
-            more = tagged_spans(text, weights) if weights and text and TRIGGER.search(text) else []
+        texts = [text or "" for text in texts]
+        for text, more in zip(texts, tagged_spans(texts, weights) if weights else [[]] * len(texts)):
+            regular = regular_spans(text)
             out["regular"].append(describe(regular))
-            out["spans"].append(describe(sorted(regular + [s for s in more if _is_free(s, regular)])))
+            out["spans"].append(describe(sorted(regular + outside(more, regular))))
             for i, kind in enumerate(KINDS):
                 out[f"n_{kind}"].append(sum(k == i for _, k, _ in regular))
         return out

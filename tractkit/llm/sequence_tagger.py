@@ -16,38 +16,37 @@ def letter_classes(text: str) -> np.ndarray:
 
 
 def new_weights(labels: int, width: int, seed: int = 0) -> Weights:
+    """Random start; ``letters`` and ``own`` hold the reading direction first: ahead, then back."""
     draw = np.random.default_rng(seed)
-    out: Weights = {"out": draw.normal(0, 0.2, (2 * width, labels)), "bias": np.zeros(labels), "step": np.zeros((labels, labels))}
-    for side in ("ahead", "back"):
-        out[f"{side}_in"] = draw.normal(0, 0.3, (CLASSES, 4 * width))
-        out[f"{side}_own"] = draw.normal(0, 1 / np.sqrt(width), (width, 4 * width))
-        out[f"{side}_in"][:, width : 2 * width] += 1.0  # forget gates start open
+    out = {
+        "out": draw.normal(0, 0.2, (2 * width, labels)), "bias": np.zeros(labels), "step": np.zeros((labels, labels)),
+        "letters": draw.normal(0, 0.3, (2, CLASSES, 4 * width)), "own": draw.normal(0, 1 / np.sqrt(width), (2, width, 4 * width)),
+    }
+    out["letters"][:, :, width : 2 * width] += 1.0  # forget gates start open
     return {k: v.astype(np.float32) for k, v in out.items()}
 
 
-def _run(inputs: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction over ``inputs (time, rows, 4 * width)`` and what the gradient needs of each step."""
-    width = own.shape[0]
-    h = c = np.zeros((inputs.shape[1], width), np.float32)
-    states, steps = np.empty((*inputs.shape[:2], width), np.float32), []
+def _both_ways(values: np.ndarray) -> np.ndarray:
+    """``(time, rows)`` as ``(time, direction, rows)``, the second direction from the end."""
+    return np.stack([values, values[::-1]], 1)
+
+
+def label_scores(weights: Weights, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """Scores ``(time, rows, labels)`` of windows ``(rows, time)``, the states behind them, and each step's gates."""
+    own, width = weights["own"], weights["own"].shape[1]
+    inputs = weights["letters"][np.arange(2)[:, None], _both_ways(classes.T)]
+    h = c = np.zeros((2, len(classes), width), np.float32)
+    states, steps = np.empty((*inputs.shape[:3], width), np.float32), []
     for t, x in enumerate(inputs):
         gates = x + h @ own
-        opened = 1 / (1 + np.exp(-gates[:, : 3 * width]))
-        i, f, o = np.split(opened, 3, 1)
-        g = np.tanh(gates[:, 3 * width :])
+        i, f, o = np.split(1 / (1 + np.exp(-gates[..., : 3 * width])), 3, 2)
+        g = np.tanh(gates[..., 3 * width :])
         before, c = c, f * c + i * g
-        steps.append((h, before, i, f, o, g, np.tanh(c)))
-        states[t] = h = o * steps[-1][-1]
-    return states, steps
-
-
-def label_scores(weights: Weights, classes: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Scores ``(time, rows, labels)`` of windows ``(rows, time)`` and the states behind them."""
-    letters = classes.T
-    ahead, ahead_steps = _run(weights["ahead_in"][letters], weights["ahead_own"])
-    back, back_steps = _run(weights["back_in"][letters[::-1]], weights["back_own"])
-    both = np.concatenate([ahead, back[::-1]], 2)
-    return both @ weights["out"] + weights["bias"], (both, ahead_steps, back_steps)
+        shown = np.tanh(c)
+        states[t] = h = o * shown
+        steps.append((before, i, f, o, g, shown))
+    both = np.concatenate([states[:, 0], states[::-1, 1]], 2)
+    return both @ weights["out"] + weights["bias"], states, steps
 
 
 def best_labels(weights: Weights, classes: np.ndarray) -> np.ndarray:
@@ -64,49 +63,56 @@ def best_labels(weights: Weights, classes: np.ndarray) -> np.ndarray:
     return np.stack(path[::-1], 1)
 
 
-def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
-    top = values.max(axis, keepdims=True)
-    return np.log(np.exp(values - top).sum(axis)) + top.squeeze(axis)
+def _label_slopes(scores: np.ndarray, step: np.ndarray, truth: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean negative log-likelihood of the true labels, and its slopes by score and by transition.
+
+    Sums over all label sequences run forwards and backwards; each place is scaled to a sum of one.
+    """
+    length, rows, labels = scores.shape
+    top, most = scores.max(2, keepdims=True), step.max()
+    here, onward = np.exp(scores - top, dtype=np.float64), np.exp(step - most, dtype=np.float64)
+    ahead, back = here.copy(), np.ones_like(here)
+    scale = np.empty((length, rows, 1))
+    for t in range(length):
+        if t:
+            ahead[t] *= ahead[t - 1] @ onward
+            back[-t - 1] = (here[-t] * back[-t]) @ onward.T
+            back[-t - 1] /= back[-t - 1].sum(1, keepdims=True)
+        scale[t] = ahead[t].sum(1, keepdims=True)
+        ahead[t] /= scale[t]
+    found = ahead * back
+    found /= found.sum(2, keepdims=True)
+    came, went = ahead[:-1], here[1:] * back[1:]
+    came = came / ((came @ onward) * went).sum(2, keepdims=True)
+    pairs = onward * (came.reshape(-1, labels).T @ went.reshape(-1, labels))
+    np.add.at(pairs, (truth[:-1], truth[1:]), -1)
+    right = np.take_along_axis(scores, truth[..., None].astype(np.int64), 2).sum() + step[truth[:-1], truth[1:]].sum()
+    total = np.log(scale).sum() + top.sum() + most * rows * (length - 1)
+    return float(total - right) / rows, (found - np.eye(labels)[truth]).astype(np.float32) / rows, pairs / rows
 
 
 def gradients(weights: Weights, classes: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
     """Mean negative log-likelihood of the labels and its gradients."""
-    scores, (both, ahead_steps, back_steps) = label_scores(weights, classes)
-    step, (length, rows, _) = weights["step"], scores.shape
-    at, truth = np.arange(rows), labels.T
-    alpha, beta = np.empty_like(scores), np.zeros_like(scores)
-    alpha[0] = scores[0]
-    for t in range(1, length):
-        alpha[t] = _log_sum(alpha[t - 1][:, :, None] + step, 1) + scores[t]
-        beta[-t - 1] = _log_sum(step + (scores[-t] + beta[-t])[:, None, :], 2)
-    total = _log_sum(alpha[-1], 1)
-    found = np.exp(alpha + beta - total[:, None])
-    pairs = np.zeros_like(step)
-    right = np.zeros(rows)
-    for t in range(length):
-        found[t, at, truth[t]] -= 1
-        right += scores[t, at, truth[t]]
-        if t:
-            pairs += np.exp(alpha[t - 1][:, :, None] + step + (scores[t] + beta[t])[:, None, :] - total[:, None, None]).sum(0)
-            np.add.at(pairs, (truth[t - 1], truth[t]), -1)
-            right += step[truth[t - 1], truth[t]]
-    found /= rows
-    out = {"step": pairs / rows, "bias": found.sum((0, 1)), "out": np.tensordot(both, found, ((0, 1), (0, 1)))}
+    scores, states, steps = label_scores(weights, classes)
+    loss, found, pairs = _label_slopes(scores, weights["step"], labels.T)
+    both = np.concatenate([states[:, 0], states[::-1, 1]], 2)
     ahead, back = np.split(found @ weights["out"].T, 2, 2)
-    for side, slope, steps, letters in (("ahead", ahead, ahead_steps, classes.T), ("back", back[::-1], back_steps, classes.T[::-1])):
-        own = weights[f"{side}_own"]
-        into, recurrent = np.zeros_like(weights[f"{side}_in"]), np.zeros_like(own)
-        later_h = later_c = np.zeros((rows, own.shape[0]), np.float32)
-        for t in range(length - 1, -1, -1):
-            before_h, before_c, i, f, o, g, shown = steps[t]
-            dh = slope[t] + later_h
-            dc = later_c + dh * o * (1 - shown**2)
-            gates = np.concatenate([dc * g * i * (1 - i), dc * before_c * f * (1 - f), dh * shown * o * (1 - o), dc * i * (1 - g**2)], 1)
-            np.add.at(into, letters[t], gates)
-            recurrent += before_h.T @ gates
-            later_h, later_c = gates @ own.T, dc * f
-        out[f"{side}_in"], out[f"{side}_own"] = into, recurrent
-    return float((total - right).mean()), out
+    slope, own = np.stack([ahead, back[::-1]], 1), weights["own"]
+    gates = np.empty((*states.shape[:3], own.shape[2]), np.float32)
+    later_h = later_c = np.zeros_like(states[0])
+    for t in range(len(states) - 1, -1, -1):
+        before, i, f, o, g, shown = steps[t]
+        dh = slope[t] + later_h
+        dc = later_c + dh * o * (1 - shown**2)
+        gates[t] = np.concatenate([dc * g * i * (1 - i), dc * before * f * (1 - f), dh * shown * o * (1 - o), dc * i * (1 - g**2)], 2)
+        later_h, later_c = gates[t] @ own.transpose(0, 2, 1), dc * f
+    flat = lambda values: values.swapaxes(0, 1).reshape(2, -1, values.shape[-1])
+    letters = np.eye(CLASSES, dtype=np.float32)[_both_ways(classes.T)]
+    return loss, {
+        "step": pairs, "bias": found.sum((0, 1)), "out": np.tensordot(both, found, ((0, 1), (0, 1))),
+        "letters": flat(letters).transpose(0, 2, 1) @ flat(gates),
+        "own": flat(states[:-1]).transpose(0, 2, 1) @ flat(gates[1:]),
+    }
 
 
 def train_tagger(classes: np.ndarray, labels: np.ndarray, kinds: int, width: int = 24, steps: int = 250, batch: int = 48, rate: float = 0.02) -> Weights:
