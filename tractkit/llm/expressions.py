@@ -15,8 +15,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and leave every other letter."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A-Z and leave every other letter. Texts without other letters take the faster ``lower``."""
+    plain = F.char_length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def spaced_words(text: Column) -> Column:
+    """Lower-case words between ASCII white space; a null text has none."""
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), "")
 
 
 def find_all(text: Column, pattern: str) -> Column:

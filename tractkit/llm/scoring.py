@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractkit.llm.expressions import lower_ascii
+from tractkit.llm.expressions import spaced_words
 from tractkit.llm.suffix_tree import END, SuffixTree, build_tree
 from tractkit.session import cut_lineage
 from tractkit.sources.tables import read_table
@@ -34,8 +34,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def token_hashes(text: Column) -> Column:
     """Hashes of the lower-case words of a text, then one of its end."""
-    words = F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    return F.transform(F.concat(words, F.array(F.lit("\n"))), lambda w: F.xxhash64(w))
+    return F.transform(F.concat(spaced_words(text), F.array(F.lit("\n"))), lambda w: F.xxhash64(w))
 
 
 def word_scores(documents: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tractkit.llm.arrow import map_slices
 from tractkit.llm.components import connected_components
-from tractkit.llm.expressions import bind, lower_ascii
+from tractkit.llm.expressions import bind, spaced_words
 from tractkit.session import cut_lineage
 from tractkit.sources.tables import read_table
 
@@ -23,10 +23,9 @@ BLOCK = 1024
 
 def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
     """XXH64 (seed 42) of every run of ``words`` words; a shorter text gives one hash, one without words none."""
-    split = F.filter(F.split(lower_ascii(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     shingle = lambda w, i: F.xxhash64(F.concat_ws(" ", *(F.get(w, i + j) for j in range(words))))
     starts = lambda w: F.sequence(F.lit(0), F.greatest(F.size(w) - words, F.lit(0)))
-    return bind(split, lambda w: F.when(F.size(w) > 0, F.transform(starts(w), lambda i: shingle(w, i))).otherwise(F.array().cast("array<bigint>")))
+    return bind(spaced_words(text), lambda w: F.when(F.size(w) > 0, F.transform(starts(w), lambda i: shingle(w, i))).otherwise(F.array().cast("array<bigint>")))
 
 
 def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
