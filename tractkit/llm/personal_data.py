@@ -94,14 +94,20 @@ def labelled_windows(text: str) -> list[tuple[bytes, bytes]]:
 def train_personal_data_tagger(documents: DataFrame, training_windows: int = TRAINING_WINDOWS) -> Weights | None:
     """Train on at most ``training_windows`` labelled windows, picked by hash; None if no personal data is among them.
 
+    A count sets the share of windows that may be picked, so what reaches the driver does not grow with the corpus.
     Telephone numbers are shown a second time without their plus sign, a form that the patterns leave out.
     """
     found = map_slices(
-        documents.where(F.col("text").rlike(TRIGGER.pattern)).select("text"),
-        "windows array<struct<classes:binary,labels:binary>>",
-        lambda texts: {"windows": [[{"classes": c, "labels": y} for c, y in labelled_windows(t)] for t in texts]},
-    ).select(F.explode("windows").alias("w")).select("w.*")
-    rows = found.orderBy(F.xxhash64("classes"), "classes", "labels").limit(training_windows).collect()
+        documents.where(F.col("text").rlike(TRIGGER.pattern)).select("doc_id", "text"),
+        "doc_id long, windows array<struct<classes:binary,labels:binary>>",
+        lambda ids, texts: {"doc_id": ids, "windows": [[{"classes": c, "labels": y} for c, y in labelled_windows(t)] for t in texts]},
+    ).select("doc_id", F.posexplode("windows").alias("place", "w"))
+    drawn = found.select("w.*", F.xxhash64("doc_id", "place", "w.classes").alias("draw"))
+    share = 2 * training_windows / max(found.count(), 1)
+    rows = (
+        drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        .orderBy("draw", "classes", "labels").limit(training_windows).collect()
+    )
     if not any(any(r.labels) for r in rows):
         return None
     classes = np.stack([np.frombuffer(r.classes, np.uint8) for r in rows])
