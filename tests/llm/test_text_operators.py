@@ -253,10 +253,21 @@ def test_scores_follow_the_counts(documents, texts, empty):
 
 
 def test_suffix_tree_distributions_add_up_to_one(documents):
-    tree = scoring.learn_suffix_tree(documents)
-    free = 256 - (tree.classes > 0).sum()
-    sums = (10.0 ** tree.log_chance[:, 1:].astype(float)).sum(1) + free * 10.0 ** tree.log_chance[:, 0].astype(float)
-    assert np.allclose(sums, 1, atol=1e-4) and len(sums) > 10
+    blocks = documents.selectExpr("text", "false as held_out", "doc_id % 3 as block")
+    counts = scoring.run_counts(scoring.block_runs(blocks, scoring.DEPTH, 9)).cache()
+    contexts = counts.selectExpr("shiftleft(shiftright(gram, 8), 8) as context").distinct().orderBy("context")
+    some = contexts.limit(20).union(contexts.orderBy("context", ascending=False).limit(20)).cache()
+    asked = some.selectExpr("explode(transform(sequence(0L, 255L), c -> context + c)) as gram", "0L as n")
+    chances = scoring.run_chances(counts.union(asked).groupBy("gram").agg({"n": "sum"}).toDF("gram", "n"))
+    sums = chances.selectExpr("shiftleft(shiftright(gram, 8), 8) as context", "pow(10, log_chance) as p").join(some, "context").groupBy("context").sum("p").collect()
+    assert np.allclose([r[1] for r in sums], 1) and len(sums) == 40
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    number = lambda run: int.from_bytes(run, "big")
+    counts = [(number(b"he stone"), 50_000_000), (number(b"a quartz"), 20), (number(b"one tree"), 10_000_000)]
+    chances = {r.gram: r.log_chance for r in scoring.run_chances(spark.createDataFrame(counts, "gram long, n long")).collect()}
+    assert chances[number(b"a quartz")] > -0.1
 
 
 def test_weak_secrets_count_only_beside_their_complement(spark):

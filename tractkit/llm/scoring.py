@@ -7,19 +7,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractkit.llm.expressions import spaced_words
-from tractkit.llm.suffix_tree import END, SuffixTree, build_tree
 from tractkit.session import cut_lineage
 from tractkit.sources.tables import read_table
 
-DEPTH = 5
-#: A context is looked at only if at least this share of all bytes follows it, which bounds the tree's size.
-LEAST_SHARE = 1e-5
-#: Bits by which a context must improve the coding of what follows it, as a share of all bytes.
-LEAST_GAIN = 1e-6
+#: Bytes of the longest contexts; with the byte after it, such a context fills a long.
+DEPTH = 7
+#: A context is looked at only if so many bytes follow it.
+LEAST_COUNT = 4
+#: Bits by which a context must improve the coding of what follows it.
+LEAST_GAIN = 8.0
+#: Weight of the shorter context's distribution in that of a longer one.
+PRIOR = 4.0
+#: Texts that are scored together have about so many bytes.
+BLOCK_BYTES = 16 << 20
 #: Words with their own entry in a broadcast table; the counts of all others are joined by a shuffle.
 FREQUENT_WORDS = 50_000
 SMOOTHING = 0.1
@@ -77,74 +82,147 @@ def _streams(texts: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.
             parts, size, first = [], 0, i + 1
 
 
-def context_counts(documents: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``(gram, n)``: how often each run of ``depth`` bytes and the next one occurs, its last byte lowest."""
+def _runs(stream: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """The byte at each place with the ``depth`` bytes before it, as one number whose lowest byte is the last one."""
+    gram = np.zeros(len(at), np.int64)
+    for back in range(depth, -1, -1):
+        gram = gram << 8 | stream[at - back]
+    return gram
 
-    def merge(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        every, n = np.concatenate(grams), np.concatenate(counts)
-        order = np.argsort(every)
-        every = every[order]
-        starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-        return every[starts], np.add.reduceat(n[order], starts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct numbers and the sums of their counts."""
+    every, n = np.concatenate(grams), np.concatenate(counts)
+    order = np.argsort(every)
+    every = every[order]
+    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    return every[starts], np.add.reduceat(n[order], starts)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(np.diff(values, prepend=values.dtype.type(0)).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    """The packed arrays of a column, whose lengths are in the column ``size``."""
+    width = np.dtype(kind).itemsize
+    return [
+        np.cumsum(np.frombuffer(pa.decompress(data, width * size, codec="zstd", asbytes=True), kind), dtype=kind)
+        for data, size in zip(table.column(name).to_pylist(), table.column("size").to_pylist())
+    ]
+
+
+def block_runs(blocks: DataFrame, depth: int, shelves: int) -> DataFrame:
+    """``(shelf, block, size, grams, counts)``: the distinct runs of each block of texts, dealt to shelves by remainder.
+
+    Counted are only documents that are not held out; runs that only others have come with a count of zero.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
         grams: list[np.ndarray] = []
         counts: list[np.ndarray] = []
-        out = lambda: pa.RecordBatch.from_arrays([pa.array(x) for x in merge(grams, counts)], ["gram", "n"])
-        for batch in batches:
-            for _, stream, at, _ in _streams(batch.column(0), depth):
-                gram = np.zeros(len(at), np.int64)
-                for back in range(depth, -1, -1):
-                    gram = gram << 8 | stream[at - back]
-                gram.sort()
-                starts = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
-                grams.append(gram[starts])
-                counts.append(np.diff(np.append(starts, len(gram))))
+        for held_out in (False, True):
+            texts = table.filter(pc.equal(table.column("held_out"), held_out)).column("text")
+            for _, stream, at, _ in _streams(texts, depth):
+                found, n = np.unique(_runs(stream, at, depth), return_counts=True)
+                grams.append(found)
+                counts.append(n * (not held_out))
                 if len(grams) >= 16:
-                    merged = merge(grams, counts)
+                    merged = _merge(grams, counts)
                     grams, counts = [merged[0]], [merged[1]]
-                    if len(merged[0]) > 2_000_000:
-                        yield out()
-                        grams, counts = [], []
-        if grams:
-            yield out()
+        every, n = _merge(grams, counts)
+        shelf = every % shelves
+        order = np.argsort(shelf, kind="stable")
+        cuts = np.searchsorted(shelf[order], np.arange(shelves + 1))
+        parts = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        return pa.table({
+            "shelf": pa.array([i for i, _ in parts], pa.int64()), "block": pa.array([table.column("block")[0].as_py()] * len(parts), pa.int64()),
+            "size": pa.array([len(own) for _, own in parts], pa.int64()),
+            "grams": pa.array([_pack(every[own]) for _, own in parts], pa.binary()), "counts": pa.array([_pack(n[own]) for _, own in parts], pa.binary()),
+        })
+
+    return blocks.groupBy("block").applyInArrow(run, "shelf long, block long, size long, grams binary, counts binary")
+
+
+def run_counts(runs: DataFrame) -> DataFrame:
+    """``(gram, n)``: how often each run occurs in all blocks."""
 
-    return documents.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    def run(table: pa.Table) -> pa.Table:
+        grams, n = _merge(_unpack(table, "grams", np.int64), _unpack(table, "counts", np.int64))
+        return pa.table({"gram": grams, "n": n})
 
+    return runs.select("shelf", "size", "grams", "counts").groupBy("shelf").applyInArrow(run, "gram long, n long")
 
-def learn_suffix_tree(documents: DataFrame, depth: int = DEPTH, least_share: float = LEAST_SHARE, least_gain: float = LEAST_GAIN) -> SuffixTree:
-    """A tree of contexts of up to ``depth`` bytes, learned from all documents given.
 
-    At most ``depth / least_share`` contexts are frequent enough to leave the executors, however large the corpus is.
+def run_chances(counts: DataFrame, depth: int = DEPTH, least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN) -> DataFrame:
+    """``(gram, log_chance)``: log10 probability of the last byte of each run in ``counts (gram, n)`` after the others.
+
+    This is the suffix tree as a table. From the empty context on, each context is joined with its longest proper
+    suffix. It is looked at if ``least_count`` bytes follow it, and its distribution is used if coding them by it
+    saves ``least_gain`` bits against that of the suffix. Both limits are the same for every size of corpus.
     """
-    grams = cut_lineage(context_counts(documents, depth))
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    contexts = F.transform(
-        F.sequence(F.lit(0), F.lit(depth)),
-        lambda d: F.struct(d.alias("length"), F.shiftright("gram", 8).bitwiseAND(F.pow(F.lit(256), d).cast("long") - 1).alias("context")),
-    )
-    rows = (
-        grams.select("n", F.col("gram").bitwiseAND(255).alias("symbol"), F.explode(contexts).alias("at"))
-        .groupBy("at", "symbol").agg(F.sum("n").alias("n"))
+    low_bytes = lambda n: F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1))
+    levels = [cut_lineage(counts)]
+    for length in range(depth, 0, -1):
+        levels.append(cut_lineage(levels[-1].groupBy(low_bytes(length).alias("gram")).agg(F.sum("n").alias("n"))))
+    total = levels[-1].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    known = levels.pop().select("gram", ((F.col("n") + 1 / 256) / (total + 1)).alias("chance")).withColumn("used", F.col("chance"))
+    for length in range(1, depth + 1):
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        rows = levels.pop().withColumn("shorter", low_bytes(length)).join(known.withColumnRenamed("gram", "shorter"), "shorter")
+        rows = rows.select(
+            "gram", "n", "chance", "used", F.sum("n").over(context).alias("all"),
+            F.sum(F.col("n") * F.log2(F.col("n") / F.col("chance") + PRIOR)).over(context).alias("bits"),
+        )
+        own = (F.col("n") + PRIOR * F.col("chance")) / (F.col("all") + PRIOR)
+        frequent = F.col("all") >= least_count
+        gains = F.col("bits") - F.col("all") * F.log2(F.col("all") + PRIOR) >= least_gain
+        known = rows.select("gram", F.when(frequent, own).otherwise(F.col("chance")).alias("chance"), F.when(frequent & gains, own).otherwise(F.col("used")).alias("used"))
+    return known.select("gram", F.log10("used").alias("log_chance"))
+
+
+def block_chances(runs: DataFrame, chances: DataFrame, shelves: int) -> DataFrame:
+    """``(block, size, grams, chances)``: the part of the table ``chances`` that each block needs."""
+
+    def run(asked: pa.Table, table: pa.Table) -> pa.Table:
+        grams, chance = table.column("gram").to_numpy(), table.column("log_chance").to_numpy().astype(np.float32)
+        order = np.argsort(grams)
+        grams, chance = grams[order], chance[order]
+        found = [chance[np.searchsorted(grams, own)].tobytes() for own in _unpack(asked, "grams", np.int64)]
+        return asked.select(["block", "size", "grams"]).append_column("chances", pa.array(found, pa.binary()))
+
+    shelved = chances.withColumn("shelf", F.pmod("gram", F.lit(shelves)))
+    return runs.select("shelf", "block", "size", "grams").groupBy("shelf").cogroup(shelved.groupBy("shelf")).applyInArrow(
+        run, "block long, size long, grams binary, chances binary"
     )
-    frequent = rows.groupBy("at").agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
-    found = rows.join(frequent, "at", "left_semi").select("at.context", "at.length", "symbol", "n").toArrow()
-    columns = [found.column(i).to_numpy() for i in range(4)]
-    return build_tree(*columns, least_gain=least_gain * total)
 
 
-def tree_scores(documents: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``(doc_id, score)``: log10 probability of each whole text's words, the spaces between them and its end."""
-    shared = documents.sparkSession.sparkContext.broadcast((tree.classes, tree.longer, tree.log_chance, tree.depth))
+def tree_scores(documents: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """``(doc_id, score)``: log10 probability of each whole text's words, the spaces between them and its end.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SuffixTree(*shared.value)
-        for batch in batches:
-            for first, stream, at, starts in _streams(batch.column(1), model.depth):
-                sums = np.add.reduceat(model.score(stream, at).astype(np.float64), starts)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sums)), pa.array(sums)], ["doc_id", "score"])
+    Texts are scored in blocks. Each gets the chances of its own distinct runs from the stored table, so neither the
+    driver nor a task holds the whole tree.
+    """
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    def run(texts: pa.Table, table: pa.Table) -> pa.Table:
+        grams = np.concatenate(_unpack(table, "grams", np.int64))
+        chance = np.concatenate([np.frombuffer(x, np.float32) for x in table.column("chances").to_pylist()])
+        order = np.argsort(grams)
+        grams, chance = grams[order], chance[order]
+        sums = []
+        for _, stream, at, starts in _streams(texts.column("text"), depth):
+            own, place = np.unique(_runs(stream, at, depth), return_inverse=True)
+            sums.append(np.add.reduceat(chance[np.searchsorted(grams, own)].astype(np.float64)[place], starts))
+        return pa.table({"doc_id": texts.column("doc_id"), "score": np.concatenate(sums)})
+
+    spark = documents.sparkSession
+    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
+    shelves = count | 1  # odd, so that every byte of a run has a say
+    blocks = documents.select("doc_id", "text", is_held_out(F.col("doc_id")).alias("held_out"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
+    runs = cut_lineage(block_runs(blocks, depth, shelves))
+    answers = block_chances(runs, run_chances(run_counts(runs), depth), shelves)
+    return blocks.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, "doc_id long, score double")
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -153,9 +231,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     A null or empty text has one token, its end. Rows that share a doc_id are scored as one text by the word model
     and each by the tree.
     """
-    training = documents.where(~is_held_out(F.col("doc_id")))
-    scores = tree_scores(documents, learn_suffix_tree(training))
-    return scores.join(word_scores(documents), "doc_id").select(
+    return tree_scores(documents).join(word_scores(documents), "doc_id").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
