@@ -93,6 +93,18 @@ def test_repeated_strings_of_earlier_documents_are_removed(documents, texts, emp
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_very_common_passage_is_removed_without_large_groups(spark, documents, monkeypatch):
+    lines = [(100 + i, f"{i} {'-' * 400} {i}{i} " + "made-up passage that stands in every one of these texts, whole and unchanged") for i in range(8)]
+    given = documents.select("doc_id", "text").union(spark.createDataFrame(lines, "doc_id long, text string"))
+    removed = lambda: sorted(tuple(r) for r in suffix_dedup.remove_repeats(given).collect())
+    expected = removed()
+    tuples, make = [], suffix_dedup.suffix_tuples
+    monkeypatch.setattr(suffix_dedup, "suffix_tuples", lambda named: tuples.append(make(named)) or tuples[-1])
+    monkeypatch.setattr(suffix_dedup, "CROWD", 3)
+    assert removed() == expected
+    assert tuples[0].groupBy("name").count().agg({"count": "max"}).first()[0] <= 3 * suffix_dedup.SUFFIXES_A_ROW
+
+
 def test_near_duplicates_match_all_pairs(documents, empty):
     rows = simhash.near_duplicates(documents).collect()
     bits = {r.doc_id: int(r.fingerprint, 16) for r in rows}

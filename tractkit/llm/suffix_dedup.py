@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractkit.session import cut_lineage
@@ -25,6 +25,12 @@ LENGTH = 50
 NAME = 20
 REACH = LENGTH - NAME
 CHUNK_ROWS = 100_000
+#: Rows of ``suffix_names`` from which on the strings of a name are compared by digests, in many tasks.
+CROWD = 5_000
+#: A document has one row for each started so many suffixes of one name.
+SUFFIXES_A_ROW = 64
+#: Parts into which the places of one string are dealt.
+SALTS = 16
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -86,13 +92,14 @@ def _bytes(text: pa.Scalar) -> bytes:
 
 
 def suffix_names(documents: DataFrame) -> DataFrame:
-    """``(doc_id, name)`` of all sampled suffixes, each name once for a document."""
+    """``(doc_id, name)`` of all sampled suffixes, each name once for SUFFIXES_A_ROW suffixes of a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, names, size = [], [], 0
             for row, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                found = np.unique(sample_suffixes(_bytes(text))[1])
+                found, n = np.unique(sample_suffixes(_bytes(text))[1], return_counts=True)
+                found = np.repeat(found, -(-n // SUFFIXES_A_ROW))
                 ids.append(np.full(len(found), doc, np.int64))
                 names.append(found)
                 size += len(found)
@@ -135,6 +142,33 @@ def suffix_tuples(named: DataFrame) -> DataFrame:
     return named.mapInArrow(run, "name long, ahead binary, behind binary, doc_id long, place int, most int, least int")
 
 
+def _with_first(rows: DataFrame, key: Column) -> DataFrame:
+    """Adds ``first``, the smallest doc_id of all rows with the same key, or null where only one document has the key.
+
+    It is found by partial minima, and the rows of one key are dealt to SALTS tasks, so no task gets all of them.
+    """
+    rows = rows.withColumn("digest", F.unhex(F.md5(key))).withColumn("salt", F.pmod(F.hash("doc_id", "place"), F.lit(SALTS)))
+    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    dealt = first.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return rows.join(dealt, ["digest", "salt"], "left").drop("digest", "salt")
+
+
+def crowded_ranges(tuples: DataFrame) -> DataFrame:
+    """``(doc_id, start, end)`` of the bytes that an earlier document has too, from tuples of very common names.
+
+    Tuples that an earlier document has are settled whole; the strings of the others are compared one by one.
+    """
+    number = lambda *columns: F.encode(F.concat_ws(",", *columns), "utf-8")
+    found = _with_first(tuples.where("most >= least").drop("name"), F.concat(number("most", "least"), "ahead", "behind"))
+    copied = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
+    strings = found.where(~copied).select("doc_id", "place", "ahead", "behind", F.explode(F.sequence("least", "most")).alias("back"))
+    string = F.concat(number("back"), F.expr("substring(behind, 1, back)"), F.expr(f"substring(ahead, 1, {LENGTH} - back)"))
+    single = _with_first(strings.select("doc_id", "place", "back", string.alias("string")), F.col("string")).where("doc_id > first")
+    return found.where(copied).selectExpr("doc_id", "place - most", f"place - least + {LENGTH}").union(
+        single.selectExpr("doc_id", "place - back", f"place - back + {LENGTH}")
+    )
+
+
 def repeated_ranges(tuples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents, starts and ends of the bytes that an earlier document has too, from sorted tuples of whole names."""
     column = lambda name: tuples.column(name).to_numpy()
@@ -204,12 +238,17 @@ def whole_copies(documents: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, copies: DataFrame) -> DataFrame:
     """``(doc_id, spans)``: packed starts and ends of what earlier documents hold, for documents that are no whole copies."""
     names = suffix_names(texts.join(copies, "doc_id", "left").where("copy is null"))
-    shared = names.selectExpr("doc_id", "name", "min(doc_id) over (partition by name) as first", "max(doc_id) over (partition by name) as last")
-    wanted = shared.where("first < last").groupBy("doc_id").agg(F.collect_list("name").alias("names"))
-    tuples = suffix_tuples(texts.join(wanted, "doc_id").select("doc_id", "text", "names"))
+    over = "over (partition by name)"
+    shared = names.selectExpr("doc_id", "name", f"min(doc_id) {over} as first", f"max(doc_id) {over} as last", f"count(*) {over} > {CROWD} as many")
+    wanted = shared.where("first < last").groupBy("doc_id").agg(
+        F.collect_list(F.expr("if(many, null, name)")).alias("names"), F.collect_set(F.expr("if(many, name, null)")).alias("crowded")
+    )
+    named = texts.join(wanted, "doc_id")
+    tuples = suffix_tuples(named.select("doc_id", "text", "names"))
     ordered = tuples.repartition("name").sortWithinPartitions("name", "ahead", "behind", "most", "least", "doc_id")
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    return earlier_ranges(ordered).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
+    found = earlier_ranges(ordered).union(crowded_ranges(suffix_tuples(named.where("size(crowded) > 0").select("doc_id", "text", "crowded"))))
+    return found.groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
