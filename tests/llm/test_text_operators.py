@@ -264,6 +264,12 @@ def test_scores_follow_the_counts(documents, texts, empty):
     assert scoring.score_documents(empty).count() == 0
 
 
+def test_texts_without_an_id_are_scored(spark):
+    given = spark.createDataFrame([(None, "the stone"), (1, "the river"), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in scoring.score_documents(given).collect()}
+    assert set(rows) == {None, 1, 2} and rows[None].n_tokens == 3 and not rows[None].held_out
+
+
 def test_suffix_tree_distributions_add_up_to_one(documents):
     blocks = documents.selectExpr("text", "false as held_out", "doc_id % 3 as block")
     counts = scoring.run_counts(scoring.block_runs(blocks, scoring.DEPTH, 9)).cache()

@@ -229,9 +229,10 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """Both scores of every document; the models learn from the documents that are not held out.
 
     A null or empty text has one token, its end. Rows that share a doc_id are scored as one text by the word model
-    and each by the tree.
+    and each by the tree; so are rows without one.
     """
-    return tree_scores(documents).join(word_scores(documents), "doc_id").select(
+    words = word_scores(documents).withColumnRenamed("doc_id", "same_id")
+    return tree_scores(documents).join(words, F.col("doc_id").eqNullSafe(F.col("same_id"))).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
