@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from tractkit.llm import token_alignment
 from tractkit.llm.token_alignment import one_to_one
@@ -29,12 +30,15 @@ def vocabularies():
 
 def expected_rows(a, b):
     """Groups and links from the byte ranges of every two tokens of a text."""
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_alignment.BYTE_FILE))
+    plain.encode_special_tokens = True
     rows, holders = [], defaultdict(set)
     for number, (doc_id, text) in enumerate(TEXTS):
         cut = [[], []]
+        encoded = [plain.encode(" " + (text or ""), add_special_tokens=False).ids, b.encode([text or ""])[0]]
         for side, v in enumerate((a, b)):
             at = 0
-            for token in v.encode([text or ""])[0]:
+            for token in encoded[side]:
                 cut[side].append((at, at + len(v.token_bytes[token]), token))
                 at = cut[side][-1][1]
         joined = [b"".join(v.token_bytes[t] for _, _, t in own) for v, own in zip((a, b), cut)]

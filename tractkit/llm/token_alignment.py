@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -26,6 +26,8 @@ from tractkit.sources.tables import read_table
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+#: How byte-level vocabularies split a text before they merge bytes.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts are encoded together until they have so many characters.
 BATCH_CHARS = 1 << 20
 #: At most so many pairs are looked up in a broadcast table; the counts of all others are joined by a shuffle.
@@ -39,13 +41,13 @@ ALIGNED = (
 class Vocabulary(NamedTuple):
     """A tokenizer ready for use: its encoder, the bytes of each token, their number and the ids as text."""
 
-    encode: object
+    encode: Callable[[list[str]], list[list[int]]]
     token_bytes: list[bytes]
     sizes: list[int]
     names: list[str]
 
 
-def _vocabulary(encode: object, token_bytes: list[bytes]) -> Vocabulary:
+def _vocabulary(encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]) -> Vocabulary:
     return Vocabulary(encode, token_bytes, [len(b) for b in token_bytes], [str(i) for i in range(len(token_bytes))])
 
 
@@ -58,18 +60,21 @@ def byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_level(definition: str) -> Vocabulary:
-    """Tokenizer from the JSON text of a byte-level BPE; strings of special tokens inside a text are plain text."""
-    from tokenizers import Tokenizer
+    """Tokenizer from the JSON text of a byte-level BPE whose ids follow the order of its merges.
+
+    It puts a space in front of each text. Strings of special tokens inside a text are plain text.
+    """
+    from tiktoken import Encoding
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     letters = byte_letters()
-    entries = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    special = {t["id"] for t in json.loads(definition).get("added_tokens", [])}
-    token_bytes = [e.encode() if i in special else bytes(letters[c] for c in e) for i, e in enumerate(entries)]
-    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-    return _vocabulary(encode, token_bytes)
+    parts = json.loads(definition)
+    special = {token["id"] for token in parts["added_tokens"]}
+    ranks = {bytes(letters[c] for c in entry): i for entry, i in parts["model"]["vocab"].items() if i not in special}
+    token_bytes = [b""] * (max(ranks.values()) + 1)
+    for entry, i in ranks.items():
+        token_bytes[i] = entry
+    tokenizer = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return _vocabulary(lambda texts: [tokenizer.encode_ordinary(" " + text) for text in texts], token_bytes)
 
 
 @lru_cache(maxsize=2)
@@ -85,12 +90,14 @@ def piece_level(model: bytes) -> Vocabulary:
 
 def one_to_one(a: list[int], b: list[int], i: int, j: int) -> int:
     """Length of the stretch from a[i] and b[j] on in which both lists are equal, found by doubling and halving steps."""
-    start, step = i, 1
-    while i < len(a) and a[i : i + step] == b[j : j + step]:
-        i, j, step = min(i + step, len(a)), j + step, step * 2
+    start, step, end = i, 1, len(a)
+    while i < end and a[i] == b[j] and a[i : i + step] == b[j : j + step]:
+        i, j, step = i + step, j + step, step * 2
+    if i >= end:
+        return end - start
     while step > 1:
         step //= 2
-        if i + step <= len(a) and a[i : i + step] == b[j : j + step]:
+        if i + step <= end and a[i : i + step] == b[j : j + step]:
             i, j = i + step, j + step
     return i - start
 
@@ -113,24 +120,24 @@ def align(a_ids: list[int], b_ids: list[int], a: Vocabulary, b: Vocabulary) -> t
     Both lists of ids must stand for the same bytes.
     """
     a_ends, b_ends = (list(accumulate(map(v.sizes.__getitem__, ids))) for v, ids in ((a, a_ids), (b, b_ids)))
-    a_names, b_names = ([v.names[x] for x in ids] for v, ids in ((a, a_ids), (b, b_ids)))
+    a_names, b_names = (list(map(v.names.__getitem__, ids)) for v, ids in ((a, a_ids), (b, b_ids)))
     groups: list[str] = []
-    linked: Counter = Counter()
+    linked: list[tuple[int, int]] = []
     i = j = 0
     while i < len(a_ends):
         run = one_to_one(a_ends, b_ends, i, j)
         if run:
             groups += map("|".join, zip(a_names[i : i + run], b_names[j : j + run]))
-            linked.update(zip(a_ids[i : i + run], b_ids[j : j + run]))
+            linked += zip(a_ids[i : i + run], b_ids[j : j + run])
             i, j = i + run, j + run
             if i == len(a_ends):
                 break
         links = irregular_group(a_ends, b_ends, i, j)
-        linked.update([(a_ids[x], b_ids[y]) for x, y in links])
+        linked += [(a_ids[x], b_ids[y]) for x, y in links]
         last_i, last_j = links[-1]
         groups.append(",".join(a_names[i : last_i + 1]) + "|" + ",".join(b_names[j : last_j + 1]))
         i, j = last_i + 1, last_j + 1
-    return len(groups), ";".join(groups), linked
+    return len(groups), ";".join(groups), Counter(linked)
 
 
 def _batches(texts: list[str | None]) -> Iterator[list[str]]:
@@ -168,9 +175,10 @@ def align_documents(documents: DataFrame, byte_path: str | None = None, piece_pa
     def rows(texts: list[str], a: Vocabulary, b: Vocabulary) -> Iterator[tuple]:
         for text, a_ids, b_ids in zip(texts, a.encode(texts), b.encode(texts)):
             whole = (" " + text).encode()
-            same = text and all(b"".join(map(v.token_bytes.__getitem__, ids)) == whole for v, ids in ((a, a_ids), (b, b_ids)))
-            n_groups, groups, linked = align(a_ids, b_ids, a, b) if same else (0, "", Counter())
-            yield len(a_ids) if same else 0, len(b_ids) if same else 0, n_groups, linked.total(), groups, linked
+            if not text or any(b"".join(map(v.token_bytes.__getitem__, ids)) != whole for v, ids in ((a, a_ids), (b, b_ids))):
+                a_ids = b_ids = []
+            n_groups, groups, linked = align(a_ids, b_ids, a, b)
+            yield len(a_ids), len(b_ids), n_groups, linked.total(), groups, linked
 
     def pair_lists(linked: list[Counter]) -> pa.Array:
         offsets = pa.array([0, *accumulate(map(len, linked))], pa.int32())
