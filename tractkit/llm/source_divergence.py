@@ -137,7 +137,7 @@ def pair_sums(terms: DataFrame, groups: dict[str, dict[str, Group]]) -> DataFram
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "item", "value"])
 
     entries = terms.groupBy("lang", "counts").agg(F.count("*").alias("length"))
-    ordered = entries.repartitionByRange("lang", "counts").sortWithinPartitions("lang", "counts").select("lang", "counts", "length")
+    ordered = entries.sortWithinPartitions("lang", "counts").select("lang", "counts", "length")
     partial = ordered.mapInArrow(run, "lang string, source string, item string, value long")
     return partial.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
