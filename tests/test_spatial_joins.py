@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tractkit.operators.geometry import strictly_inside_sql, with_centroid
 from tractkit.operators.neighbourhood import gravity, long_values, neighbour_stats
+from tractkit.operators import spatial_joins
 from tractkit.operators.spatial_joins import contiguity_pairs, knn_edges, points_in_polygons, radius_pairs
 from tractkit.sources.mesh import PARTS
 
@@ -130,3 +131,29 @@ def test_joins_stay_exact_when_a_third_of_points_share_one_spot(spark):
     pairs = {(r["src"], r["dst"]) for r in radius_pairs(_points(spark, pts), 300.0).collect()}
     want = {(a, b) for a, ax, ay in pts for b, bx, by in pts if (ax - bx) ** 2 + (ay - by) ** 2 <= 300.0 ** 2}
     assert pairs == want
+
+
+def test_nearest_neighbour_candidates_stay_linear_when_a_third_of_points_fill_a_small_area(spark, monkeypatch):
+    """A dense town amid sparse places, and a pile of equal points: exact, with few candidates for each neighbour found."""
+    draw = np.random.default_rng(12)
+    n, k = 30_000, 5
+    xy = draw.uniform(0, 1e6, (n, 2))
+    xy[: n // 3] = 4e5 + draw.uniform(0, 300, (n // 3, 2))
+    xy[n // 3 : n // 3 + 3000] = 7e5
+    frame = spark.createDataFrame([(f"p{i:05d}", float(x), float(y)) for i, (x, y) in enumerate(xy)], "id string, x double, y double").repartition(8)
+    candidates = []
+    plain = spatial_joins.neighbour_candidates
+
+    def counted(*args):
+        found = plain(*args)
+        candidates.append(found.count())
+        return found
+
+    monkeypatch.setattr(spatial_joins, "neighbour_candidates", counted)
+    got = knn_edges(frame, k).toPandas().sort_values(["src", "rank"])
+    assert len(got) == n * k and sum(candidates) < 20 * n * k
+    by_src = got.groupby("src")["dst"].apply(list)
+    for i in draw.integers(0, n, 300):
+        d2 = ((xy - xy[i]) ** 2).sum(axis=1)
+        d2[i] = np.inf
+        assert by_src[f"p{i:05d}"] == [f"p{j:05d}" for j in np.lexsort((np.arange(n), d2))[:k]]

@@ -4,7 +4,7 @@ Spark plans a bare distance predicate as a nested loop. Here every spatial
 join first shares a grid cell key (an equi-join Spark can hash or sort-merge)
 and then applies the exact test. ``join_cells`` cuts crowded cells into parts.
 
-- ``knn_edges``: exact k nearest neighbours by iterative cell doubling.
+- ``knn_edges``: exact k nearest neighbours from quadtree cells that adapt to density.
 - ``radius_pairs``: all pairs within r (cells of side r, 3 x 3 blocks).
 - ``points_in_polygons``: multi-level grid on polygon boxes, exact interior test.
 - ``contiguity_pairs``: boundary segments meeting on a grid, queen and rook rules.
@@ -12,6 +12,8 @@ and then applies the exact test. ``join_cells`` cuts crowded cells into parts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,87 +48,77 @@ def join_cells(probe: DataFrame, build: DataFrame, keys: list[str], cell_rows: i
     return sent.join(dealt, [*keys, "_part"]).drop("_part")
 
 
-def _extent(points: DataFrame) -> dict:
-    return points.agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("xmin"), F.max("x").alias("xmax"),
-        F.min("y").alias("ymin"), F.max("y").alias("ymax"),
-    ).collect()[0].asDict()
+#: Levels of the quadtree; a cell of level j has 1 / 2^j of the extent's side.
+DEPTH = 24
+
 
+def _morton_code(fx: str, fy: str) -> Column:
+    """The bits of both numbers in turn, so that every cell is one range of codes (binary digits read to base 4 stand apart)."""
+    spread = lambda v: F.conv(F.bin(v), 4, 10).cast("long")
+    return spread(fx) + spread(fy) * 2
 
-def _start_cell(pts: DataFrame, n: int, span: float, k: int, x0: float, y0: float) -> float:
-    """Smallest cell side at which at least half of the points share their cell with about k / 3 others.
 
-    Cell populations are counted at every power-of-two fraction of the extent in
-    one grouped pass over (level, cell). Judging by the share of points in
-    well-filled cells, not by a mean, keeps one crowded spot (a third of all
-    points at one place) from pulling the start down to the finest level: most
-    points resolve in the first round, and only sparse ones need wider rounds.
+def start_levels(points: DataFrame, others: int) -> DataFrame:
+    """``points`` with ``fx`` and ``fy`` (finest cells) and ``level``, that of the smallest cell with ``others`` more points.
+
+    In the order of Morton codes the points of a cell stand together. So a cell holds a point and ``others`` more if
+    the codes at both ends of a row of that length start with the same bits. Rows are looked at within partitions
+    of that order; at the ends of a partition a level may come out too low, which only costs time.
     """
-    levels = F.explode(F.sequence(F.lit(1), F.lit(24))).alias("j")
-    side = F.lit(span) / F.pow(F.lit(2.0), F.col("j"))
-    cells = pts.select("x", "y", levels).select(
-        "j", F.floor((F.col("x") - F.lit(x0)) / side).alias("cx"), F.floor((F.col("y") - F.lit(y0)) / side).alias("cy")
+    around_point = Window.partitionBy("_part").orderBy("_z", "id")
+    shared = F.lit(DEPTH) - F.ceil(F.log2((F.col("_z").bitwiseXOR(F.lead("_z", others).over(around_point)) + 1).cast("double")) / 2)
+    return (
+        points.withColumn("_z", _morton_code("fx", "fy")).repartitionByRange("_z", "id").withColumn("_part", F.spark_partition_id())
+        .withColumn("_shared", shared)
+        .withColumn("level", F.coalesce(F.max("_shared").over(around_point.rowsBetween(-others, 0)), F.lit(0)).cast("int"))
+        .drop("_z", "_part", "_shared")
     )
-    full = cells.groupBy("j", "cx", "cy").count().groupBy("j").agg(
-        F.sum(F.when(F.col("count") >= F.lit(k / 3.0), F.col("count")).otherwise(F.lit(0))).alias("in_full")
+
+
+def neighbour_candidates(probes: DataFrame, points: DataFrame) -> DataFrame:
+    """``(src, dst, level, d2)``: for every probe, all other points in the 3 x 3 cells around it, at the probe's level."""
+    cell = lambda axis: F.call_function("shiftright", axis, F.lit(DEPTH) - F.col("level")).alias("c" + axis[1])
+    levels = sorted(row["level"] for row in probes.select("level").distinct().collect())
+    build = points.select("*", F.explode(F.lit(levels)).alias("level")).select(
+        "level", cell("fx"), cell("fy"), F.col("id").alias("dst"), F.col("x").alias("bx"), F.col("y").alias("by")
     )
-    best = span
-    for r in full.collect():
-        if r["in_full"] >= 0.5 * n:
-            best = min(best, span / 2 ** r["j"])
-    return best
+    asked = around(probes.select("level", F.col("id").alias("src"), "x", "y", cell("fx").alias("px"), cell("fy").alias("py")), F.col("px"), F.col("py"))
+    d2 = F.pow(F.col("x") - F.col("bx"), 2) + F.pow(F.col("y") - F.col("by"), 2)
+    return asked.join(build, ["level", "cx", "cy"]).where("src <> dst").select("src", "dst", "level", d2.alias("d2"))
 
 
-def knn_edges(points: DataFrame, k: int, initial_cell: float | None = None, growth: float = 4.0) -> DataFrame:
+def knn_edges(points: DataFrame, k: int) -> DataFrame:
     """Exact k nearest other points of every point: ``(src, dst, rank, dist)``.
 
-    ``points`` has ``id`` (string), ``x``, ``y``. Ranking is by distance, then
-    ``dst`` ascending; a point never pairs with itself, even when another point
-    coincides with it. Each round joins the still-unresolved points to the 3 x 3
-    cell block around them. A point is resolved once its k-th candidate lies
-    within one cell side, since every point outside the block is farther than
-    that. Unresolved points retry with a wider cell, so dense areas finish with
-    small cells while sparse ones widen; once a cell spans the whole extent
-    every point is resolved. Each round's result is checkpointed.
+    ``points`` has ``id`` (string), ``x``, ``y``. Ranking is by distance, then ``dst`` ascending; a point never pairs
+    with itself, even when another point coincides with it.
+
+    Cells adapt to density: every point starts in the smallest cell of a quadtree that holds about k / 3 others and is
+    joined with the 3 x 3 cells around it. It is done once its k-th candidate lies within one cell side, since every
+    point outside the block is farther than that. The others retry with the cell above theirs, up to the whole
+    extent. Of points at one place only the first k + 1 can be anyone's neighbours, so a pile of equal points adds no
+    more candidates than that. Each round's result is checkpointed.
     """
-    pts = cut_lineage(points.select("id", "x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    ext = _extent(pts)
-    n = ext["n"]
-    if n == 0:
-        return pts.sparkSession.createDataFrame([], "src string, dst string, rank int, dist double")
-    span = max(ext["xmax"] - ext["xmin"], ext["ymax"] - ext["ymin"], 1e-9)
-    x0, y0 = ext["xmin"], ext["ymin"]
-    h = initial_cell or _start_cell(pts, n, span, k, x0, y0)
-    pending = pts
+    given = points.select("id", "x", "y").where("x IS NOT NULL AND y IS NOT NULL")
+    extent = given.selectExpr("count(*) n", "min(x) x0", "min(y) y0", "greatest(max(x) - min(x), max(y) - min(y), 1e-9D) * (1 + 1e-9D) span").first()
+    if extent["n"] == 0:
+        return given.sparkSession.createDataFrame([], "src string, dst string, rank int, dist double")
+    finest = lambda axis: f"CAST(floor(({axis} - {extent[axis + '0']!r}D) / {extent['span']!r}D * {1 << DEPTH}) AS BIGINT) AS f{axis}"
+    pending = cut_lineage(start_levels(given.selectExpr("*", finest("x"), finest("y")), -(-k // 3)))
+    same_place = F.row_number().over(Window.partitionBy("x", "y").orderBy("id"))
+    reachable = cut_lineage(pending.drop("level").withColumn("_n", same_place).where(F.col("_n") <= k + 1).drop("_n"))
+    side = F.lit(extent["span"] * (1 - 1e-6)) / F.pow(F.lit(2.0), F.col("level"))
+    by_src = Window.partitionBy("src")
     done: list[DataFrame] = []
     while True:
-        final = h >= span
-        cell_x = F.floor((F.col("x") - F.lit(x0)) / F.lit(h))
-        cell_y = F.floor((F.col("y") - F.lit(y0)) / F.lit(h))
-        build = pts.select(F.col("id").alias("dst"), F.col("x").alias("bx"), F.col("y").alias("by"),
-                           cell_x.alias("cx"), cell_y.alias("cy"))
-        probe = around(pending.select(F.col("id").alias("src"), "x", "y"), cell_x, cell_y)
-        cand = join_cells(probe, build, ["cx", "cy"]).where(F.col("src") != F.col("dst")).select(
-            "src", "dst", (F.pow(F.col("x") - F.col("bx"), 2) + F.pow(F.col("y") - F.col("by"), 2)).alias("d2")
-        )
-        by_src = Window.partitionBy("src")
-        ranked = cand.withColumn("rank", F.row_number().over(by_src.orderBy("d2", "dst"))).where(F.col("rank") <= k)
-        flagged = ranked.withColumn(
-            "resolved", F.lit(final) | (F.count_if(F.col("d2") <= F.lit(h * h)).over(by_src) >= k)
-        )
-        this_round = cut_lineage(flagged)
-        done.append(this_round.where("resolved").select("src", "dst", F.col("rank").cast("int"), F.sqrt("d2").alias("dist")))
-        if final:
-            break
-        resolved_ids = this_round.where("resolved").select(F.col("src").alias("id")).distinct()
-        pending = cut_lineage(pending.join(resolved_ids, "id", "left_anti"))
+        ranked = neighbour_candidates(pending, reachable).withColumn("rank", F.row_number().over(by_src.orderBy("d2", "dst"))).where(F.col("rank") <= k)
+        near = F.count_if(F.col("d2") <= side * side).over(by_src) >= k
+        found = cut_lineage(ranked.withColumn("resolved", (F.col("level") == 0) | near))
+        done.append(found.where("resolved").select("src", "dst", F.col("rank").cast("int"), F.sqrt("d2").alias("dist")))
+        resolved = found.where("resolved").select(F.col("src").alias("id")).distinct()
+        pending = cut_lineage(pending.where("level > 0").join(resolved, "id", "left_anti").withColumn("level", F.col("level") - 1))
         if pending.isEmpty():
-            break
-        h *= growth
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+            return reduce(DataFrame.unionByName, done)
 
 
 def radius_pairs(points: DataFrame, r: float, payload: list[str] | None = None) -> DataFrame:
