@@ -27,6 +27,15 @@ def test_cells_of_delivered_files(spark):
     ], key=str)
 
 
+def test_lines_with_very_many_or_very_long_quoted_cells(spark):
+    count = 20_000
+    header = ";".join(["CD_SETOR", *(f"NM_{i}" for i in range(count))])
+    line = ";".join(["7", *(f'"a;{i} ""b"""' for i in range(count - 1)), '"' + "x;" * 100_000 + '"'])  # made up
+    cells = {r["code"]: r["text"] for r in theme_cells(_files(spark, [("wide.csv", f"{header}\n{line}\n".encode())]), NAMES).collect()}
+    assert len(cells) == count and cells["NM_0"] == 'a;0 "b"' and cells["NM_19998"] == 'a;19998 "b"'
+    assert cells["NM_19999"] == "x;" * 100_000
+
+
 def test_one_table_per_file_and_restart(spark):
     out = tempfile.mkdtemp(prefix="tractkit-themes-")
     first = write_theme_files(_files(spark, FILES[:1]), NAMES, out).collect()

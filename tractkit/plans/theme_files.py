@@ -20,8 +20,8 @@ KEY_NAMES = ("CD_SETOR", "SETOR")
 #: Columns that hold text although their names lack the CD_ or NM_ prefix.
 TEXT_COLUMNS = ("SITUACAO",)
 LINE_END = "\r?\n"
-#: A separator with an even number of quotes behind it, so not inside a quoted cell.
-OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: A separator and the cell behind it, made of plain and quoted stretches. Nothing is tried twice, however long the line.
+CELL = ';((?:[^;"]++|"[^"]*+(?:"|$))*+)'
 
 
 def decoded(content: str) -> Column:
@@ -33,17 +33,23 @@ def decoded(content: str) -> Column:
 def split_cells(line: Column) -> Column:
     """Cells of a line without their quotes; a quoted cell may hold the separator, and a doubled quote stands for one."""
     quoted = F.transform(
-        F.split(line, OUTSIDE_QUOTES, -1), lambda c: F.replace(F.regexp_replace(c, '^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
+        F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(CELL), F.lit(1)), lambda c: F.replace(F.regexp_replace(c, '(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
     )
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";", -1))
 
 
-def theme_lines(files: DataFrame) -> DataFrame:
-    """``(path, codes, cells)`` for every data line of ``files (path, content)``; codes are the header in upper case."""
+def theme_lines(files: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """``(path, codes, column_names, cells)`` for every data line of ``files (path, content)``.
+
+    Codes are the header in upper case. Their names are looked up once for each file; a code without one is its own
+    name in lower case.
+    """
+    entries = [F.lit(x) for pair in (names or {"": ""}).items() for x in pair]
+    named = F.transform("codes", lambda code: F.coalesce(F.try_element_at(F.create_map(*entries), code), F.lower(code)))
     lines = files.select("path", F.split(decoded("content"), LINE_END, -1).alias("lines"))
-    return lines.select(
-        "path", header_codes(F.get("lines", F.lit(0))).alias("codes"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
-    ).where("line <> ''").select("path", "codes", split_cells(F.col("line")).alias("cells"))
+    headed = lines.withColumn("codes", header_codes(F.get("lines", F.lit(0)))).withColumn("column_names", named)
+    data = headed.select("path", "codes", "column_names", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")).where("line <> ''")
+    return data.select("path", "codes", "column_names", split_cells(F.col("line")).alias("cells"))
 
 
 def header_codes(line: Column) -> Column:
@@ -69,16 +75,12 @@ def theme_cells(files: DataFrame, names: dict[str, str], text_columns: tuple[str
 
     Text columns fill ``text``, all others are measures and fill ``value``; markers and junk are NULL.
     """
-    entries = [F.lit(x) for pair in names.items() for x in pair] or [F.lit(""), F.lit("")]
-    column = lambda code: F.coalesce(F.try_element_at(F.create_map(*entries), code), F.lower(code)).alias("column_name")
-    lines = theme_lines(files).select("path", "codes", "cells", tract_key(F.col("codes"), F.col("cells")).alias("cd_setor"))
-    cells = lines.select(
-        "path", "cd_setor",
-        F.inline(F.transform("codes", lambda code, i: F.struct(code.alias("code"), F.get("cells", i).alias("cell")))),
-    ).where(~F.col("code").isin(*KEY_NAMES))
+    lines = theme_lines(files, names).withColumn("cd_setor", tract_key(F.col("codes"), F.col("cells")))
+    cell = lambda code, i: F.struct(code.alias("code"), F.get("column_names", i).alias("column_name"), F.get("cells", i).alias("cell"))
+    cells = lines.select("path", "cd_setor", F.inline(F.transform("codes", cell))).where(~F.col("code").isin(*KEY_NAMES))
     text = is_text(F.col("code"), text_columns)
     return cells.select(
-        "path", "cd_setor", "code", column(F.col("code")),
+        "path", "cd_setor", "code", "column_name",
         F.when(text, text_cell(F.col("cell"))).alias("text"), F.when(~text, parse_number(F.col("cell"))).alias("value"),
     )
 
