@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tractkit.operators.neighbourhood import (
+    first_of_permutations,
     global_moments,
     local_moran,
     long_values,
@@ -70,3 +71,16 @@ def test_draws_come_from_the_whole_key_range(spark):
     drawn = sorted(int(r["cd_setor"]) for r in permutation_draws(values, (5, 15), 99, 3)[1].collect())
     assert len(drawn) > 1000 and drawn[0] < 60 and drawn[-1] > 5940
     assert max(np.diff(drawn)) < 60
+
+
+def test_first_tracts_of_permutations_do_not_depend_on_the_bound(spark):
+    keys = [f"{i:05d}" for i in range(700)]
+    tracts = spark.createDataFrame([(k,) for k in keys], "cd_setor string")
+    want = {
+        (k, p, place) for p in range(1, 41)
+        for place, k in enumerate(sorted(keys, key=lambda k: hashlib.md5(f"5:{p}:{k}".encode()).hexdigest())[:6], 1)
+    }
+    for spare in (0.5, 4.0, 1000.0):  # the first bound leaves too few, the last one all
+        assert {tuple(r) for r in first_of_permutations(tracts, 6, 40, 5, spare).collect()} == want
+    assert first_of_permutations(tracts.limit(3), 6, 40, 5).count() == 120
+    assert first_of_permutations(tracts.limit(0), 6, 40, 5).count() == 0

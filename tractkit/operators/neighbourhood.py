@@ -93,6 +93,26 @@ def local_moran(stats: DataFrame, moments: DataFrame) -> DataFrame:
     )
 
 
+def first_of_permutations(tracts: DataFrame, reach: int, permutations: int, seed: int, spare: float = 4.0) -> DataFrame:
+    """``(cd_setor, p, place)``: the first ``reach`` tracts of each permutation that ``permutation_draws`` describes.
+
+    Digests are spread evenly, so those below a bound are a known share of all. Only digests under a bound that
+    leaves ``spare`` times the tracts needed are sorted. Should a permutation have too few of them, the bound rises.
+    """
+    tracts = cut_lineage(tracts)
+    count = tracts.count()
+    digest = F.md5(F.concat_ws(":", F.lit(seed), "p", "cd_setor").cast("binary"))
+    every = tracts.select("cd_setor", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p")).withColumn("digest", digest)
+    place = F.row_number().over(Window.partitionBy("p").orderBy("digest", "cd_setor")).alias("place")
+    share = spare * reach / max(count, 1)
+    while True:
+        below = every.where(F.col("digest") < f"{int(share * 16**12):012x}") if share < 1 else every
+        picked = cut_lineage(below.select("cd_setor", "p", place).where(F.col("place") <= reach))
+        if share >= 1 or picked.count() == permutations * min(reach, count):
+            return picked
+        share *= 4
+
+
 def permutation_draws(values: DataFrame, ks: tuple[int, ...], permutations: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Random draws from all tracts that every tract shares: ``(target, k, sums)`` and ``(cd_setor, places)``.
 
@@ -101,12 +121,7 @@ def permutation_draws(values: DataFrame, ks: tuple[int, ...], permutations: int,
     ``places`` maps p to the place of a tract that is itself among the first, so it can leave itself out. Both
     tables grow with the number of permutations, not with that of the tracts.
     """
-    reach = max(ks) + 1
-    order = Window.partitionBy("p").orderBy(F.md5(F.concat_ws(":", F.lit(seed), "p", "cd_setor").cast("binary")), "cd_setor")
-    picked = cut_lineage(
-        values.select("cd_setor").distinct().select("cd_setor", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p"))
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= reach)
-    )
+    picked = first_of_permutations(values.select("cd_setor").distinct(), max(ks) + 1, permutations, seed)
     drawn = values.join(F.broadcast(picked), "cd_setor")
     cells = []
     for k in ks:
