@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tractkit.operators.geometry import strictly_inside_sql, with_centroid
+from tractkit.operators.geometry import segments_sql, strictly_within_sql, with_centroid
 from tractkit.operators.neighbourhood import gravity, long_values, neighbour_stats
 from tractkit.operators import spatial_joins
 from tractkit.operators.spatial_joins import contiguity_pairs, knn_edges, points_in_polygons, radius_pairs
@@ -78,7 +78,7 @@ def test_points_in_polygon_interior_only(spark):
     got = {r["pid"]: r["cd_setor"] for r in points_in_polygons(pts, polys).collect()}
     assert got == {1: "sq", 2: None, 3: None, 4: None, 5: None, 6: None}
     row = spark.createDataFrame([(parts,)], f"parts {PARTS.simpleString()}")
-    assert row.selectExpr(strictly_inside_sql("3D", "0.5D")).collect()[0][0] is True
+    assert row.selectExpr(f"{segments_sql()} AS edges").selectExpr(strictly_within_sql("3D", "0.5D", "edges")).collect()[0][0] is True
 
 
 def test_contiguity_queen_and_rook(spark):
@@ -157,3 +157,31 @@ def test_nearest_neighbour_candidates_stay_linear_when_a_third_of_points_fill_a_
         d2 = ((xy - xy[i]) ** 2).sum(axis=1)
         d2[i] = np.inf
         assert by_src[f"p{i:05d}"] == [f"p{j:05d}" for j in np.lexsort((np.arange(n), d2))[:k]]
+
+
+def test_points_are_located_as_by_all_edges_of_every_polygon(spark):
+    """A town of small tracts beside a wide ragged one with a hole and an island in it; points also on edges and corners."""
+    draw = np.random.default_rng(2)
+    shapes = {f"s{i}{j}": [[_square(i, j, i + 1, j + 1)]] for i in range(8) for j in range(8)}
+    angles = np.linspace(0, 2 * np.pi, 60, endpoint=False)
+    radius = draw.uniform(60, 100, 60)
+    ragged = [{"x": float(120 + r * np.cos(a)), "y": float(r * np.sin(a))} for a, r in zip(angles, radius)]
+    shapes["wide"] = [[[*ragged, ragged[0]], _square(100, -20, 140, 20)], [_square(110, -5, 120, 5, reverse=True)]]
+    points = [*draw.uniform((-5, -110), (230, 110), (1500, 2)), *draw.integers(-2, 12, (300, 2)), *draw.uniform(0, 8, (500, 2))]
+    points += [(v["x"], v["y"]) for v in ragged] + [(100.0, 0.0), (115.0, 5.0), (130.0, 0.0), (115.0, 0.0)]
+    polygons = spark.createDataFrame(list(shapes.items()), f"cd_setor string, parts {PARTS.simpleString()}")
+    frame = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "pid long, px double, py double")
+
+    def holder(x, y):
+        for name, parts in shapes.items():
+            edges = [(a["x"], a["y"], b["x"], b["y"]) for part in parts for ring in part for a, b in zip(ring, ring[1:])]
+            on = any((bx - ax) * (y - ay) == (by - ay) * (x - ax) and min(ax, bx) <= x <= max(ax, bx) and min(ay, by) <= y <= max(ay, by)
+                     for ax, ay, bx, by in edges)
+            if not on and sum((ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax for ax, ay, bx, by in edges) % 2:
+                return name
+
+    got = {r["pid"]: r["cd_setor"] for r in points_in_polygons(frame, polygons).collect()}
+    assert got == {i: holder(float(x), float(y)) for i, (x, y) in enumerate(points)}
+    cells = spatial_joins.polygon_cells(polygons)[0]
+    whole, edges = cells.selectExpr("count_if(size(near) = 0)", "avg(size(near))").first()
+    assert whole > 0 and edges < 12 and cells.count() < 40 * len(shapes)

@@ -127,31 +127,18 @@ def bbox_sql(parts: str = "parts") -> str:
     )
 
 
-def _on_segment_sql(px: str, py: str, a: str, b: str) -> str:
-    return (
-        f"(({b}.x - {a}.x) * ({py} - {a}.y) - ({b}.y - {a}.y) * ({px} - {a}.x) = 0D "
-        f"AND {px} BETWEEN least({a}.x, {b}.x) AND greatest({a}.x, {b}.x) "
-        f"AND {py} BETWEEN least({a}.y, {b}.y) AND greatest({a}.y, {b}.y))"
-    )
-
-
-def _crossings_sql(px: str, py: str, ring: str) -> str:
-    a, b = f"{ring}[i]", f"{ring}[(i + 1) % size({ring})]"
-    cond = f"(({a}.y > {py}) != ({b}.y > {py})) AND ({px} < try_divide(({b}.x - {a}.x) * ({py} - {a}.y), {b}.y - {a}.y) + {a}.x)"
-    return f"aggregate(sequence(0, size({ring}) - 1), 0, (acc, i) -> acc + CASE WHEN {cond} THEN 1 ELSE 0 END)"
+def strictly_within_sql(px: str, py: str, edges: str, odd: str = "false") -> str:
+    """True when a point lies on none of the edges and a ray from it to the right crosses an odd number of them.
 
-
-def strictly_inside_sql(px: str, py: str, parts: str = "parts") -> str:
-    """True when the point lies in the interior: inside some part's outer ring, outside its holes, on no boundary."""
-    boundary = (
-        f"exists(flatten({parts}), r -> exists(sequence(0, size(r) - 1), "
-        f"i -> {_on_segment_sql(px, py, 'r[i]', 'r[(i + 1) % size(r)]')}))"
-    )
-    inside_part = (
-        f"exists({parts}, p -> {_crossings_sql(px, py, 'p[0]')} % 2 = 1 AND NOT exists(slice(p, 2, size(p)), "
-        f"h -> {_crossings_sql(px, py, 'h')} % 2 = 1))"
+    With all edges of a polygon this is its interior without holes. ``odd`` tells whether an odd number of further
+    edges is crossed that ``edges`` does not list.
+    """
+    on_edge = (
+        f"exists({edges}, e -> (e.bx - e.ax) * ({py} - e.ay) - (e.by - e.ay) * ({px} - e.ax) = 0D "
+        f"AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))"
     )
-    return f"(NOT {boundary} AND {inside_part})"
+    crossed = f"(e.ay > {py}) != (e.by > {py}) AND {px} < try_divide((e.bx - e.ax) * ({py} - e.ay), e.by - e.ay) + e.ax"
+    return f"(NOT {on_edge} AND (size(filter({edges}, e -> {crossed})) % 2 = 1) != {odd})"
 
 
 def segments_sql(parts: str = "parts") -> str:

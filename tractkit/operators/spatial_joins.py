@@ -6,7 +6,7 @@ and then applies the exact test. ``join_cells`` cuts crowded cells into parts.
 
 - ``knn_edges``: exact k nearest neighbours from quadtree cells that adapt to density.
 - ``radius_pairs``: all pairs within r (cells of side r, 3 x 3 blocks).
-- ``points_in_polygons``: multi-level grid on polygon boxes, exact interior test.
+- ``points_in_polygons``: polygons cut up by cells, exact interior test against the edges near a cell.
 - ``contiguity_pairs``: boundary segments meeting on a grid, queen and rook rules.
 """
 
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractkit.operators.geometry import bbox_sql, segments_sql, strictly_inside_sql
+from tractkit.operators.geometry import bbox_sql, segments_sql, strictly_within_sql
 from tractkit.session import cut_lineage
 
 _OFFSETS = "array(" + ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx in (-1, 0, 1) for dy in (-1, 0, 1)) + ")"
@@ -141,47 +141,56 @@ def radius_pairs(points: DataFrame, r: float, payload: list[str] | None = None)
     )
 
 
-def _levels_of(boxes: DataFrame, base: float) -> DataFrame:
-    side = F.greatest(F.col("bb.xmax") - F.col("bb.xmin"), F.col("bb.ymax") - F.col("bb.ymin"))
-    level = F.when(side <= F.lit(base), F.lit(0)).otherwise(F.ceil(F.log2(side / F.lit(base)))).cast("int")
-    return boxes.withColumn("level", level)
+def polygon_cells(polygons: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Polygons ``(cd_setor, parts)`` cut up by grid cells: ``(cells, regions, side)``.
 
+    Space falls into square regions of one side, about as long as the longest polygons. A region with n polygons has
+    about 2 n cells, so cells are small in towns and wide elsewhere, and each point belongs to exactly one:
+    ``regions (rx, ry, cut)`` tells how many cells a region's side has.
 
-def points_in_polygons(points: DataFrame, polygons: DataFrame, base_cell: float | None = None) -> DataFrame:
+    ``cells (rx, ry, cx, cy, cd_setor, odd, near)`` has a row for every polygon that a cell may hold points of. Of its
+    boundary only the edges are kept that a ray from the cell to the right may meet. Edges that every such ray
+    crosses are counted instead, and ``odd`` tells whether their number is odd. A cell without edges is inside.
+    """
+    shapes = cut_lineage(polygons.select("cd_setor", F.expr(segments_sql("parts")).alias("edges"), F.expr(bbox_sql("parts")).alias("box")))
+    longest = F.percentile_approx(F.greatest(F.expr("box.xmax - box.xmin"), F.expr("box.ymax - box.ymin")), 0.99)
+    side = float(shapes.agg(longest).first()[0] or 0.0) or 1.0
+    steps = lambda low, high: F.explode(F.expr(f"sequence(CAST(floor({low}) AS BIGINT), CAST(floor({high}) AS BIGINT))"))
+    placed = (
+        shapes.withColumn("rx", steps(f"box.xmin / {side!r}D", f"box.xmax / {side!r}D"))
+        .withColumn("ry", steps(f"box.ymin / {side!r}D", f"box.ymax / {side!r}D"))
+    )
+    regions = cut_lineage(placed.groupBy("rx", "ry").agg(F.expr("CAST(power(2, ceil(log2(count(*)) / 2) + 1) AS BIGINT)").alias("cut")))
+    within = lambda axis: (
+        f"greatest(box.{axis}min / {side!r}D * cut, r{axis} * cut)", f"least(box.{axis}max / {side!r}D * cut, (r{axis} + 1) * cut - 1)"
+    )
+    scaled = "transform(edges, e -> named_struct(" + ", ".join(f"'{c}', e.{c} / {side!r}D * cut" for c in ("ax", "ay", "bx", "by")) + ", 'e', e))"
+    # Coordinates in units of the cells; dividing keeps their order, so a point left of an edge stays left of it.
+    numbered = placed.join(regions, ["rx", "ry"]).withColumn("scaled", F.expr(scaled)).withColumn("cx", steps(*within("x"))).withColumn("cy", steps(*within("y")))
+    level_with = "greatest(s.ay, s.by) >= cy AND least(s.ay, s.by) <= cy + 1 AND greatest(s.ax, s.bx) >= cx"
+    always_crossed = "least(s.ax, s.bx) >= cx + 2 AND least(s.ay, s.by) < cy AND greatest(s.ay, s.by) >= cy + 1"
+    cells = numbered.selectExpr(
+        "rx", "ry", "cx", "cy", "cd_setor", f"size(filter(scaled, s -> {always_crossed})) % 2 = 1 AS odd",
+        f"transform(filter(scaled, s -> {level_with} AND NOT ({always_crossed})), s -> s.e) AS near",
+    ).where("odd OR size(near) > 0")
+    return cells, regions, side
+
+
+def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Left join of points ``(pid, px, py)`` to the polygon ``(cd_setor, parts)`` whose interior holds them.
 
-    Each polygon gets a grid level whose cell side is at least its box side, so
-    it covers at most 2 x 2 cells there; points are keyed at every level in use
-    (a handful). Candidates meet on (level, cell), are pre-filtered by box and
-    then tested exactly. Points on a boundary, in a hole or outside stay unmatched.
+    Every point is looked up in its own cell of ``polygon_cells`` and compared with the few edges kept there. Points
+    on a boundary, in a hole or outside stay unmatched.
     """
-    boxes = polygons.select("cd_setor", "parts", F.expr(bbox_sql("parts")).alias("bb"))
-    if base_cell is None:
-        stats = boxes.agg(F.percentile_approx(
-            F.greatest(F.col("bb.xmax") - F.col("bb.xmin"), F.col("bb.ymax") - F.col("bb.ymin")), 0.5
-        ).alias("med")).collect()[0]
-        base_cell = float(stats["med"] or 1.0) or 1.0
-    leveled = _levels_of(boxes, base_cell)
-    size = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("level"))
-    cells = leveled.select(
-        "cd_setor", "parts", "bb", "level",
-        F.explode(F.sequence(F.floor(F.col("bb.xmin") / size), F.floor(F.col("bb.xmax") / size))).alias("cx"),
-        F.floor(F.col("bb.ymin") / size).alias("cy0"), F.floor(F.col("bb.ymax") / size).alias("cy1"),
-    ).select("cd_setor", "parts", "bb", "level", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-    levels = [r["level"] for r in leveled.select("level").distinct().collect()]
-    valid = points.where(F.col("px").isNotNull() & F.col("py").isNotNull() & ~F.isnan("px") & ~F.isnan("py"))
-    keyed = valid.select(
-        "pid", "px", "py", F.explode(F.array(*[F.lit(lv) for lv in levels] or [F.lit(0)])).alias("level")
+    cells, regions, side = polygon_cells(polygons)
+    valid = points.where(F.col("px").isNotNull() & F.col("py").isNotNull() & ~F.isnan("px") & ~F.isnan("py")).select(
+        "pid", "px", "py", F.floor(F.col("px") / side).alias("rx"), F.floor(F.col("py") / side).alias("ry")
     )
-    psize = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("level"))
-    keyed = keyed.select("pid", "px", "py", "level",
-                         F.floor(F.col("px") / psize).alias("cx"), F.floor(F.col("py") / psize).alias("cy"))
+    cell = lambda p: F.floor(F.col(p) / side * F.col("cut"))
+    keyed = valid.join(regions, ["rx", "ry"]).select("pid", "px", "py", "rx", "ry", cell("px").alias("cx"), cell("py").alias("cy"))
     hits = (
-        keyed.join(cells, ["level", "cx", "cy"])
-        .where(F.col("px").between(F.col("bb.xmin"), F.col("bb.xmax")) & F.col("py").between(F.col("bb.ymin"), F.col("bb.ymax")))
-        .where(F.expr(strictly_inside_sql("px", "py", "parts")))
-        .groupBy("pid")
-        .agg(F.min("cd_setor").alias("cd_setor"))
+        keyed.join(cells, ["rx", "ry", "cx", "cy"]).where(F.expr(strictly_within_sql("px", "py", "near", "odd")))
+        .groupBy("pid").agg(F.min("cd_setor").alias("cd_setor"))
     )
     return points.select("pid").join(hits, "pid", "left")
 
