@@ -270,22 +270,65 @@ def test_texts_without_an_id_are_scored(spark):
     assert set(rows) == {None, 1, 2} and rows[None].n_tokens == 3 and not rows[None].held_out
 
 
-def test_suffix_tree_distributions_add_up_to_one(documents):
-    blocks = documents.selectExpr("text", "false as held_out", "doc_id % 3 as block")
-    counts = scoring.run_counts(scoring.block_runs(blocks, scoring.DEPTH, 9)).cache()
-    contexts = counts.selectExpr("shiftleft(shiftright(gram, 8), 8) as context").distinct().orderBy("context")
-    some = contexts.limit(20).union(contexts.orderBy("context", ascending=False).limit(20)).cache()
-    asked = some.selectExpr("explode(transform(sequence(0L, 255L), c -> context + c)) as gram", "0L as n")
-    chances = scoring.run_chances(counts.union(asked).groupBy("gram").agg({"n": "sum"}).toDF("gram", "n"))
-    sums = chances.selectExpr("shiftleft(shiftright(gram, 8), 8) as context", "pow(10, log_chance) as p").join(some, "context").groupBy("context").sum("p").collect()
-    assert np.allclose([r[1] for r in sums], 1) and len(sums) == 40
-
-
-def test_rare_contexts_count_in_a_large_corpus(spark):
-    number = lambda run: int.from_bytes(run, "big")
-    counts = [(number(b"he stone"), 50_000_000), (number(b"a quartz"), 20), (number(b"one tree"), 10_000_000)]
-    chances = {r.gram: r.log_chance for r in scoring.run_chances(spark.createDataFrame(counts, "gram long, n long")).collect()}
-    assert chances[number(b"a quartz")] > -0.1
+def _run_counts(texts, depth):
+    """How often each run of ``depth`` + 1 bytes ends at a byte of a text's words or at its end."""
+    counts = collections.Counter()
+    for text in texts:
+        body = b"\n" * depth + b" ".join(lower(text or "").encode().split()) + b"\n"
+        counts.update(body[i - depth : i + 1] for i in range(depth, len(body)))
+    return counts
+
+
+def _arrays(counts):
+    pairs = sorted((int.from_bytes(run, "big", signed=len(run) == 8), n) for run, n in counts.items())
+    return np.array([g for g, _ in pairs], np.int64), np.array([n for _, n in pairs], np.int64)
+
+
+def test_suffix_tree_distributions_add_up_to_one(texts):
+    counts = _run_counts(list(texts[0].values())[:30], scoring.DEPTH)
+    some = sorted({run[:-1] for run in counts})[::40]
+    counts.update({context + bytes([c]): 0 for context in some for c in range(256)})
+    tree = scoring.grow_tree(*_arrays(counts), scoring.DEPTH)
+    used = dict(zip(tree.grams.tolist(), tree.used))
+    sums = [sum(used[int.from_bytes(context + bytes([c]), "big", signed=True)] for c in range(256)) for context in some]
+    assert len(some) > 20 and np.allclose(sums, 1)
+
+
+def test_scores_equal_a_suffix_tree_grown_context_by_context(spark, texts):
+    some = {i: t for i, t in texts[0].items() if len(t or "") < 3000}
+    given = spark.createDataFrame(list(some.items()), "doc_id long, text string").repartition(3)
+    training = _run_counts([t for i, t in some.items() if zlib.crc32(str(i).encode()) % 10], scoring.DEPTH)
+    follow = collections.defaultdict(collections.Counter)
+    for run, n in training.items():
+        for length in range(scoring.DEPTH + 1):
+            follow[run[scoring.DEPTH - length : -1]][run[-1]] += n
+    total = follow[b""].total()
+
+    def distribution(context, byte):
+        """Chance of a byte after a context, and the one used for it."""
+        if not context:
+            chance = (follow[b""][byte] + 1 / 256) / (total + 1)
+            return chance, chance
+        chance, used = distribution(context[1:], byte)
+        after = follow.get(context)
+        if after is None or after.total() < scoring.LEAST_COUNT:
+            return chance, used
+        if context not in gains:
+            bits = sum(n * math.log2(n / distribution(context[1:], c)[0] + scoring.PRIOR) for c, n in after.items())
+            gains[context] = bits - after.total() * math.log2(after.total() + scoring.PRIOR)
+        own = (after[byte] + scoring.PRIOR * chance) / (after.total() + scoring.PRIOR)
+        return own, own if gains[context] >= scoring.LEAST_GAIN else used
+
+    gains = {}
+    for row in scoring.tree_scores(given).collect():
+        runs = _run_counts([some[row.doc_id]], scoring.DEPTH)
+        assert row.score == pytest.approx(sum(n * math.log10(distribution(run[:-1], run[-1])[1]) for run, n in runs.items()), rel=1e-5)
+
+
+def test_rare_contexts_count_in_a_large_corpus():
+    counts = {b"he stone": 50_000_000, b"a quartz": 20, b"one tree": 10_000_000}
+    tree = scoring.grow_tree(*_arrays(counts), scoring.DEPTH)
+    assert math.log10(tree.used[tree.grams.tolist().index(int.from_bytes(b"a quartz", "big"))]) > -0.1
 
 
 def test_weak_secrets_count_only_beside_their_complement(spark):

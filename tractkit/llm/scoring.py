@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractkit.llm.expressions import spaced_words
@@ -17,6 +18,8 @@ from tractkit.sources.tables import read_table
 
 #: Bytes of the longest contexts; with the byte after it, such a context fills a long.
 DEPTH = 7
+#: Contexts of so many bytes or more are dealt over tasks; shorter ones are known to all.
+LOCAL = 3
 #: A context is looked at only if so many bytes follow it.
 LEAST_COUNT = 4
 #: Bits by which a context must improve the coding of what follows it.
@@ -112,8 +115,74 @@ def _unpack(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     ]
 
 
+def _shelves(grams: np.ndarray, shelves: int) -> np.ndarray:
+    """The shelf of each run, from the LOCAL bytes before its last one, so that all runs of a longer context share a shelf."""
+    context = grams >> 8 & (1 << 8 * LOCAL) - 1
+    return context * 2654435761 % 2**32 % shelves
+
+
+def _low_bytes(grams: np.ndarray, count: int) -> np.ndarray:
+    return grams & np.int64((1 << 8 * count) - 1) if count < 8 else grams
+
+
+class Tree(NamedTuple):
+    """Runs of one length in order, with the chance of their last byte and the one that is used for it."""
+
+    grams: np.ndarray
+    chance: np.ndarray
+    used: np.ndarray
+
+
+def grow_tree(
+    grams: np.ndarray, counts: np.ndarray, depth: int, root: Tree | None = None, shortest: int = 0,
+    least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN,
+) -> Tree:
+    """Chances of the last byte of each run after contexts of ``shortest`` to ``depth`` bytes, from short to long.
+
+    ``grams`` are distinct runs in order, complete for each of these contexts; ``root`` has the next shorter ones. A context
+    is looked at if ``least_count`` bytes follow it, and its distribution is used if coding them by it saves
+    ``least_gain`` bits against that of its longest proper suffix. Both limits are the same for every size of corpus.
+    """
+    tree = root
+    for length in range(shortest, depth + 1):
+        level, place = np.unique(_low_bytes(grams, length + 1), return_inverse=True)
+        n = np.bincount(place, counts, len(level))
+        if tree is None:
+            chance = (n + 1 / 256) / (n.sum() + 1)
+            tree = Tree(level, chance, chance)
+            continue
+        above = np.searchsorted(tree.grams, _low_bytes(level, length))
+        chance, used = tree.chance[above], tree.used[above]
+        _, context = np.unique(level >> 8, return_inverse=True)
+        every = np.bincount(context, n)[context]
+        gain = np.bincount(context, n * np.log2(n / chance + PRIOR))[context] - every * np.log2(every + PRIOR)
+        own, frequent = (n + PRIOR * chance) / (every + PRIOR), every >= least_count
+        tree = Tree(level, np.where(frequent, own, chance), np.where(frequent & (gain >= least_gain), own, used))
+    return tree
+
+
+def short_contexts(documents: DataFrame, depth: int) -> Tree:
+    """The part of the tree with contexts of fewer than LOCAL bytes, from ``documents (text, held_out)``.
+
+    The driver gets one number for each run of LOCAL bytes, of which there are at most 256 to the power of LOCAL.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for held_out in (False, True):
+                for _, stream, at, _ in _streams(batch.filter(pc.equal(batch.column(1), held_out)).column(0), depth):
+                    found, n = np.unique(_runs(stream, at, LOCAL - 1), return_counts=True)
+                    grams, counts = map(list, zip(_merge([*grams, found], [*counts, n * (not held_out)])))
+        yield pa.RecordBatch.from_arrays([pa.array(grams[0]), pa.array(counts[0])], ["gram", "n"])
+
+    counted = documents.select("text", "held_out").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    table = counted.orderBy("gram").toArrow()
+    return grow_tree(table.column("gram").to_numpy(), table.column("n").to_numpy(), LOCAL - 1)
+
+
 def block_runs(blocks: DataFrame, depth: int, shelves: int) -> DataFrame:
-    """``(shelf, block, size, grams, counts)``: the distinct runs of each block of texts, dealt to shelves by remainder.
+    """``(shelf, block, size, grams, counts)``: the distinct runs of each block of texts, dealt to shelves.
 
     Counted are only documents that are not held out; runs that only others have come with a count of zero.
     """
@@ -131,7 +200,7 @@ def block_runs(blocks: DataFrame, depth: int, shelves: int) -> DataFrame:
                     merged = _merge(grams, counts)
                     grams, counts = [merged[0]], [merged[1]]
         every, n = _merge(grams, counts)
-        shelf = every % shelves
+        shelf = _shelves(every, shelves)
         order = np.argsort(shelf, kind="stable")
         cuts = np.searchsorted(shelf[order], np.arange(shelves + 1))
         parts = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
@@ -144,85 +213,49 @@ def block_runs(blocks: DataFrame, depth: int, shelves: int) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(run, "shelf long, block long, size long, grams binary, counts binary")
 
 
-def run_counts(runs: DataFrame) -> DataFrame:
-    """``(gram, n)``: how often each run occurs in all blocks."""
-
-    def run(table: pa.Table) -> pa.Table:
-        grams, n = _merge(_unpack(table, "grams", np.int64), _unpack(table, "counts", np.int64))
-        return pa.table({"gram": grams, "n": n})
-
-    return runs.select("shelf", "size", "grams", "counts").groupBy("shelf").applyInArrow(run, "gram long, n long")
+def block_chances(runs: DataFrame, short: Tree, depth: int) -> DataFrame:
+    """``(block, shelf, size, chances)``: log10 probability of the last byte of each run of a block, in the order of its runs.
 
+    A shelf holds all runs of its contexts, so the branches of the tree above ``short`` grow there on their own and
+    only what the blocks ask for leaves it.
+    """
+    shared = runs.sparkSession.sparkContext.broadcast(tuple(short))
 
-def run_chances(counts: DataFrame, depth: int = DEPTH, least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN) -> DataFrame:
-    """``(gram, log_chance)``: log10 probability of the last byte of each run in ``counts (gram, n)`` after the others.
+    def run(table: pa.Table) -> pa.Table:
+        asked = _unpack(table, "grams", np.int64)
+        tree = grow_tree(*_merge(asked, _unpack(table, "counts", np.int64)), depth, Tree(*shared.value), LOCAL)
+        logs = np.log10(tree.used).astype(np.float32)
+        found = [pa.compress(logs[np.searchsorted(tree.grams, own)].tobytes(), codec="zstd", asbytes=True) for own in asked]
+        return table.select(["block", "shelf", "size"]).append_column("chances", pa.array(found, pa.binary()))
 
-    This is the suffix tree as a table. From the empty context on, each context is joined with its longest proper
-    suffix. It is looked at if ``least_count`` bytes follow it, and its distribution is used if coding them by it
-    saves ``least_gain`` bits against that of the suffix. Both limits are the same for every size of corpus.
-    """
-    low_bytes = lambda n: F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1))
-    levels = [cut_lineage(counts)]
-    for length in range(depth, 0, -1):
-        levels.append(cut_lineage(levels[-1].groupBy(low_bytes(length).alias("gram")).agg(F.sum("n").alias("n"))))
-    total = levels[-1].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    known = levels.pop().select("gram", ((F.col("n") + 1 / 256) / (total + 1)).alias("chance")).withColumn("used", F.col("chance"))
-    for length in range(1, depth + 1):
-        context = Window.partitionBy(F.shiftright("gram", 8))
-        rows = levels.pop().withColumn("shorter", low_bytes(length)).join(known.withColumnRenamed("gram", "shorter"), "shorter")
-        rows = rows.select(
-            "gram", "n", "chance", "used", F.sum("n").over(context).alias("all"),
-            F.sum(F.col("n") * F.log2(F.col("n") / F.col("chance") + PRIOR)).over(context).alias("bits"),
-        )
-        own = (F.col("n") + PRIOR * F.col("chance")) / (F.col("all") + PRIOR)
-        frequent = F.col("all") >= least_count
-        gains = F.col("bits") - F.col("all") * F.log2(F.col("all") + PRIOR) >= least_gain
-        known = rows.select("gram", F.when(frequent, own).otherwise(F.col("chance")).alias("chance"), F.when(frequent & gains, own).otherwise(F.col("used")).alias("used"))
-    return known.select("gram", F.log10("used").alias("log_chance"))
-
-
-def block_chances(runs: DataFrame, chances: DataFrame, shelves: int) -> DataFrame:
-    """``(block, size, grams, chances)``: the part of the table ``chances`` that each block needs."""
-
-    def run(asked: pa.Table, table: pa.Table) -> pa.Table:
-        grams, chance = table.column("gram").to_numpy(), table.column("log_chance").to_numpy().astype(np.float32)
-        order = np.argsort(grams)
-        grams, chance = grams[order], chance[order]
-        found = [chance[np.searchsorted(grams, own)].tobytes() for own in _unpack(asked, "grams", np.int64)]
-        return asked.select(["block", "size", "grams"]).append_column("chances", pa.array(found, pa.binary()))
-
-    shelved = chances.withColumn("shelf", F.pmod("gram", F.lit(shelves)))
-    return runs.select("shelf", "block", "size", "grams").groupBy("shelf").cogroup(shelved.groupBy("shelf")).applyInArrow(
-        run, "block long, size long, grams binary, chances binary"
-    )
+    return runs.groupBy("shelf").applyInArrow(run, "block long, shelf long, size long, chances binary")
 
 
 def tree_scores(documents: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``(doc_id, score)``: log10 probability of each whole text's words, the spaces between them and its end.
 
-    Texts are scored in blocks. Each gets the chances of its own distinct runs from the stored table, so neither the
-    driver nor a task holds the whole tree.
+    Texts are scored in blocks. Each gets the chances of its own distinct runs, so neither the driver nor a task holds
+    the whole tree, and runs are never stored.
     """
 
     def run(texts: pa.Table, table: pa.Table) -> pa.Table:
-        grams = np.concatenate(_unpack(table, "grams", np.int64))
-        chance = np.concatenate([np.frombuffer(x, np.float32) for x in table.column("chances").to_pylist()])
-        order = np.argsort(grams)
-        grams, chance = grams[order], chance[order]
-        sums = []
-        for _, stream, at, starts in _streams(texts.column("text"), depth):
-            own, place = np.unique(_runs(stream, at, depth), return_inverse=True)
-            sums.append(np.add.reduceat(chance[np.searchsorted(grams, own)].astype(np.float64)[place], starts))
+        table = table.sort_by("shelf")
+        packed = zip(table.column("chances").to_pylist(), table.column("size").to_pylist())
+        chance = np.concatenate([np.frombuffer(pa.decompress(x, 4 * size, codec="zstd", asbytes=True), np.float32) for x, size in packed])
+        streams = [(starts, *np.unique(_runs(stream, at, depth), return_inverse=True)) for _, stream, at, starts in _streams(texts.column("text"), depth)]
+        grams = np.unique(np.concatenate([own for _, own, _ in streams]))
+        ordered = np.empty(len(grams))
+        ordered[np.argsort(_shelves(grams, shelves), kind="stable")] = chance
+        sums = [np.add.reduceat(ordered[np.searchsorted(grams, own)][place], starts) for starts, own, place in streams]
         return pa.table({"doc_id": texts.column("doc_id"), "score": np.concatenate(sums)})
 
     spark = documents.sparkSession
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
-    shelves = count | 1  # odd, so that every byte of a run has a say
+    shelves = count
     blocks = documents.select("doc_id", "text", is_held_out(F.col("doc_id")).alias("held_out"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
-    runs = cut_lineage(block_runs(blocks, depth, shelves))
-    answers = block_chances(runs, run_chances(run_counts(runs), depth), shelves)
-    return blocks.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, "doc_id long, score double")
+    answers = block_chances(block_runs(blocks, depth, shelves), short_contexts(blocks, depth), depth)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, "doc_id long, score double")
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
