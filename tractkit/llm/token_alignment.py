@@ -122,22 +122,26 @@ def align(a_ids: list[int], b_ids: list[int], a: Vocabulary, b: Vocabulary) -> t
     a_ends, b_ends = (list(accumulate(map(v.sizes.__getitem__, ids))) for v, ids in ((a, a_ids), (b, b_ids)))
     a_names, b_names = (list(map(v.names.__getitem__, ids)) for v, ids in ((a, a_ids), (b, b_ids)))
     groups: list[str] = []
-    linked: list[tuple[int, int]] = []
+    a_linked: list[int] = []
+    b_linked: list[int] = []
     i = j = 0
     while i < len(a_ends):
         run = one_to_one(a_ends, b_ends, i, j)
         if run:
             groups += map("|".join, zip(a_names[i : i + run], b_names[j : j + run]))
-            linked += zip(a_ids[i : i + run], b_ids[j : j + run])
+            a_linked += a_ids[i : i + run]
+            b_linked += b_ids[j : j + run]
             i, j = i + run, j + run
             if i == len(a_ends):
                 break
         links = irregular_group(a_ends, b_ends, i, j)
-        linked += [(a_ids[x], b_ids[y]) for x, y in links]
+        for x, y in links:
+            a_linked.append(a_ids[x])
+            b_linked.append(b_ids[y])
         last_i, last_j = links[-1]
         groups.append(",".join(a_names[i : last_i + 1]) + "|" + ",".join(b_names[j : last_j + 1]))
         i, j = last_i + 1, last_j + 1
-    return len(groups), ";".join(groups), Counter(linked)
+    return len(groups), ";".join(groups), Counter(zip(a_linked, b_linked))
 
 
 def _batches(texts: list[str | None]) -> Iterator[list[str]]:
