@@ -98,6 +98,51 @@ def test_contiguity_queen_and_rook(spark):
     assert got == want
 
 
+def test_contiguity_by_partial_edges_crossings_and_corners(spark):
+    polys = {
+        "base": [[_square(0, 0, 100, 1)]],
+        "half": [[_square(0, 1, 50.5, 2)]],
+        "tip": [[[{"x": 70.25, "y": 1.0}, {"x": 71.0, "y": 3.0}, {"x": 70.0, "y": 3.0}, {"x": 70.25, "y": 1.0}]]],
+        "cross": [[_square(90, -1, 91, 0.5)]],
+        "inner": [[_square(200, 200, 201, 201)]],
+        "ring": [[_square(190, 190, 210, 210), _square(200, 200, 201, 201, reverse=True)]],
+        "copy": [[_square(200, 200, 201, 201, reverse=True)]],
+        "apart": [[_square(0, 5, 100, 6)]],
+        "empty": [],
+    }
+    df = spark.createDataFrame([*polys.items(), ("none", None)], f"cd_setor string, parts {PARTS.simpleString()}")
+    got = {(r["src"], r["dst"], r["rule"]) for r in contiguity_pairs(df).collect()}
+    rook = {("base", "half"), ("inner", "ring"), ("copy", "inner"), ("copy", "ring")}
+    queen = rook | {("base", "tip"), ("base", "cross")}
+    one_way = {(a, b, "rook") for a, b in rook} | {(a, b, "queen") for a, b in queen}
+    assert got == one_way | {(b, a, rule) for a, b, rule in one_way}
+
+
+def test_contiguity_of_random_edges_equals_all_pairs(spark):
+    rng = random.Random(11)
+    triangles = {}
+    for i in range(120):
+        x, y, size = rng.randint(0, 60), rng.randint(0, 60), rng.choice([2, 3, 40 if i % 15 == 0 else 4])
+        corners = [(x + rng.randint(0, size), y + rng.randint(0, size)) for _ in range(3)]
+        triangles[f"t{i:03d}"] = [*corners, corners[0]]
+    rows = [(k, [[[{"x": float(x), "y": float(y)} for x, y in ring]]]) for k, ring in triangles.items()]
+    got = {(r["src"], r["dst"], r["rule"]) for r in contiguity_pairs(spark.createDataFrame(rows, f"cd_setor string, parts {PARTS.simpleString()}")).collect()}
+
+    turn = lambda a, b, c: (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+    edges = {k: [(a, b) for a, b in zip(ring, ring[1:]) if a != b] for k, ring in triangles.items()}
+    want = set()
+    for s, t in ((s, t) for s in edges for t in edges if s != t):
+        for a, b in edges[s]:
+            for c, d in edges[t]:
+                low = [max(min(a[i], b[i]), min(c[i], d[i])) for i in (0, 1)]
+                high = [min(max(a[i], b[i]), max(c[i], d[i])) for i in (0, 1)]
+                if low[0] <= high[0] and low[1] <= high[1] and turn(a, b, c) * turn(a, b, d) <= 0 and turn(c, d, a) * turn(c, d, b) <= 0:
+                    want.add((s, t, "queen"))
+                    if turn(a, b, c) == turn(a, b, d) == 0 and low != high:
+                        want.add((s, t, "rook"))
+    assert got == want
+
+
 def test_neighbour_stats_and_gravity_hand_case(spark):
     xs = {"A": 0.0, "B": 100.0, "C": 400.0, "D": 1000.0, "E": 2500.0, "F": 20000.0}
     vs = {"A": 10.0, "B": 20.0, "C": 30.0, "D": 40.0, "E": None, "F": 80.0}

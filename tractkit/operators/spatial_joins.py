@@ -7,7 +7,7 @@ and then applies the exact test. ``join_cells`` cuts crowded cells into parts.
 - ``knn_edges``: exact k nearest neighbours from quadtree cells that adapt to density.
 - ``radius_pairs``: all pairs within r (cells of side r, 3 x 3 blocks).
 - ``points_in_polygons``: polygons cut up by cells, exact interior test against the edges near a cell.
-- ``contiguity_pairs``: boundary segments meeting on a grid, queen and rook rules.
+- ``contiguity_pairs``: boundaries that share corners and edges by key, the rest on a grid; queen and rook rules.
 """
 
 from __future__ import annotations
@@ -195,52 +195,79 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     return points.select("pid").join(hits, "pid", "left")
 
 
-def contiguity_pairs(polygons: DataFrame, base_cell: float | None = None) -> DataFrame:
-    """Queen and rook neighbours ``(src, dst, rule)`` from boundary segments meeting on a grid.
+#: How far past its ends, in cells, an edge is placed, so that rounding never parts two edges that touch.
+SLACK = 1e-6
 
-    Queen: the boundaries share at least one point. Rook: they share a piece of
-    boundary of positive length (collinear, overlapping segments), whatever the
-    vertices along it. Segments are keyed by every cell their box touches.
+
+def crossed_cells(edges: DataFrame, scale: str, x: str, y: str, within: tuple[str, str, str, str] | None = None) -> DataFrame:
+    """Edges ``(p, q)``, ``p`` the left end, once for each cell ``(x, y)`` of side 1 / ``scale`` that they run through.
+
+    ``within`` limits the cells to a first and last column and a first and last row. A long edge takes the cells along
+    it, not those of its whole box.
     """
-    segs = polygons.select("cd_setor", F.explode(F.expr(segments_sql("parts"))).alias("s")).select(
-        "cd_setor", "s.ax", "s.ay", "s.bx", "s.by"
-    )
-    if base_cell is None:
-        med = segs.agg(F.percentile_approx(
-            F.greatest(F.abs(F.col("bx") - F.col("ax")), F.abs(F.col("by") - F.col("ay"))), 0.5
-        ).alias("m")).collect()[0]["m"]
-        base_cell = float(med or 1.0) * 2.0 or 1.0
-    c = F.lit(base_cell)
-    keyed = segs.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.least("ax", "bx") / c), F.floor(F.greatest("ax", "bx") / c))).alias("cx"),
-    ).select(
-        "*", F.explode(F.sequence(F.floor(F.least("ay", "by") / c), F.floor(F.greatest("ay", "by") / c))).alias("cy")
-    )
-    left = keyed.select(F.col("cd_setor").alias("src"), "cx", "cy", *[F.col(n).alias(f"l{n}") for n in ("ax", "ay", "bx", "by")])
-    right = keyed.select(F.col("cd_setor").alias("dst"), "cx", "cy", *[F.col(n).alias(f"r{n}") for n in ("ax", "ay", "bx", "by")])
-    j = left.join(right, ["cx", "cy"]).where(F.col("src") != F.col("dst"))
-
-    def orient(ax, ay, bx, by, px, py):
-        return f"signum(({bx} - {ax}) * ({py} - {ay}) - ({by} - {ay}) * ({px} - {ax}))"
-
-    o1 = orient("lax", "lay", "lbx", "lby", "rax", "ray")
-    o2 = orient("lax", "lay", "lbx", "lby", "rbx", "rby")
-    o3 = orient("rax", "ray", "rbx", "rby", "lax", "lay")
-    o4 = orient("rax", "ray", "rbx", "rby", "lbx", "lby")
-    box = (
-        "greatest(least(lax, lbx), least(rax, rbx)) <= least(greatest(lax, lbx), greatest(rax, rbx)) AND "
-        "greatest(least(lay, lby), least(ray, rby)) <= least(greatest(lay, lby), greatest(ray, rby))"
-    )
-    touch = f"({box}) AND {o1} * {o2} <= 0 AND {o3} * {o4} <= 0"
-    overlap_x = "least(greatest(lax, lbx), greatest(rax, rbx)) - greatest(least(lax, lbx), least(rax, rbx))"
-    overlap_y = "least(greatest(lay, lby), greatest(ray, rby)) - greatest(least(lay, lby), least(ray, rby))"
-    shared = f"{o1} = 0 AND {o2} = 0 AND ({overlap_x} > 0 OR {overlap_y} > 0)"
-    flags = j.select("src", "dst", F.expr(touch).alias("queen"), F.expr(f"({touch}) AND {shared}").alias("rook"))
-    per_pair = flags.groupBy("src", "dst").agg(F.bool_or("queen").alias("queen"), F.bool_or("rook").alias("rook"))
-    return per_pair.select(
-        "src", "dst",
-        F.explode(F.array_compact(F.array(
-            F.when(F.col("queen"), F.lit("queen")), F.when(F.col("rook"), F.lit("rook"))
-        ))).alias("rule"),
+    def steps(low: str, high: str, first: str | None, last: str | None) -> Column:
+        low, high = f"CAST(floor({low} - {SLACK}D) AS BIGINT)", f"CAST(floor({high} + {SLACK}D) AS BIGINT)"
+        if first:
+            low, high = f"greatest({low}, {first})", f"least({high}, {last})"
+        return F.explode(F.expr(f"CASE WHEN {low} <= {high} THEN sequence({low}, {high}) END"))
+
+    x0, x1, y0, y1 = within or (None,) * 4
+    height = lambda at: f"CASE WHEN _bx - _ax > 1e-3D THEN _ay + ({at} - _ax) * (_by - _ay) / (_bx - _ax)"
+    left, right = f"greatest(_ax, {x} - {SLACK}D)", f"least(_bx, {x} + 1 + {SLACK}D)"
+    scaled = edges.selectExpr("*", *(f"{end}.{axis} * {scale} AS _{name}{axis}" for end, name in (("p", "a"), ("q", "b")) for axis in "xy"))
+    placed = scaled.withColumn(x, steps("_ax", "_bx", x0, x1)).selectExpr("*", f"{height(left)} ELSE _ay END AS _from", f"{height(right)} ELSE _by END AS _to")
+    return placed.withColumn(y, steps("least(_from, _to)", "greatest(_from, _to)", y0, y1)).select(*edges.columns, x, y)
+
+
+def edge_contacts(edges: DataFrame) -> DataFrame:
+    """``(l, r, rook)``: pairs of different edges ``(p, q)`` that meet elsewhere than in a common end only.
+
+    Either an edge ends on or crosses the other, or both lie on one line and overlap (``rook``). Edges are compared
+    within grid cells. Space falls into regions, and one with n edges has about n cells.
+    """
+    longest = F.percentile_approx(F.greatest(F.expr("q.x - p.x"), F.expr("abs(q.y - p.y)")), 0.99)
+    side = 16 * float(edges.agg(longest).first()[0] or 0.0) or 1.0
+    placed = crossed_cells(edges, f"1D / {side!r}D", "rx", "ry")
+    regions = placed.groupBy("rx", "ry").agg(F.expr("CAST(ceil(sqrt(count(*))) AS BIGINT)").alias("cut"))
+    bounds = ("rx * cut", "(rx + 1) * cut - 1", "ry * cut", "(ry + 1) * cut - 1")
+    cells = cut_lineage(crossed_cells(placed.join(regions, ["rx", "ry"]), f"cut / {side!r}D", "cx", "cy", bounds))
+    keys = ["rx", "ry", "cx", "cy"]
+    left, right = (cells.select(*keys, F.struct("p", "q").alias(name)) for name in "lr")
+
+    turn = lambda e, point: f"signum(({e}.q.x - {e}.p.x) * ({point}.y - {e}.p.y) - ({e}.q.y - {e}.p.y) * ({point}.x - {e}.p.x))"
+    shared = {axis: (f"greatest(least(l.p.{axis}, l.q.{axis}), least(r.p.{axis}, r.q.{axis}))",
+                     f"least(greatest(l.p.{axis}, l.q.{axis}), greatest(r.p.{axis}, r.q.{axis}))") for axis in "xy"}
+    boxes_meet = " AND ".join(f"{low} <= {high}" for low, high in shared.values())
+    touching = f"{boxes_meet} AND {turn('l', 'r.p')} * {turn('l', 'r.q')} <= 0 AND {turn('r', 'l.p')} * {turn('r', 'l.q')} <= 0"
+    overlapping = f"{turn('l', 'r.p')} = 0 AND {turn('l', 'r.q')} = 0 AND (" + " OR ".join(f"{low} < {high}" for low, high in shared.values()) + ")"
+    common_end = "l.p = r.p OR l.p = r.q OR l.q = r.p OR l.q = r.q"
+    met = join_cells(left, right, keys).where(F.expr(f"l < r AND {touching} AND ({overlapping} OR NOT ({common_end}))"))
+    return met.select("l", "r", F.expr(overlapping).alias("rook")).distinct()
+
+
+def contiguity_pairs(polygons: DataFrame) -> DataFrame:
+    """Queen and rook neighbours ``(src, dst, rule)`` of polygons ``(cd_setor, parts)``.
+
+    Queen: the boundaries share at least one point. Rook: they share a piece of boundary of positive length, whatever
+    the vertices along it. Equal corners and equal edges meet by key. Only what they leave, an edge that ends
+    on, crosses or partly covers another, is searched for on a grid, where each edge stands once however many
+    polygons have it. Pairs that do not touch are never shuffled.
+    """
+    ends = ("struct(e.ax AS x, e.ay AS y)", "struct(e.bx AS x, e.by AS y)")
+    owners = cut_lineage(
+        polygons.select("cd_setor", F.explode(F.expr(segments_sql("parts"))).alias("e"))
+        .selectExpr("cd_setor", f"least({', '.join(ends)}) AS p", f"greatest({', '.join(ends)}) AS q").distinct()
     )
+    corners = owners.select("cd_setor", F.explode(F.array("p", "q")).alias("p")).distinct()
+
+    def sharing(table: DataFrame, keys: list[str], rook: bool) -> DataFrame:
+        others = table.withColumnRenamed("cd_setor", "b")
+        return table.withColumnRenamed("cd_setor", "a").join(others, keys).where("a < b").select("a", "b", F.lit(rook).alias("rook"))
+
+    owner_of = lambda edge, name: owners.select(F.struct("p", "q").alias(edge), F.col("cd_setor").alias(name))
+    met = edge_contacts(owners.select("p", "q").distinct()).join(owner_of("l", "a"), "l").join(owner_of("r", "b"), "r").where("a <> b")
+    found = sharing(corners, ["p"], False).unionByName(sharing(owners, ["p", "q"], True)).unionByName(met.select("a", "b", "rook"))
+    pairs = found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.bool_or("rook").alias("rook"))
+    both_ways = pairs.select("rook", F.inline(F.expr("array(struct(a AS src, b AS dst), struct(b AS src, a AS dst))")))
+    rules = F.when(F.col("rook"), F.array(F.lit("queen"), F.lit("rook"))).otherwise(F.array(F.lit("queen")))
+    return both_ways.select("src", "dst", F.explode(rules).alias("rule"))
