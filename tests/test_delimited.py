@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from tractkit.plans.silver import convert_new_files, silver_from_delimited
+from tractkit.sources.delimited import file_dialects, read_delimited
 
 
 def _write(path, text, encoding):
@@ -29,3 +30,24 @@ def test_latin1_and_utf8_files_become_one_typed_theme(spark):
     paths = [os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")]
     assert set(convert_new_files(spark, "income", paths, catalog, out).values()) == {"written"}
     assert set(convert_new_files(spark, "income", paths, catalog, out).values()) == {"skipped"}
+
+
+def test_folder_of_mixed_separators_loads_as_one_table(spark, tmp_path):
+    # Made-up rows with decimal commas, separators, quotes and line ends inside cells.
+    rows = [("1", "-23,5", 'say "a;b", c\td'), ("2", "-46,25", " spaced "), ("3", "0,5", None), ("4", "1,5", "two\nlines"), ("5", "2,5", "ç")]
+    for i, (sep, encoding) in enumerate([(";", "utf-8"), (",", "latin-1"), ("\t", "utf-8"), ("|", "utf-8")]):
+        for part, few in enumerate((rows, rows[1:3])):
+            columns = [0, 1, 2] if part == 0 else [2, 0, 1]
+            cell = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if any(c in v for c in (sep, '"', "\n")) else v
+            table = [("id", "lat", "note"), *few]
+            text = "".join(sep.join(cell(row[c]) for c in columns) + "\r\n" for row in table)
+            _write(tmp_path / f"{i}-{part}.csv", text, encoding)
+    _write(tmp_path / "single.csv", "id\n9\n", "utf-8")
+    _write(tmp_path / "blank.csv", "", "utf-8")
+
+    found = {r["path"].rsplit("/", 1)[1]: r for r in file_dialects(spark, str(tmp_path)).collect()}
+    assert {name[0]: r["separator"] for name, r in found.items() if "-" in name} == {"0": ";", "1": ",", "2": "\t", "3": "|"}
+    assert found["1-0.csv"]["encoding"] == "ISO-8859-1" and found["0-0.csv"]["multi_line"] and not found["0-1.csv"]["multi_line"]
+    got = read_delimited(spark, str(tmp_path), keep_separator=True).select("separator", "id", "lat", "note").collect()
+    want = [(sep, *row) for sep in ";,\t|" for row in [*rows, *rows[1:3]]] + [(";", "9", None, None)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))

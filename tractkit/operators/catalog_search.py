@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def search_terms(catalog: DataFrame, terms: list[str]) -> DataFrame:
-    """Catalog rows whose lower-cased code or description contains a lower-cased term, one row per hit and term.
+def search_terms(
+    catalog: DataFrame, terms: list[str], columns: tuple[str, ...] = ("code", "description"), without: tuple[str, ...] = ()
+) -> DataFrame:
+    """Catalog rows with a term in any of ``columns``, whatever its case, one row per hit and term.
 
-    Each row is paired with the fixed term list by a generator, not a join, so the
-    work stays a single narrow pass over the catalog.
+    A row with any of the words ``without`` in those columns is no hit. Each row is paired with the fixed term list by
+    a generator, not a join, so the work stays a single narrow pass over the catalog.
     """
-    t = F.col("_term")
-    hit = F.coalesce(F.lower(F.col("code")).contains(F.lower(t)), F.lit(False)) | F.coalesce(
-        F.lower(F.col("description")).contains(F.lower(t)), F.lit(False)
-    )
+    def holds(term: Column) -> Column:
+        return reduce(Column.__or__, (F.coalesce(F.lower(F.col(c)).contains(F.lower(term)), F.lit(False)) for c in columns))
+
+    left_out = reduce(Column.__or__, (holds(F.lit(word)) for word in without), F.lit(False))
     return (
-        catalog.select("*", F.explode(F.array(*[F.lit(x) for x in terms])).alias("_term"))
-        .where(hit)
+        catalog.where(~left_out).select("*", F.explode(F.array(*[F.lit(x) for x in terms])).alias("_term"))
+        .where(holds(F.col("_term")))
         .select("sheet_no", "row_no", F.col("_term").alias("term"), "code", "description")
     )
 

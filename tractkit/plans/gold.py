@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tractkit.functions.sql import div_sql
 from tractkit.operators.indicators import (
@@ -88,11 +89,12 @@ def market_potential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_gold(spark: SparkSession, data_dir: str, out_path: str) -> int:
-    """Writes gold (every column of the written wide table and the expert indicators) and returns the row count."""
+    """Writes gold (every column of the written wide table and the expert indicators) and returns the row count, taken during the write."""
     require_unique_keys(spark, data_dir, ("basic", "demography", *GOLD_THEMES))
     gold = named_layer(spark, data_dir, gold_frame(spark, data_dir), [*WIDE_COLUMNS, *EXPERT_COLUMNS])
-    write_table(gold, out_path)
-    return spark.read.parquet(out_path).count()
+    written = Observation("gold rows")
+    write_table(gold.observe(written, F.count(F.lit(1)).alias("n")), out_path)
+    return written.get["n"]
 
 
 def write_gold_prototype(spark: SparkSession, data_dir: str, out_path: str) -> str:

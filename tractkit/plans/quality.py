@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractkit.functions.text import tract_key_from_double
@@ -156,14 +156,18 @@ def theme_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes of the feature key set, the repaired mesh key set and their overlaps, in one full outer join."""
+def compared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(k, _f, _m)``: every tract key of the features or the mesh, and marks (else NULL) for where it occurs."""
     basic = raw_theme(spark, data_dir, "basic").select(F.trim("CD_SETOR").alias("k")).distinct()
     demog = raw_theme(spark, data_dir, "demography").select(F.trim("CD_setor").alias("k")).distinct()
     features = basic.join(demog, "k", "left_semi").withColumn("_f", F.lit(1))
     mesh = mesh_keys(spark, data_dir).distinct().withColumn("_m", F.lit(1))
-    both = features.join(mesh, "k", "full_outer")
-    return both.agg(
+    return features.join(mesh, "k", "full_outer")
+
+
+def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the feature key set, the repaired mesh key set and their overlaps, in one full outer join."""
+    return compared_keys(spark, data_dir).agg(
         F.count_if(F.col("_f").isNotNull()).cast("bigint").alias("n_features"),
         F.count_if(F.col("_m").isNotNull()).cast("bigint").alias("n_mesh"),
         F.count_if(F.col("_f").isNotNull() & F.col("_m").isNotNull()).cast("bigint").alias("n_both"),
@@ -172,6 +176,15 @@ def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_keys(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """``(side, k)``: the ``n`` smallest keys that only the features or only the mesh have, to see how they are written."""
+    alone = compared_keys(spark, data_dir).where("_f IS NULL OR _m IS NULL").select(
+        F.when(F.col("_f").isNull(), "mesh").otherwise("features").alias("side"), "k"
+    )
+    first = F.row_number().over(Window.partitionBy("side").orderBy("k"))
+    return alone.withColumn("_n", first).where(F.col("_n") <= n).drop("_n")
+
+
 SEARCH_TERMS = ["alfabetizadas", "banheiro", "ÓBITOS", "cor ou raça"]
 
 

@@ -51,9 +51,16 @@ def screen_social_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.where(F.col("mortality_hh") | F.col("high_inequality"))
 
 
+POTENTIAL = "expert_econ_consumption_potential_index"
+
+
+def frontier_and_neighbours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The five-neighbour graph, and the tracts whose consumption potential contrasts with it."""
+    edges, values, stats = _k5(spatial_tracts(spark, data_dir), {"potential": POTENTIAL})
+    moran = local_moran(stats, global_moments(values))
+    return edges, moran.where(F.col("quadrant").isin(2, 4)).select("cd_setor", F.col("quadrant").cast("int"))
+
+
 def screen_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption potential low among high (2) or high among low (4) on the five-neighbour graph."""
-    tracts = spatial_tracts(spark, data_dir)
-    _, values, stats = _k5(tracts, {"potential": "expert_econ_consumption_potential_index"})
-    moran = local_moran(stats, global_moments(values))
-    return moran.where(F.col("quadrant").isin(2, 4)).select("cd_setor", F.col("quadrant").cast("int"))
+    return frontier_and_neighbours(spark, data_dir)[1]

@@ -87,7 +87,7 @@ def named_theme(raw: DataFrame, theme: str, names: dict[str, str]) -> DataFrame:
 
 
 def silver_from_delimited(
-    spark: SparkSession, theme: str, paths: list[str] | str, catalog: DataFrame, sep: str = ";"
+    spark: SparkSession, theme: str, paths: list[str] | str, catalog: DataFrame, sep: str | None = None
 ) -> DataFrame:
     """A theme delivered as raw delimited files (UTF-8 or Latin-1) to its catalog-named silver table."""
     raw = read_delimited(spark, paths, sep).drop("source_file")
@@ -95,7 +95,7 @@ def silver_from_delimited(
 
 
 def convert_new_files(
-    spark: SparkSession, theme: str, paths: list[str], catalog: DataFrame, out_dir: str, sep: str = ";"
+    spark: SparkSession, theme: str, paths: list[str], catalog: DataFrame, out_dir: str, sep: str | None = None
 ) -> dict[str, str]:
     """Converts each raw file whose finished output does not exist yet; finished ones are skipped.
 
