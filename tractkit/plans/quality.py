@@ -126,36 +126,6 @@ def tract_frame_theme(spark: SparkSession, data_dir: str, theme: str) -> DataFra
     return load_typed_themes(spark, data_dir, [theme])[theme]
 
 
-# Subject themes of published columns and the name fragments that place a column in them.
-THEME_FRAGMENTS = {
-    "demography": ["pop_", "demog", "sexo", "densidade_demografica"],
-    "income": ["renda", "massa", "rendimento", "econ"],
-    "health": ["health"],
-    "family": ["family"],
-    "education": ["edu", "alfabet"],
-    "sanitation": ["agua", "esgoto", "lixo", "saneamento", "child_vuln"],
-    "housing": ["domicil", "banheiro", "moradores"],
-}
-
-
-def theme_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published feature columns per subject theme, from the schemas of the wide and gold tables."""
-    names = sorted(
-        (set(build_wide_table(spark, data_dir).columns) | set(build_gold_table(spark, data_dir).columns)) - {"cd_setor"}
-    )
-    cols = spark.createDataFrame([(n,) for n in names], "name string")
-    rules = F.array(*[
-        F.struct(F.lit(theme).alias("theme"), F.array(*[F.lit(f) for f in frags]).alias("frags"))
-        for theme, frags in THEME_FRAGMENTS.items()
-    ])
-    return (
-        cols.select("name", F.inline(rules))
-        .where(F.exists("frags", lambda f: F.lower(F.col("name")).contains(f)))
-        .groupBy("theme")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_columns"))
-    )
-
-
 def compared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(k, _f, _m)``: every tract key of the features or the mesh, and marks (else NULL) for where it occurs."""
     basic = raw_theme(spark, data_dir, "basic").select(F.trim("CD_SETOR").alias("k")).distinct()
