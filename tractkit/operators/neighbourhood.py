@@ -172,12 +172,3 @@ def gravity(pairs: DataFrame, masses: list[str], radii: list[float], beta: float
             voided = F.count_if(inside & F.col(mass).isNull()) > 0
             aggs.append(F.when(voided, F.lit(None)).otherwise(F.coalesce(total, F.lit(0.0))).alias(f"gravity_{mass}_{int(r)}m"))
     return pairs.groupBy(F.col("src").alias("cd_setor")).agg(*aggs)
-
-
-def buffer_sums(pairs: DataFrame, masses: dict[str, str], radii: dict[str, float]) -> DataFrame:
-    """Undecayed sums of masses (NULL as 0) within each radius."""
-    aggs = [
-        F.coalesce(F.sum(F.when(F.col("dist") <= F.lit(r), F.coalesce(F.col(col), F.lit(0.0)))), F.lit(0.0)).alias(f"{name}_{label}")
-        for name, col in masses.items() for label, r in radii.items()
-    ]
-    return pairs.groupBy(F.col("src").alias("cd_setor")).agg(*aggs)

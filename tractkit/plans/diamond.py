@@ -25,7 +25,7 @@ from tractkit.plans.spatial import (
 )
 from tractkit.plans.gold import expert_demography_indicators, gold_frame
 from tractkit.plans.quality import mesh_keys
-from tractkit.session import cut_lineage
+from tractkit.session import cut_lineage, store_columns
 from tractkit.sources.sinks import write_table
 
 # Spatial statistics published per target and k, and the statistic each column name carries.
@@ -36,8 +36,12 @@ DIAMOND_STATS = {
 
 
 def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold columns of S plus, per non-constant target and k, the seven statistics; gravity; spacing."""
-    tracts = spatial_tracts(spark, data_dir)
+    """Gold columns of S plus, per non-constant target and k, the seven statistics; gravity; spacing.
+
+    The themes are joined once: the gold layer is stored, and both the statistics and the result read it there.
+    """
+    stored = store_columns(gold_frame(spark, data_dir), "gold")
+    tracts = spatial_tracts(spark, data_dir, stored)
     edges = knn_edges(projected_points(tracts), max(KS))
     all_values = long_values(tracts, TARGETS)
     varying = [r["target"] for r in constant_targets(all_values).where(~F.col("is_constant")).collect()]
@@ -60,7 +64,7 @@ def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     points = tracts.selectExpr("cd_setor AS id", "x_m AS x", "y_m AS y",
                                *[f"{e} AS {m}" for m, e in GRAVITY_MASSES.items()])
     grav = gravity(radius_pairs(points, max(RADII), payload=list(GRAVITY_MASSES)), list(GRAVITY_MASSES), RADII)
-    base = gold_frame(spark, data_dir).join(tracts.select("cd_setor"), "cd_setor", "left_semi")
+    base = stored.join(tracts.select("cd_setor"), "cd_setor", "left_semi")
     return base.join(wide, "cd_setor", "left").join(grav, "cd_setor", "left").join(spacing, "cd_setor", "left")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractkit.functions.sql import ident
+from tractkit.operators.buffers import sums_within
 from tractkit.operators.geometry import project_parts_sql, with_centroid
 from tractkit.operators.indicators import EXPERT_COLUMNS
 from tractkit.operators.neighbourhood import (
-    buffer_sums,
     constant_targets,
     drop_constant,
     global_moments,
@@ -62,17 +62,16 @@ SPATIAL_COLUMNS = [
 ]
 
 
-def spatial_tracts(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
+def spatial_tracts(spark: SparkSession, data_dir: str, gold: DataFrame | None = None) -> DataFrame:
     """S: gold tracts that have a polygon, with both centroids.
 
-    By default only the columns the spatial jobs read are kept and the result is
+    Only the columns the spatial jobs read are kept and the result is
     checkpointed, so the several passes of a spatial job (neighbour search,
     statistics, permutation draws) read a narrow written table instead of
-    recomputing the gold joins. ``full`` keeps every gold column, unmaterialised.
+    recomputing the gold joins. A job that has stored the gold layer passes it in.
     """
-    if full:
-        return gold_frame(spark, data_dir).join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
-    gold = gold_frame(spark, data_dir, codes=GOLD_CODES | {c.upper() for c in SPATIAL_COLUMNS if c.startswith("V")})
+    if gold is None:
+        gold = gold_frame(spark, data_dir, codes=GOLD_CODES | {c.upper() for c in SPATIAL_COLUMNS if c.startswith("V")})
     joined = gold.join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
     wanted = ["cd_setor", "lon_c", "lat_c", "x_m", "y_m"]
     for c in [*(e.strip("`") for e in TARGETS.values()), *SPATIAL_COLUMNS]:
@@ -163,12 +162,13 @@ def buffer_sums_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "cd_setor AS id", "x_m AS x", "y_m AS y", "massa_salarial_total AS wage_mass", "V0001 AS pop",
         "(coalesce(V01034, 0D) + coalesce(V01035, 0D) + coalesce(V01036, 0D)) AS youth_pop",
     )
-    pairs = radius_pairs(points, 2000.0, payload=["wage_mass", "pop", "youth_pop"])
-    sums = buffer_sums(
-        pairs, {"expert_market_gravity_wage_mass": "wage_mass", "expert_market_gravity_pop": "pop",
-                "expert_market_gravity_youth_pop": "youth_pop"}, {"1km": 1000.0, "2km": 2000.0},
-    )
-    return sums.select(
+    near = [
+        sums_within(points, ["wage_mass", "pop", "youth_pop"], r).select(
+            F.col("id").alias("cd_setor"), *[F.col(m).alias(f"expert_market_gravity_{m}_{label}") for m in ("wage_mass", "pop", "youth_pop")]
+        )
+        for label, r in (("1km", 1000.0), ("2km", 2000.0))
+    ]
+    return near[0].join(near[1], "cd_setor").select(
         "cd_setor",
         *[f"expert_market_gravity_{m}_{r}" for m in ("wage_mass", "pop", "youth_pop") for r in ("1km", "2km")],
     )
