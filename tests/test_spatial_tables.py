@@ -6,7 +6,7 @@ import struct
 import numpy as np
 import pytest
 
-from tractkit.plans import maps, spatial
+from tractkit.plans import maps, places, profile, register, spatial
 
 
 def _wkb_parts(buf):
@@ -158,19 +158,62 @@ def _on_ring(px, py, ring):
     return False
 
 
+def _containing(mesh_parts, lon, lat):
+    if lon is None or lat is None or math.isnan(lon) or math.isnan(lat):
+        return None
+    for key, parts in mesh_parts.items():
+        if any(_on_ring(lon, lat, ring) for part in parts for ring in part):
+            continue
+        if any(_inside_ring(lon, lat, p[0]) and not any(_inside_ring(lon, lat, h) for h in p[1:]) for p in parts):
+            return key
+    return None
+
+
 def test_locate_points(spark, sf001, duck, mesh_parts):
     reqs = duck.sql("SELECT request_id, longitude, latitude FROM site_requests").fetchall()
     got = {r["request_id"]: r["cd_setor"] for r in maps.locate_points(spark, sf001).collect()}
     for rid, lon, lat in reqs:
-        want = None
-        if lon is not None and lat is not None and not (math.isnan(lon) or math.isnan(lat)):
-            for key, parts in mesh_parts.items():
-                if any(_on_ring(lon, lat, ring) for part in parts for ring in part):
-                    continue
-                if any(_inside_ring(lon, lat, p[0]) and not any(_inside_ring(lon, lat, h) for h in p[1:]) for p in parts):
-                    want = key
-                    break
-        assert got[rid] == want, rid
+        assert got[rid] == _containing(mesh_parts, lon, lat), rid
+
+
+def test_profiles_are_those_of_the_tract_around_a_request(spark, sf001, mesh_parts):
+    got = {}
+    for r in profile.profile_locations(spark, sf001).collect():
+        got.setdefault((r["request_id"], r["cd_setor"]), {})[r["feature"]] = (r["value"], r["district_mean"], r["value_scaled"], r["district_scaled"])
+    want = {}
+    for r in profile.district_relative_profile(spark, sf001).collect():
+        want.setdefault(r["cd_setor"], {})[r["feature"]] = (r["value"], r["district_mean"], r["value_scaled"], r["district_scaled"])
+    requests = register.geocode_requests(spark, sf001).collect()
+    assert len(got) == len(requests)
+    for r in requests:
+        tract = _containing(mesh_parts, r["longitude"], r["latitude"])
+        found = got[r["request_id"], tract]
+        assert found.keys() == want.get(tract, {None: None}).keys()
+        for feature, values in want.get(tract, {}).items():
+            assert [x is None for x in found[feature]] == [x is None for x in values]
+            assert [x or 0.0 for x in found[feature]] == pytest.approx([x or 0.0 for x in values], rel=1e-9)
+
+
+def test_people_are_spread_over_household_addresses(spark, sf001, duck):
+    number = "try_cast(replace({}, ',', '.') AS DOUBLE)"
+    homes = duck.sql(
+        f"SELECT DISTINCT ON (COD_UNICO_ENDERECO) trim(COD_SETOR) AS tract, {number.format('LONGITUDE')} AS lon, {number.format('LATITUDE')} AS lat "
+        f"FROM address_records WHERE trim(COD_ESPECIE) = '1' AND NUM_CEP IS NOT NULL AND {number.format('LONGITUDE')} IS NOT NULL AND {number.format('LATITUDE')} IS NOT NULL"
+    ).fetchall()
+    people = dict(duck.sql(f"SELECT trim(CD_SETOR), max({number.format('v0001')}) FROM census_basic GROUP BY 1").fetchall())
+    at = {}
+    for tract, lon, lat in homes:
+        x, y = _poly(lon, lat)
+        at.setdefault(tract, []).append((x // 1000, y // 1000))
+    centre = {r["cd_setor"]: (r["x_m"] // 1000, r["y_m"] // 1000) for r in spatial.tract_centroids(spark, sf001).collect()}
+    want = {}
+    for tract, n in people.items():
+        cells = at.get(tract) or [centre.get(tract, (None, None))]
+        for cell in cells if n else []:
+            want[cell] = want.get(cell, 0.0) + n / len(cells)
+    got = {(r["cell_x"], r["cell_y"]): r["people"] for r in places.population_grid(spark, sf001).collect()}
+    off = sum(abs(got.get(c, 0.0) - want.get(c, 0.0)) for c in got.keys() | want.keys())
+    assert off < 0.001 * sum(want.values())  # a point within centimetres of a cell's edge may fall on either side
 
 
 def _segments(parts):

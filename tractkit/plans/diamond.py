@@ -18,6 +18,7 @@ from tractkit.plans.spatial import (
     HEAVY_PERMUTATIONS,
     KS,
     RADII,
+    SEED,
     TARGETS,
     _significance,
     projected_points,
@@ -35,9 +36,11 @@ DIAMOND_STATS = {
 }
 
 
-def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def diamond_frame(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, list[str]]:
     """Gold columns of S plus, per non-constant target and k, the seven statistics; gravity; spacing.
 
+    Also returns the names of the spatial columns. ``seed`` fixes the draws of the significance test.
+
     The themes are joined once: the gold layer is stored, and both the statistics and the result read it there.
     """
     stored = store_columns(gold_frame(spark, data_dir), "gold")
@@ -47,7 +50,7 @@ def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     varying = [r["target"] for r in constant_targets(all_values).where(~F.col("is_constant")).collect()]
     values = drop_constant(all_values)
     stats = neighbour_stats(edges, values, KS)
-    tested = cut_lineage(_significance(stats, values, HEAVY_PERMUTATIONS))
+    tested = cut_lineage(_significance(stats, values, HEAVY_PERMUTATIONS, seed))
     cells = tested.select(
         "cd_setor", F.concat("target", F.lit("_k"), F.col("k").cast("string")).alias("cell"),
         *[F.col(src).cast("double").alias(name) for name, src in DIAMOND_STATS.items()],
@@ -65,15 +68,16 @@ def diamond_frame(spark: SparkSession, data_dir: str) -> DataFrame:
                                *[f"{e} AS {m}" for m, e in GRAVITY_MASSES.items()])
     grav = gravity(radius_pairs(points, max(RADII), payload=list(GRAVITY_MASSES)), list(GRAVITY_MASSES), RADII)
     base = stored.join(tracts.select("cd_setor"), "cd_setor", "left_semi")
-    return base.join(wide, "cd_setor", "left").join(grav, "cd_setor", "left").join(spacing, "cd_setor", "left")
+    names = [c for part in (wide, grav, spacing) for c in part.columns if c != "cd_setor"]
+    return base.join(wide, "cd_setor", "left").join(grav, "cd_setor", "left").join(spacing, "cd_setor", "left"), names
 
 
 def build_diamond_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diamond_frame(spark, data_dir)
+    return diamond_frame(spark, data_dir)[0]
 
 
 def write_diamond(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    return write_table(diamond_frame(spark, data_dir), out_path)
+    return write_table(diamond_frame(spark, data_dir)[0], out_path)
 
 
 SEGMENT_FEATURES = [t for t in TARGETS if t.startswith("expert_")]
