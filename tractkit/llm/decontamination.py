@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractkit.llm.expressions import bind, lower_ascii, sha256_of
+from tractkit.llm.row_ids import fill_ids, given_columns
 from tractkit.session import cut_lineage
 from tractkit.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no window with the benchmark, with all their columns."""
-    names = documents.columns
-    found = contamination(documents, benchmark).where("n_hit > 0").select("doc_id")
-    return documents.join(found, "doc_id", "left_anti").select(names)
+    """The documents that share no window with the benchmark, with all their columns; rows without a doc_id are judged too."""
+    filled = fill_ids(documents)
+    found = contamination(filled, benchmark).where("n_hit > 0").select("doc_id")
+    return filled.join(found, "doc_id", "left_anti").select(given_columns(documents.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractkit.llm.expressions import find_all, sha256_of
+from tractkit.llm.row_ids import fill_ids, given_columns
 from tractkit.session import cut_lineage
 from tractkit.sources.tables import read_table
 
@@ -106,9 +107,13 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
-    """All documents with their columns, secrets replaced in the text and ``n_chars`` brought up to date."""
-    found = scan_secrets(documents).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
-    joined = documents.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
+    """All documents with their columns, secrets replaced in the text and ``n_chars`` brought up to date.
+
+    Rows without a doc_id are redacted like all others.
+    """
+    filled = fill_ids(documents)
+    found = scan_secrets(filled).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
+    joined = filled.select("doc_id", F.struct(*given_columns(documents.columns)).alias("row")).join(found, "doc_id", "left")
     clean = F.col("spans").isNull()
     text = F.when(clean, F.col("row.text")).otherwise(redact(F.col("row.text"), F.col("spans")))
     size = F.when(clean, F.col("row.n_chars")).otherwise(F.char_length(text)) if "n_chars" in documents.columns else None

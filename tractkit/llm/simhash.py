@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tractkit.llm.arrow import map_slices
 from tractkit.llm.components import connected_components
 from tractkit.llm.expressions import bind, spaced_words
+from tractkit.llm.row_ids import fill_ids, given_columns
 from tractkit.session import cut_lineage
 from tractkit.sources.tables import read_table
 
@@ -135,7 +136,11 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_of_component(documents: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of every component, with all its columns."""
-    names = documents.columns
-    found = near_duplicates(documents).where("doc_id <> component_id").select("doc_id")
-    return documents.join(found, "doc_id", "left_anti").select(names)
+    """The document with the smallest doc_id of every component, with all its columns.
+
+    Rows without a doc_id come after all others; of those with equal texts one is looked at.
+    """
+    unnamed = documents.where("doc_id IS NULL").dropDuplicates(["text"])
+    filled = fill_ids(documents.where("doc_id IS NOT NULL").unionByName(unnamed))
+    found = near_duplicates(filled).where("doc_id <> component_id").select("doc_id")
+    return filled.join(found, "doc_id", "left_anti").select(given_columns(documents.columns))
