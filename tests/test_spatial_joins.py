@@ -118,6 +118,19 @@ def test_contiguity_by_partial_edges_crossings_and_corners(spark):
     assert got == one_way | {(b, a, rule) for a, b, rule in one_way}
 
 
+def _copied_tables(df):
+    """The keys of the tables that the plan gathers on the driver to copy them to every task."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "BroadcastExchange" in line]
+
+
+def test_contiguity_copies_no_table_to_every_task(spark):
+    corners = ", ".join(f"struct(double(id + {x}) AS x, double({y}) AS y)" for x, y in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0)))
+    pairs = contiguity_pairs(spark.range(2).selectExpr("string(id) AS cd_setor", f"array(array(array({corners}))) AS parts"))
+    assert _copied_tables(pairs) == []
+    assert pairs.count() == 4
+
+
 def test_contiguity_of_random_edges_equals_all_pairs(spark):
     rng = random.Random(11)
     triangles = {}

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractkit.operators.geometry import bbox_sql, segments_sql, strictly_within_sql
+from tractkit.operators.joins import sorted_join
 from tractkit.session import cut_lineage
 
 _OFFSETS = "array(" + ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx in (-1, 0, 1) for dy in (-1, 0, 1)) + ")"
@@ -41,11 +42,11 @@ def join_cells(probe: DataFrame, build: DataFrame, keys: list[str], cell_rows: i
     """
     crowded = build.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("_parts")).where("_parts > 1")
     if crowded.isEmpty():
-        return probe.join(build, keys)
+        return sorted_join(probe, build, keys)
     parts = F.coalesce(F.col("_parts"), F.lit(1))
     dealt = build.join(crowded, keys, "left").select(*build.columns, F.pmod(F.xxhash64(*build.columns), parts).cast("int").alias("_part"))
     sent = probe.join(crowded, keys, "left").select(*probe.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
-    return sent.join(dealt, [*keys, "_part"]).drop("_part")
+    return sorted_join(sent, dealt, [*keys, "_part"]).drop("_part")
 
 
 #: Levels of the quadtree; a cell of level j has 1 / 2^j of the extent's side.
@@ -84,7 +85,7 @@ def neighbour_candidates(probes: DataFrame, points: DataFrame) -> DataFrame:
     )
     asked = around(probes.select("level", F.col("id").alias("src"), "x", "y", cell("fx").alias("px"), cell("fy").alias("py")), F.col("px"), F.col("py"))
     d2 = F.pow(F.col("x") - F.col("bx"), 2) + F.pow(F.col("y") - F.col("by"), 2)
-    return asked.join(build, ["level", "cx", "cy"]).where("src <> dst").select("src", "dst", "level", d2.alias("d2"))
+    return sorted_join(asked, build, ["level", "cx", "cy"]).where("src <> dst").select("src", "dst", "level", d2.alias("d2"))
 
 
 def knn_edges(points: DataFrame, k: int) -> DataFrame:
@@ -116,7 +117,7 @@ def knn_edges(points: DataFrame, k: int) -> DataFrame:
         found = cut_lineage(ranked.withColumn("resolved", (F.col("level") == 0) | near))
         done.append(found.where("resolved").select("src", "dst", F.col("rank").cast("int"), F.sqrt("d2").alias("dist")))
         resolved = found.where("resolved").select(F.col("src").alias("id")).distinct()
-        pending = cut_lineage(pending.where("level > 0").join(resolved, "id", "left_anti").withColumn("level", F.col("level") - 1))
+        pending = cut_lineage(sorted_join(pending.where("level > 0"), resolved, "id", "left_anti").withColumn("level", F.col("level") - 1))
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, done)
 
@@ -230,7 +231,7 @@ def edge_contacts(edges: DataFrame) -> DataFrame:
     placed = crossed_cells(edges, f"1D / {side!r}D", "rx", "ry")
     regions = placed.groupBy("rx", "ry").agg(F.expr("CAST(ceil(sqrt(count(*))) AS BIGINT)").alias("cut"))
     bounds = ("rx * cut", "(rx + 1) * cut - 1", "ry * cut", "(ry + 1) * cut - 1")
-    cells = cut_lineage(crossed_cells(placed.join(regions, ["rx", "ry"]), f"cut / {side!r}D", "cx", "cy", bounds))
+    cells = cut_lineage(crossed_cells(sorted_join(placed, regions, ["rx", "ry"]), f"cut / {side!r}D", "cx", "cy", bounds))
     keys = ["rx", "ry", "cx", "cy"]
     left, right = (cells.select(*keys, F.struct("p", "q").alias(name)) for name in "lr")
 
@@ -262,10 +263,11 @@ def contiguity_pairs(polygons: DataFrame) -> DataFrame:
 
     def sharing(table: DataFrame, keys: list[str], rook: bool) -> DataFrame:
         others = table.withColumnRenamed("cd_setor", "b")
-        return table.withColumnRenamed("cd_setor", "a").join(others, keys).where("a < b").select("a", "b", F.lit(rook).alias("rook"))
+        return sorted_join(table.withColumnRenamed("cd_setor", "a"), others, keys).where("a < b").select("a", "b", F.lit(rook).alias("rook"))
 
     owner_of = lambda edge, name: owners.select(F.struct("p", "q").alias(edge), F.col("cd_setor").alias(name))
-    met = edge_contacts(owners.select("p", "q").distinct()).join(owner_of("l", "a"), "l").join(owner_of("r", "b"), "r").where("a <> b")
+    contacts = edge_contacts(owners.select("p", "q").distinct())
+    met = sorted_join(sorted_join(contacts, owner_of("l", "a"), "l"), owner_of("r", "b"), "r").where("a <> b")
     found = sharing(corners, ["p"], False).unionByName(sharing(owners, ["p", "q"], True)).unionByName(met.select("a", "b", "rook"))
     pairs = found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.bool_or("rook").alias("rook"))
     both_ways = pairs.select("rook", F.inline(F.expr("array(struct(a AS src, b AS dst), struct(b AS src, a AS dst))")))
