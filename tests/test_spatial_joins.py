@@ -176,6 +176,14 @@ def test_neighbour_stats_and_gravity_hand_case(spark):
     assert grav["F"]["gravity_m_2000m"] == pytest.approx(80.0)
 
 
+def test_neighbour_stats_copy_no_table_to_every_task(spark):
+    edges = spark.range(4).selectExpr("string(id) AS src", "string((id + 1) % 4) AS dst", "1 AS rank", "1D AS dist")
+    values = long_values(spark.range(4).selectExpr("string(id) AS cd_setor", "double(id) AS m"), {"m": "m"})
+    stats = neighbour_stats(edges, values, (1,))
+    assert _copied_tables(stats) == []
+    assert {(r["cd_setor"], r["lag"]) for r in stats.collect()} == {("0", 1.0), ("1", 2.0), ("2", 3.0), ("3", 0.0)}
+
+
 def test_joins_stay_exact_when_a_third_of_points_share_one_spot(spark):
     rng = random.Random(9)
     hot = [(f"h{i:03d}", 500.0 + rng.choice([0.0, 0.5]), 500.0) for i in range(150)]

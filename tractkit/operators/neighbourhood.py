@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractkit.operators.joins import sorted_join
 from tractkit.session import cut_lineage
 
 EPS = 1e-6
@@ -41,7 +42,7 @@ def drop_constant(values: DataFrame) -> DataFrame:
 def neighbour_stats(edges: DataFrame, values: DataFrame, ks: tuple[int, ...]) -> DataFrame:
     """Per tract, target and k: v, lag, hetero, inequality, isolation, zscore, avg_dist."""
     nbr = values.select(F.col("cd_setor").alias("dst"), "target", F.col("v").alias("vn"))
-    joined = edges.select("src", "dst", "rank", "dist").join(nbr, "dst")
+    joined = sorted_join(edges.select("src", "dst", "rank", "dist"), nbr, "dst")
     aggs = []
     for k in ks:
         inside = F.col("rank") <= k
@@ -60,7 +61,7 @@ def neighbour_stats(edges: DataFrame, values: DataFrame, ks: tuple[int, ...]) ->
         ])),
     )
     own = values.select("cd_setor", "target", "v")
-    out = per_k.join(own, ["cd_setor", "target"])
+    out = sorted_join(per_k, own, ["cd_setor", "target"])
     return out.select(
         "cd_setor", "target", F.col("k").cast("int").alias("k"), "v", "lag", "hetero",
         F.coalesce(F.try_divide(F.col("hetero"), F.col("lag") + F.lit(EPS)), F.lit(0.0)).alias("inequality"),

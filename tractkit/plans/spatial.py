@@ -9,6 +9,7 @@ from tractkit.functions.sql import ident
 from tractkit.operators.buffers import sums_within
 from tractkit.operators.geometry import project_parts_sql, with_centroid
 from tractkit.operators.indicators import EXPERT_COLUMNS
+from tractkit.operators.joins import sorted_join
 from tractkit.operators.neighbourhood import (
     constant_targets,
     drop_constant,
@@ -72,7 +73,7 @@ def spatial_tracts(spark: SparkSession, data_dir: str, gold: DataFrame | None =
     """
     if gold is None:
         gold = gold_frame(spark, data_dir, codes=GOLD_CODES | {c.upper() for c in SPATIAL_COLUMNS if c.startswith("V")})
-    joined = gold.join(tract_centroids_frame(spark, data_dir), "cd_setor", "inner")
+    joined = sorted_join(gold, tract_centroids_frame(spark, data_dir), "cd_setor")
     wanted = ["cd_setor", "lon_c", "lat_c", "x_m", "y_m"]
     for c in [*(e.strip("`") for e in TARGETS.values()), *SPATIAL_COLUMNS]:
         if c not in wanted:
@@ -87,7 +88,7 @@ def projected_points(tracts: DataFrame) -> DataFrame:
 def tract_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected centroids of S; needs the keys of two themes and the mesh, no indicators."""
     keys = tract_frame(spark, data_dir, codes=set()).select("cd_setor")
-    return projected_points(cut_lineage(keys.join(tract_centroids_frame(spark, data_dir), "cd_setor").select("cd_setor", "x_m", "y_m")))
+    return projected_points(cut_lineage(sorted_join(keys, tract_centroids_frame(spark, data_dir), "cd_setor").select("cd_setor", "x_m", "y_m")))
 
 
 def tract_knn_graph(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
