@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractkit.functions.sql import NUMERIC_SQL_PATTERN, ident, sql_literal
+from tractkit.operators.grouping import dealt_by_key
 
 
 def long_from_one_row(row_df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -86,8 +87,8 @@ def cell_classes(raw: DataFrame, columns: list[str]) -> DataFrame:
 def row_counts(name: str, df: DataFrame) -> DataFrame:
     """Rows and distinct rows (all columns, NULLs equal, binary by digest) of one table."""
     total = df.agg(F.count(F.lit(1)).alias("row_count"))
-    narrow = [F.sha2(c, 256).alias(c) if kind == "binary" else F.col(c) for c, kind in df.dtypes]
-    distinct = df.select(*narrow).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    narrow = df.select(*[F.sha2(c, 256).alias(c) if kind == "binary" else F.col(c) for c, kind in df.dtypes])
+    distinct = dealt_by_key(narrow, narrow.columns, df.count()).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     return _one_row_pair(name, total, distinct)
 
 
