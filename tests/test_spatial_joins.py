@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tractkit.operators.geometry import segments_sql, strictly_within_sql, with_centroid
+from tractkit.operators import neighbourhood
+from tractkit.operators.joins import sorted_join
 from tractkit.operators.neighbourhood import gravity, long_values, neighbour_stats
 from tractkit.operators import spatial_joins
 from tractkit.operators.spatial_joins import contiguity_pairs, knn_edges, points_in_polygons, radius_pairs
@@ -184,6 +186,23 @@ def test_neighbour_stats_copy_no_table_to_every_task(spark):
     assert {(r["cd_setor"], r["lag"]) for r in stats.collect()} == {("0", 1.0), ("1", 2.0), ("2", 3.0), ("3", 0.0)}
 
 
+def test_neighbour_stats_join_one_row_an_edge_for_all_targets(spark, monkeypatch):
+    counts = []
+
+    def counted(*args):
+        joined = sorted_join(*args)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(neighbourhood, "sorted_join", counted)
+    edges = spark.range(8).selectExpr("string(id % 4) AS src", "string((id % 4 + id div 4 + 1) % 4) AS dst", "int(id div 4 + 1) AS rank", "1D AS dist")
+    values = long_values(spark.range(4).selectExpr("string(id) AS cd_setor", "double(id) AS m"), {"a": "m", "b": "10 * m", "c": "7D"})
+    stats = {(r["cd_setor"], r["target"], r["k"]): (r["v"], r["lag"], r["hetero"]) for r in neighbour_stats(edges, values, (1, 2)).collect()}
+    assert max(counts) == 8
+    assert len(stats) == 24
+    assert stats["0", "a", 1] == (0.0, 1.0, 0.0) and stats["0", "b", 2] == (0.0, 15.0, 5.0) and stats["3", "c", 2] == (7.0, 7.0, 0.0)
+
+
 def test_joins_stay_exact_when_a_third_of_points_share_one_spot(spark):
     rng = random.Random(9)
     hot = [(f"h{i:03d}", 500.0 + rng.choice([0.0, 0.5]), 500.0) for i in range(150)]

@@ -40,30 +40,35 @@ def drop_constant(values: DataFrame) -> DataFrame:
 
 
 def neighbour_stats(edges: DataFrame, values: DataFrame, ks: tuple[int, ...]) -> DataFrame:
-    """Per tract, target and k: v, lag, hetero, inequality, isolation, zscore, avg_dist."""
-    nbr = values.select(F.col("cd_setor").alias("dst"), "target", F.col("v").alias("vn"))
-    joined = sorted_join(edges.select("src", "dst", "rank", "dist"), nbr, "dst")
-    aggs = []
-    for k in ks:
-        inside = F.col("rank") <= k
-        aggs += [
-            F.avg(F.when(inside, F.col("vn"))).alias(f"lag{k}"),
-            F.stddev_pop(F.when(inside, F.col("vn"))).alias(f"het{k}"),
-            F.avg(F.when(inside, F.col("dist"))).alias(f"dist{k}"),
-        ]
-    grouped = joined.groupBy("src", "target").agg(*aggs)
-    per_k = grouped.select(
-        F.col("src").alias("cd_setor"), "target",
-        F.inline(F.array(*[
-            F.struct(F.lit(k).alias("k"), F.col(f"lag{k}").alias("lag"), F.col(f"het{k}").alias("hetero"),
-                     F.col(f"dist{k}").alias("avg_dist"))
-            for k in ks
-        ])),
+    """Per tract, target and k: v, lag, hetero, inequality, isolation, zscore, avg_dist.
+
+    The values of a tract travel as one array, so an edge is one row however many targets there are, and the rows
+    of a tract's neighbours are gathered by sorting. Only the names of the targets reach the driver. A tract without a
+    row for some target counts as NULL there.
+    """
+    names = sorted(row["target"] for row in values.select("target").distinct().collect())
+    cells = F.array(*[F.max(F.when(F.col("target") == name, F.col("v"))) for name in names]).cast("array<double>")
+    wide = values.groupBy("cd_setor").agg(cells.alias("own"))
+    others = wide.select(F.col("cd_setor").alias("dst"), F.col("own").alias("others"))
+    joined = sorted_join(edges.select("src", "dst", "rank", "dist"), others, "dst")
+    gathered = joined.groupBy(F.col("src").alias("cd_setor")).agg(F.sort_array(F.collect_list(F.struct("rank", "dist", "dst", "others"))).alias("near"))
+    per_k = sorted_join(gathered, wide, "cd_setor").select(
+        "cd_setor", "own", F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.filter("near", lambda n: n["rank"] <= k).alias("near")) for k in ks]))
     )
-    own = values.select("cd_setor", "target", "v")
-    out = sorted_join(per_k, own, ["cd_setor", "target"])
-    return out.select(
-        "cd_setor", "target", F.col("k").cast("int").alias("k"), "v", "lag", "hetero",
+    total = lambda numbers, term: F.aggregate(numbers, F.lit(0.0), lambda sum_, x: sum_ + term(x))
+    of_targets = F.transform("own", lambda v, i: F.struct(
+        F.get(F.array(*map(F.lit, names)).cast("array<string>"), i).alias("target"), v.alias("v"),
+        F.array_compact(F.transform("near", lambda n: F.get(n["others"], i))).alias("x"),
+    ))
+    out = per_k.select("cd_setor", "k", F.try_divide(total(F.col("near.dist"), lambda d: d), F.size("near")).alias("avg_dist"), F.inline(of_targets))
+    # Deviations from one of the values lose no digits to a mean far from zero, and equal values have none.
+    off = lambda x: x - F.get("x", F.lit(0))
+    n, squares, sum_off = F.size("x"), total("x", lambda x: off(x) * off(x)), total("x", off)
+    hetero = F.sqrt(F.greatest(F.try_divide(squares - F.try_divide(sum_off * sum_off, n), n), F.lit(0.0)))
+    measured = out.select("cd_setor", "target", F.col("k").cast("int").alias("k"), "v", F.try_divide(total("x", lambda x: x), n).alias("lag"),
+                          F.when(n > 0, hetero).alias("hetero"), "avg_dist")
+    return measured.select(
+        "cd_setor", "target", "k", "v", "lag", "hetero",
         F.coalesce(F.try_divide(F.col("hetero"), F.col("lag") + F.lit(EPS)), F.lit(0.0)).alias("inequality"),
         F.abs(F.col("v") - F.col("lag")).alias("isolation"),
         F.try_divide(F.col("v") - F.col("lag"), F.col("hetero") + F.lit(EPS)).alias("zscore"),
@@ -146,16 +151,32 @@ def permutation_test(
     statistic reaches the observed one; p = (min(G, P - G) + 1) / (P + 1).
     """
     sums, places = permutation_draws(values, ks, permutations, seed)
+    full = F.forall("sums", lambda draw: draw["size"] == F.col("k"))
+    sums = sums.withColumn("ordered", F.when(full, F.sort_array(F.transform("sums", lambda draw: draw["first"]))))
     factor = (F.col("n") - 1) * (F.col("v") - F.col("m")) / F.col("ss")
 
+    def reaches(total: F.Column, size: F.Column) -> F.Column:
+        return F.col("factor") * (F.try_divide(total, size) - F.col("m")) >= F.col("lisa_i") - F.lit(1e-9)
+
     def reached(draw: F.Column) -> F.Column:
         itself = F.coalesce(F.try_element_at("places", draw["p"]) <= F.col("k"), F.lit(False))
         or_next = F.when(itself | (draw["size"] < F.col("k")), draw["more"] - F.col("v")).otherwise(draw["first"])
-        return F.col("factor") * (F.try_divide(or_next, draw["size"]) - F.col("m")) >= F.col("lisa_i") - F.lit(1e-9)
+        return reaches(or_next, draw["size"])
+
+    # A tract that is in no draw meets the same sums as all others. They are in order, so those that reach are all at
+    # one end, and halving steps find how many there are.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(permutations.bit_length()))])
+    drawn = F.size("ordered")
+
+    def further(found: F.Column, step: F.Column) -> F.Column:
+        last = found + step
+        there = F.get("ordered", F.when(F.col("factor") < 0, last - 1).otherwise(drawn - last))
+        return F.when((last <= drawn) & reaches(there, F.col("k")), last).otherwise(found)
 
+    n_above = F.when(F.col("places").isNull() & F.col("ordered").isNotNull(), F.aggregate(steps, F.lit(0), further)).otherwise(F.size(F.filter("sums", reached)))
     tested = (
         moran.withColumn("factor", factor).join(F.broadcast(sums), ["target", "k"], "left")
-        .join(F.broadcast(places), "cd_setor", "left").withColumn("n_above", F.size(F.filter("sums", reached)))
+        .join(F.broadcast(places), "cd_setor", "left").withColumn("n_above", n_above)
     )
     folded = F.least(F.col("n_above"), F.lit(permutations) - F.col("n_above"))
     p_value = (folded + F.lit(1)) / F.lit(permutations + 1)
