@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,20 +102,8 @@ def one_to_one(a: list[int], b: list[int], i: int, j: int) -> int:
     return i - start
 
 
-def irregular_group(a: list[int], b: list[int], i: int, j: int) -> list[tuple[int, int]]:
-    """Overlapping places from a[i] and b[j] on up to the next common end."""
-    links = [(i, j)]
-    while a[i] != b[j]:
-        if a[i] < b[j]:
-            i += 1
-        else:
-            j += 1
-        links.append((i, j))
-    return links
-
-
-def align(a_ids: list[int], b_ids: list[int], a: Vocabulary, b: Vocabulary) -> tuple[int, str, Counter]:
-    """Number of groups, the groups as text ``a1,a2|b1;a3|b2`` and how often each pair of ids is linked.
+def align(a_ids: list[int], b_ids: list[int], a: Vocabulary, b: Vocabulary) -> tuple[int, str, list[int], list[int]]:
+    """Number of groups, the groups as text ``a1,a2|b1;a3|b2`` and the linked ids of both sides, link by link.
 
     Both lists of ids must stand for the same bytes.
     """
@@ -125,23 +113,46 @@ def align(a_ids: list[int], b_ids: list[int], a: Vocabulary, b: Vocabulary) -> t
     a_linked: list[int] = []
     b_linked: list[int] = []
     i = j = 0
-    while i < len(a_ends):
+    end = len(a_ends)
+    while i < end:
         run = one_to_one(a_ends, b_ends, i, j)
         if run:
             groups += map("|".join, zip(a_names[i : i + run], b_names[j : j + run]))
             a_linked += a_ids[i : i + run]
             b_linked += b_ids[j : j + run]
             i, j = i + run, j + run
-            if i == len(a_ends):
+            if i == end:
                 break
-        links = irregular_group(a_ends, b_ends, i, j)
-        for x, y in links:
-            a_linked.append(a_ids[x])
-            b_linked.append(b_ids[y])
-        last_i, last_j = links[-1]
-        groups.append(",".join(a_names[i : last_i + 1]) + "|" + ",".join(b_names[j : last_j + 1]))
-        i, j = last_i + 1, last_j + 1
-    return len(groups), ";".join(groups), Counter(zip(a_linked, b_linked))
+        # An irregular group: overlapping tokens up to the next common end.
+        first_i, first_j = i, j
+        x, y = a_ends[i], b_ends[j]
+        a_linked.append(a_ids[i])
+        b_linked.append(b_ids[j])
+        while x != y:
+            if x < y:
+                i += 1
+                x = a_ends[i]
+            else:
+                j += 1
+                y = b_ends[j]
+            a_linked.append(a_ids[i])
+            b_linked.append(b_ids[j])
+        i, j = i + 1, j + 1
+        groups.append(",".join(a_names[first_i:i]) + "|" + ",".join(b_names[first_j:j]))
+    return len(groups), ";".join(groups), a_linked, b_linked
+
+
+def count_pairs(a_linked: list[list[int]], b_linked: list[list[int]]) -> pa.Array:
+    """For each text, the distinct pairs of its linked ids and how often each occurs."""
+    sizes = np.fromiter(map(len, a_linked), np.int64, len(a_linked))
+    a, b = (np.fromiter(chain.from_iterable(linked), np.int64, sizes.sum()) for linked in (a_linked, b_linked))
+    width = int(b.max(initial=0)) + 1
+    height = int(a.max(initial=0)) + 1
+    keys, times = np.unique((np.repeat(np.arange(len(sizes)), sizes) * height + a) * width + b, return_counts=True)
+    offsets = np.searchsorted(keys, np.arange(len(sizes) + 1) * (height * width))
+    fields = [keys // width % height, keys % width, times]
+    flat = pa.StructArray.from_arrays([pa.array(f.astype(np.int32)) for f in fields], ["a", "b", "times"])
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), flat)
 
 
 def _batches(texts: list[str | None]) -> Iterator[list[str]]:
@@ -181,24 +192,17 @@ def align_documents(documents: DataFrame, byte_path: str | None = None, piece_pa
             whole = (" " + text).encode()
             if not text or any(b"".join(map(v.token_bytes.__getitem__, ids)) != whole for v, ids in ((a, a_ids), (b, b_ids))):
                 a_ids = b_ids = []
-            n_groups, groups, linked = align(a_ids, b_ids, a, b)
-            yield len(a_ids), len(b_ids), n_groups, linked.total(), groups, linked
-
-    def pair_lists(linked: list[Counter]) -> pa.Array:
-        offsets = pa.array([0, *accumulate(map(len, linked))], pa.int32())
-        keys = [pair for counts in linked for pair in counts]
-        fields = [[x for x, _ in keys], [y for _, y in keys], [n for counts in linked for n in counts.values()]]
-        flat = pa.StructArray.from_arrays([pa.array(f, pa.int32()) for f in fields], ["a", "b", "times"])
-        return pa.ListArray.from_arrays(offsets, flat)
+            n_groups, groups, a_linked, b_linked = align(a_ids, b_ids, a, b)
+            yield len(a_ids), len(b_ids), n_groups, len(a_linked), groups, a_linked, b_linked
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_level(definition), piece_level(model)
         for batch in batches:
             at = 0
             for texts in _batches(batch.column(1).to_pylist()):
-                *numbers, groups, linked = zip(*rows(texts, a, b))
+                *numbers, groups, a_linked, b_linked = zip(*rows(texts, a, b))
                 ids = batch.column(0).slice(at, len(texts))
-                columns = [ids, *(pa.array(n, pa.int64()) for n in numbers), pa.array(groups), pair_lists(linked)]
+                columns = [ids, *(pa.array(n, pa.int64()) for n in numbers), pa.array(groups), count_pairs(a_linked, b_linked)]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
                 at += len(texts)
 
