@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tractkit.operators.joins import sorted_join
 from tractkit.operators.neighbourhood import (
     constant_targets,
     drop_constant,
@@ -100,7 +101,7 @@ def tract_segments(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7
     ).agg(F.first("lag"))
     lag_cols = [F.coalesce(F.col(t), F.lit(0.0)).alias(f"{t}_lag") for t in SEGMENT_FEATURES]
     own_cols = [F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in SEGMENT_FEATURES]
-    feats = tracts.select("cd_setor", *own_cols).join(lags.select("cd_setor", *lag_cols), "cd_setor", "left").na.fill(0.0)
+    feats = cut_lineage(sorted_join(tracts.select("cd_setor", *own_cols), lags.select("cd_setor", *lag_cols), "cd_setor", "left").na.fill(0.0))
     inputs = SEGMENT_FEATURES + [f"{t}_lag" for t in SEGMENT_FEATURES]
     vec = VectorAssembler(inputCols=inputs, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
