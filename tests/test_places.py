@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tractkit.operators.spatial_joins import join_cells
 from tractkit.plans import places
 from tractkit.plans.wide import tract_frame
+from tractkit.session import cut_lineage
 
 
 def test_amenities_match_brute_force_near_and_far(spark):
@@ -26,6 +27,19 @@ def test_amenities_match_brute_force_near_and_far(spark):
             assert got[site, kind] == (pytest.approx(metres.min()), (metres <= 500).sum(), (metres <= 1000).sum())
 
 
+def test_amenities_store_address_points_once(spark, sf001, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        stored = cut_lineage(df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(places, "cut_lineage", counted)
+    assert places.site_amenities(spark, sf001).count() > 0
+    assert max(sizes) < places.unique_addresses(spark, sf001).count() / 2
+
+
 def test_crowded_cells_are_joined_in_parts(spark):
     build = spark.range(300).select(F.col("id").alias("b"), F.when(F.col("id") < 100, 0).otherwise(F.col("id")).alias("c"))
     probe = spark.range(8).select(F.col("id").alias("p"), (F.col("id") % 2 * 150).alias("c"))
