@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tractkit.operators.neighbourhood import (
@@ -8,7 +9,9 @@ from tractkit.operators.neighbourhood import (
     global_moments,
     local_moran,
     long_values,
+    neighbour_moments,
     neighbour_stats,
+    permutation_digests,
     permutation_draws,
     permutation_test,
 )
@@ -84,3 +87,25 @@ def test_first_tracts_of_permutations_do_not_depend_on_the_bound(spark):
         assert {tuple(r) for r in first_of_permutations(tracts, 6, 40, 5, spare).collect()} == want
     assert first_of_permutations(tracts.limit(3), 6, 40, 5).count() == 120
     assert first_of_permutations(tracts.limit(0), 6, 40, 5).count() == 0
+
+
+def test_draws_are_made_in_many_tasks(spark):
+    tracts = spark.range(0, 20_000, 1, 1).selectExpr("cast(id as string) as cd_setor")
+    digests = permutation_digests(tracts, 20_000, 99, 5)
+    assert digests.rdd.getNumPartitions() >= 4
+    assert digests.count() == 20_000 * 99
+    row = digests.where("cd_setor = '17' and p = 3").collect()
+    assert [r["digest"] for r in row] == [hashlib.md5(b"5:3:17").hexdigest()]
+
+
+def test_neighbour_moments_leave_out_missing_values_and_far_neighbours():
+    ranks = pa.array([[1, 2, 3], [1], []], pa.list_(pa.int32()))
+    dists = pa.array([[1.0, 3.0, 8.0], [2.0], []], pa.list_(pa.float64()))
+    others = pa.array([[4.0, None, 6.0, 1.0, 8.0, 3.0], [5.0, None], []], pa.list_(pa.float64()))
+    one, two, none = neighbour_moments(ranks, dists, others, 2, (2, 3)).to_pylist()
+    assert one == [
+        {"k": 2, "avg_dist": 2.0, "lag": [5.0, 1.0], "hetero": [1.0, 0.0]},
+        {"k": 3, "avg_dist": 4.0, "lag": [6.0, 2.0], "hetero": [(8 / 3) ** 0.5, 1.0]},
+    ]
+    assert two == [{"k": k, "avg_dist": 2.0, "lag": [5.0, None], "hetero": [0.0, None]} for k in (2, 3)]
+    assert none == [{"k": k, "avg_dist": None, "lag": [None, None], "hetero": [None, None]} for k in (2, 3)]

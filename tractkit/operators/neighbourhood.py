@@ -8,9 +8,12 @@ over ranks.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractkit.operators.grouping import dealt_by_key
 from tractkit.operators.joins import sorted_join
 from tractkit.session import cut_lineage
 
@@ -39,6 +42,50 @@ def drop_constant(values: DataFrame) -> DataFrame:
     return values.join(F.broadcast(varying), "target", "left_semi")
 
 
+MOMENTS = "array<struct<k: int, avg_dist: double, lag: array<double>, hetero: array<double>>>"
+
+
+def neighbour_moments(ranks: pa.Array, dists: pa.Array, others: pa.Array, targets: int, ks: tuple[int, ...]) -> pa.Array:
+    """Per tract and k: mean distance of the neighbours, and mean and deviation of their values for each target.
+
+    ``others`` has the values of a tract's neighbours one after the other, in the order of ``ranks``. NULL values are left out.
+    """
+    tracts, size = len(ranks), ranks.value_lengths().to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(tracts), size)
+    column = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+
+    def spread(values: pa.Array, empty: float, *width: int) -> np.ndarray:
+        out = np.full((size.max(initial=0), tracts, *width), empty)
+        out[column, row] = values.to_numpy(zero_copy_only=False).reshape(-1, *width)
+        return out
+
+    rank, dist = spread(ranks.flatten(), np.inf), spread(dists.flatten(), 0.0)
+    value, there = spread(others.flatten(), 0.0, targets), spread(others.flatten().is_valid(), 0.0, targets) > 0
+    found = []
+    for k in ks:
+        near, far = np.zeros(tracts), np.zeros(tracts)
+        n, total, first, off_total, squares = np.zeros((5, tracts, targets))
+        for i in range(len(rank)):
+            within = rank[i] <= k
+            near, far = near + within, far + np.where(within, dist[i], 0.0)
+            counted = there[i] & within[:, None]
+            # Deviations from one of the values lose no digits to a mean far from zero, and equal values have none.
+            first = np.where(counted & (n == 0), value[i], first)
+            off = np.where(counted, value[i] - first, 0.0)
+            n, total, off_total, squares = n + counted, total + np.where(counted, value[i], 0.0), off_total + off, squares + off * off
+        with np.errstate(all="ignore"):
+            hetero = np.sqrt(np.maximum((squares - off_total * off_total / n) / n, 0.0))
+            found.append((far / near, near == 0, total / n, hetero, n == 0))
+    # One entry for each tract and k, those of a tract together.
+    avg_dist, alone, lag, hetero, none = (np.stack(part, axis=1) for part in zip(*found))
+    lists = lambda numbers: pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, targets, dtype=np.int32) if targets else np.zeros(tracts * len(ks) + 1, np.int32),
+                                                     pa.array(numbers.ravel(), mask=none.ravel()))
+    entries = pa.StructArray.from_arrays(
+        [pa.array(np.tile(np.array(ks, np.int32), tracts)), pa.array(avg_dist.ravel(), mask=alone.ravel()), lists(lag), lists(hetero)], ["k", "avg_dist", "lag", "hetero"]
+    )
+    return pa.ListArray.from_arrays(np.arange(0, tracts * len(ks) + 1, len(ks), dtype=np.int32), entries)
+
+
 def neighbour_stats(edges: DataFrame, values: DataFrame, ks: tuple[int, ...]) -> DataFrame:
     """Per tract, target and k: v, lag, hetero, inequality, isolation, zscore, avg_dist.
 
@@ -52,21 +99,11 @@ def neighbour_stats(edges: DataFrame, values: DataFrame, ks: tuple[int, ...]) ->
     others = wide.select(F.col("cd_setor").alias("dst"), F.col("own").alias("others"))
     joined = sorted_join(edges.select("src", "dst", "rank", "dist"), others, "dst")
     gathered = joined.groupBy(F.col("src").alias("cd_setor")).agg(F.sort_array(F.collect_list(F.struct("rank", "dist", "dst", "others"))).alias("near"))
-    per_k = sorted_join(gathered, wide, "cd_setor").select(
-        "cd_setor", "own", F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.filter("near", lambda n: n["rank"] <= k).alias("near")) for k in ks]))
-    )
-    total = lambda numbers, term: F.aggregate(numbers, F.lit(0.0), lambda sum_, x: sum_ + term(x))
-    of_targets = F.transform("own", lambda v, i: F.struct(
-        F.get(F.array(*map(F.lit, names)).cast("array<string>"), i).alias("target"), v.alias("v"),
-        F.array_compact(F.transform("near", lambda n: F.get(n["others"], i))).alias("x"),
-    ))
-    out = per_k.select("cd_setor", "k", F.try_divide(total(F.col("near.dist"), lambda d: d), F.size("near")).alias("avg_dist"), F.inline(of_targets))
-    # Deviations from one of the values lose no digits to a mean far from zero, and equal values have none.
-    off = lambda x: x - F.get("x", F.lit(0))
-    n, squares, sum_off = F.size("x"), total("x", lambda x: off(x) * off(x)), total("x", off)
-    hetero = F.sqrt(F.greatest(F.try_divide(squares - F.try_divide(sum_off * sum_off, n), n), F.lit(0.0)))
-    measured = out.select("cd_setor", "target", F.col("k").cast("int").alias("k"), "v", F.try_divide(total("x", lambda x: x), n).alias("lag"),
-                          F.when(n > 0, hetero).alias("hetero"), "avg_dist")
+    measure = F.arrow_udf(lambda ranks, dists, others: neighbour_moments(ranks, dists, others, len(names), ks), MOMENTS)
+    per_k = sorted_join(gathered, wide, "cd_setor").select("cd_setor", "own", F.inline(measure("near.rank", "near.dist", F.flatten("near.others"))))
+    targets = F.array(*map(F.lit, names)).cast("array<string>")
+    cells = F.arrays_zip(targets.alias("target"), F.col("own").alias("v"), "lag", "hetero")
+    measured = per_k.select("cd_setor", "k", "avg_dist", F.inline(cells).alias("target", "v", "lag", "hetero"))
     return measured.select(
         "cd_setor", "target", "k", "v", "lag", "hetero",
         F.coalesce(F.try_divide(F.col("hetero"), F.col("lag") + F.lit(EPS)), F.lit(0.0)).alias("inequality"),
@@ -99,6 +136,13 @@ def local_moran(stats: DataFrame, moments: DataFrame) -> DataFrame:
     )
 
 
+def permutation_digests(tracts: DataFrame, count: int, permutations: int, seed: int) -> DataFrame:
+    """``(cd_setor, p, digest)`` of all ``count`` tracts for each permutation, made in tasks of bounded size."""
+    digest = F.md5(F.concat_ws(":", F.lit(seed), "p", "cd_setor").cast("binary"))
+    dealt = dealt_by_key(tracts, ["cd_setor"], count * permutations)
+    return dealt.select("cd_setor", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p")).withColumn("digest", digest)
+
+
 def first_of_permutations(tracts: DataFrame, reach: int, permutations: int, seed: int, spare: float = 4.0) -> DataFrame:
     """``(cd_setor, p, place)``: the first ``reach`` tracts of each permutation that ``permutation_draws`` describes.
 
@@ -107,8 +151,7 @@ def first_of_permutations(tracts: DataFrame, reach: int, permutations: int, seed
     """
     tracts = cut_lineage(tracts)
     count = tracts.count()
-    digest = F.md5(F.concat_ws(":", F.lit(seed), "p", "cd_setor").cast("binary"))
-    every = tracts.select("cd_setor", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("p")).withColumn("digest", digest)
+    every = permutation_digests(tracts, count, permutations, seed)
     place = F.row_number().over(Window.partitionBy("p").orderBy("digest", "cd_setor")).alias("place")
     share = spare * reach / max(count, 1)
     while True:
