@@ -51,16 +51,13 @@ def diamond_frame(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple
     varying = [r["target"] for r in constant_targets(all_values).where(~F.col("is_constant")).collect()]
     values = drop_constant(all_values)
     stats = neighbour_stats(edges, values, KS)
-    tested = cut_lineage(_significance(stats, values, HEAVY_PERMUTATIONS, seed))
-    cells = tested.select(
-        "cd_setor", F.concat("target", F.lit("_k"), F.col("k").cast("string")).alias("cell"),
-        *[F.col(src).cast("double").alias(name) for name, src in DIAMOND_STATS.items()],
-    )
-    pivoted = cells.groupBy("cd_setor").pivot("cell", [f"{t}_k{k}" for t in varying for k in KS]).agg(
-        *[F.first(name).alias(name) for name in DIAMOND_STATS]
-    )
-    wide = pivoted.select(
-        "cd_setor", *[F.col(f"{t}_k{k}_{s}").alias(f"{t}_{s}_k{k}") for t in varying for s in DIAMOND_STATS for k in KS]
+    tested = _significance(stats, values, HEAVY_PERMUTATIONS, seed)
+    # Every tract has the same cells. In the order of target and k they form one row, made where its statistics are.
+    order = sorted((t, k) for t in varying for k in KS)
+    cell = F.struct("target", "k", *[F.col(src).cast("double").alias(name) for name, src in DIAMOND_STATS.items()])
+    rows = tested.groupBy("cd_setor").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    wide = rows.select(
+        "cd_setor", *[F.get("cells", F.lit(order.index((t, k))))[s].alias(f"{t}_{s}_k{k}") for t in varying for s in DIAMOND_STATS for k in KS]
     )
     spacing = edges.groupBy(F.col("src").alias("cd_setor")).agg(
         *[F.avg(F.when(F.col("rank") <= k, F.col("dist"))).alias(f"geo_avg_dist_k{k}") for k in KS]
@@ -68,7 +65,7 @@ def diamond_frame(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple
     points = tracts.selectExpr("cd_setor AS id", "x_m AS x", "y_m AS y",
                                *[f"{e} AS {m}" for m, e in GRAVITY_MASSES.items()])
     grav = gravity(radius_pairs(points, max(RADII), payload=list(GRAVITY_MASSES)), list(GRAVITY_MASSES), RADII)
-    base = stored.join(tracts.select("cd_setor"), "cd_setor", "left_semi")
+    base = sorted_join(stored, tracts.select("cd_setor"), "cd_setor", "left_semi")
     names = [c for part in (wide, grav, spacing) for c in part.columns if c != "cd_setor"]
     return base.join(wide, "cd_setor", "left").join(grav, "cd_setor", "left").join(spacing, "cd_setor", "left"), names
 

@@ -103,8 +103,11 @@ def with_parts(mesh: DataFrame) -> DataFrame:
 
 
 def read_mesh(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Mesh rows keyed by ``cd_setor`` (the floating tract code as digits) with decoded ``parts``."""
+    """Mesh rows keyed by ``cd_setor`` (the floating tract code as digits) with decoded ``parts``.
+
+    A mesh file is small but may come in one piece. Its rows are dealt out first, as work on polygons costs far more.
+    """
     mesh = read_table(spark, data_dir, "tract_mesh")
     keep = columns or []
     narrow = mesh.select(tract_key_from_double("code_tract").alias("cd_setor"), "geometry", *keep)
-    return with_parts(narrow)
+    return with_parts(narrow.repartition("cd_setor"))
