@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
 
+from tractkit.plans import features
 from tractkit.plans.features import choose_features, write_model_features
+from tractkit.sources.census import ALL_CODES
 
 
 def test_constant_and_repeated_features_are_dropped(spark):
@@ -33,3 +35,15 @@ def test_written_features_do_not_repeat_each_other(spark, sf001, tmp_path):
     assert (np.ptp(values, axis=0) > 0).all()
     alike = np.abs(np.corrcoef(values.T))
     assert alike[~np.eye(len(alike), dtype=bool)].max() <= 0.95 + 1e-9
+
+
+def test_features_load_only_the_census_columns_they_need(spark, monkeypatch):
+    asked = {}
+
+    def diamond(session, data_dir, **options):
+        asked.update(options)
+        return session.range(3).selectExpr("cast(id as string) as cd_setor", *[f"cast(id as double) as `{c}`" for c in features.EXPERT_COLUMNS]), []
+
+    monkeypatch.setattr(features, "diamond_frame", diamond)
+    assert features.select_model_features(spark, "").count() == len(features.EXPERT_COLUMNS)
+    assert asked["codes"] and len(asked["codes"]) < len(ALL_CODES)

@@ -37,14 +37,15 @@ DIAMOND_STATS = {
 }
 
 
-def diamond_frame(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, list[str]]:
+def diamond_frame(spark: SparkSession, data_dir: str, seed: int = SEED, codes: set[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Gold columns of S plus, per non-constant target and k, the seven statistics; gravity; spacing.
 
-    Also returns the names of the spatial columns. ``seed`` fixes the draws of the significance test.
+    Also returns the names of the spatial columns. ``seed`` fixes the draws of the significance test. With ``codes``, the
+    gold layer has only these census columns beside its indicators.
 
     The themes are joined once: the gold layer is stored, and both the statistics and the result read it there.
     """
-    stored = store_columns(gold_frame(spark, data_dir), "gold")
+    stored = store_columns(gold_frame(spark, data_dir, codes=codes), "gold")
     tracts = spatial_tracts(spark, data_dir, stored)
     edges = knn_edges(projected_points(tracts), max(KS))
     all_values = long_values(tracts, TARGETS)

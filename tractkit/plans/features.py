@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tractkit.functions.sql import ident
 from tractkit.operators.indicators import EXPERT_COLUMNS
 from tractkit.plans.diamond import diamond_frame
+from tractkit.plans.spatial import SPATIAL_CODES
 from tractkit.session import store_columns
 from tractkit.sources.sinks import write_table
 
@@ -51,7 +52,7 @@ def choose_features(table: DataFrame, names: list[str], alike: float = ALIKE) ->
 
 def model_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple]]:
     """The stored diamond features of all tracts, and what became of each: gold indicators first, then the spatial columns."""
-    diamond, spatial = diamond_frame(spark, data_dir, seed=0)
+    diamond, spatial = diamond_frame(spark, data_dir, seed=0, codes=SPATIAL_CODES)
     names = sorted(EXPERT_COLUMNS) + sorted(spatial)
     table = store_columns(diamond.select("cd_setor", *[ident(c) for c in names]), "features")
     return table, choose_features(table, names)

@@ -61,6 +61,7 @@ SPATIAL_COLUMNS = [
     "expert_social_racial_diversity_index", "expert_demog_aging_index", "massa_salarial_total",
     "V0001", "V0003", "V01034", "V01035", "V01036",
 ]
+SPATIAL_CODES = GOLD_CODES | {c for c in SPATIAL_COLUMNS if c.startswith("V")}
 
 
 def spatial_tracts(spark: SparkSession, data_dir: str, gold: DataFrame | None = None) -> DataFrame:
@@ -72,7 +73,7 @@ def spatial_tracts(spark: SparkSession, data_dir: str, gold: DataFrame | None =
     recomputing the gold joins. A job that has stored the gold layer passes it in.
     """
     if gold is None:
-        gold = gold_frame(spark, data_dir, codes=GOLD_CODES | {c.upper() for c in SPATIAL_COLUMNS if c.startswith("V")})
+        gold = gold_frame(spark, data_dir, codes=SPATIAL_CODES)
     joined = sorted_join(gold, tract_centroids_frame(spark, data_dir), "cd_setor")
     wanted = ["cd_setor", "lon_c", "lat_c", "x_m", "y_m"]
     for c in [*(e.strip("`") for e in TARGETS.values()), *SPATIAL_COLUMNS]:
