@@ -6,9 +6,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tractkit.llm import (
@@ -362,3 +364,15 @@ def test_chat_texts_survive_the_template(spark):
         assert (row.loss_chars, row.loss_sha256) == (len(said), sha(said))
     assert [got[c].valid for c in (1, 2, 3, None)] == [True, False, False, True]
     assert chat.conversation_digests(given.limit(0)).count() == 0
+
+
+def test_runs_of_a_block_are_counted_in_little_memory():
+    letters = np.random.default_rng(5).choice(np.frombuffer(b"etaoin shrdlu", np.uint8), (400, 10_000))
+    texts = pa.array([line.tobytes().decode() for line in letters])
+    tracemalloc.start()
+    runs, counts = scoring.distinct_runs(texts, scoring.DEPTH)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    spaced = [" ".join(t.as_py().split()) for t in texts]
+    assert counts.sum() == sum(len(t) + 1 for t in spaced) and (runs[1:] > runs[:-1]).all()
+    assert peak < 48 * letters.size, "each byte makes a number of 8 bytes; a few copies of these are the most that may be held"
