@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tractkit.llm import (
     chat, components, decontamination, personal_data, quality_rules, scoring, secrets, sentencepiece, sequence_tagger, simhash, suffix_dedup, warc,
@@ -376,3 +377,14 @@ def test_runs_of_a_block_are_counted_in_little_memory():
     spaced = [" ".join(t.as_py().split()) for t in texts]
     assert counts.sum() == sum(len(t) + 1 for t in spaced) and (runs[1:] > runs[:-1]).all()
     assert peak < 48 * letters.size, "each byte makes a number of 8 bytes; a few copies of these are the most that may be held"
+
+
+def test_suffixes_are_compared_without_their_names(spark):
+    passage = "".join(random.Random(3).choices("abcdefgh ", k=200))
+    named = spark.createDataFrame([(1, f"one {passage} end"), (2, f"the second {passage}")], "doc_id long, text string")
+    names = suffix_dedup.suffix_names(named).groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    tuples = suffix_dedup.suffix_tuples(named.join(names, "doc_id").select("doc_id", "text", "names")).drop("name")
+    ordered = tuples.coalesce(1).sortWithinPartitions("ahead", "behind", "most", "least", "doc_id")
+    found = suffix_dedup.earlier_ranges(ordered).collect()
+    covered = {i for r in found for i in range(r.start, r.end)}
+    assert {r.doc_id for r in found} == {2} and covered == set(range(10, 211)), "the passage and the space before it"
