@@ -108,6 +108,20 @@ def test_a_very_common_passage_is_removed_without_large_groups(spark, documents,
     assert tuples[0].groupBy("name").count().agg({"count": "max"}).first()[0] <= 3 * suffix_dedup.SUFFIXES_A_ROW
 
 
+def test_copies_of_one_text_are_found_in_many_tasks(spark):
+    rows = [(i, "made-up text that has many copies") for i in range(10, 50)] + [(10, "made-up text that has many copies"), (None, "one"), (1, "one")]
+    rows += [(2, None), (3, ""), (4, "alone"), (5, "same id"), (5, "same id")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        copies = suffix_dedup.whole_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+        plan = copies._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in copies.collect()) == [3, *range(11, 50)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"SortMergeJoin \[digest#\d+, salt#\d+\]", plan), "the rows of one digest go to several tasks"
+
+
 def test_near_duplicates_match_all_pairs(documents, empty):
     rows = simhash.near_duplicates(documents).collect()
     bits = {r.doc_id: int(r.fingerprint, 16) for r in rows}
