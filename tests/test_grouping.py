@@ -1,6 +1,6 @@
 from tractkit.operators.addresses import postcode_load
 from tractkit.operators.grouping import dealt_by_key
-from tractkit.operators.quality import row_counts
+from tractkit.operators.quality import row_counts, with_text_digest
 
 
 def _dealt_before_grouping(df):
@@ -21,6 +21,18 @@ def test_row_counts_with_copies_and_nulls(spark):
     assert counts.collect() == [("rows", 6, 4)]
 
 
+def test_rows_are_compared_without_moving_their_texts(spark):
+    texts = [("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc"), ("abc", ""), ("", "abc"), ("1:a", "-"), ("-", "1:a"), (None, None), ("é", "a"), ("é", "a")]
+    schema = "t string, u string, x double, b binary"
+    rows = spark.createDataFrame([(*t, 0.5, b"a") for t in texts] + [("a", "bc", 1.5, b"a"), ("a", "bc", 0.5, None), ("a", "bc", 0.5, b"b")], schema)
+    zeros = spark.createDataFrame([("z", "z", v, None) for v in (0.0, -0.0, float("nan"), float("nan"), None, None)], schema)
+    given = rows.union(zeros)
+    assert row_counts("rows", given).collect() == [("rows", 20, given.distinct().count())] == [("rows", 20, 16)]
+    assert with_text_digest(given).dtypes == [("x", "double"), ("_texts", "binary")]
+    assert with_text_digest(given.select("x")).columns == ["x"]
+    assert row_counts("none", given.where("false")).collect() == [("none", 0, 0)]
+
+
 def test_postcode_load_with_copies_and_nulls(spark):
     rows = [("35", "1", "7", "i"), ("35", "1", "7", "i"), ("35", "1", None, "j"), ("35", "1", "8", None), (None, "1", None, "k")]
     load = postcode_load(spark.createDataFrame(rows, "COD_UF string, cep string, numero string, COD_UNICO_ENDERECO string"))

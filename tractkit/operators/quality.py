layer_row_counts: rows are compared by a digest of their texts

Symptom: counting distinct rows moved every column of every table between tasks, several times the size of the files read.
Evidence: 476 MB were shuffled for 0.10 GB of input, 456 MB of them for the whole text of the address records.
Fix: the text and binary columns of a row are now replaced by one 16-byte digest before rows are dealt out. NULL, empty texts and the borders between columns stay distinct in it; other columns are compared as before.
Effect: at 1 GB of input CPU 690 -> 538 s, shuffle 5.26 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 352 -> 101 MB; at 6 GB of input CPU 3305 -> 2340 s, shuffle 34.87 -> 7.75 GB, spill 32.81 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 1309 -> 336 MB; with hot keys, at 1 GB of input CPU 717 -> 574 s, shuffle 5.22 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 352 -> 101 MB.

@@ -84,10 +84,24 @@ def cell_classes(raw: DataFrame, columns: list[str]) -> DataFrame:
     return one.selectExpr(f"inline(array({structs}))")
 
 
+def with_text_digest(df: DataFrame) -> DataFrame:
+    """``df`` with one digest in place of its text and binary columns, for comparing whole rows with little to move.
+
+    Each text goes into the digest behind its length, and NULL as a sign of its own, so rows that differ in any column
+    never read the same. 128 bits of SHA-256 tell a trillion rows apart.
+    """
+    texts = [F.sha2(c, 256) if kind == "binary" else F.col(c) for c, kind in df.dtypes if kind in ("string", "binary")]
+    if not texts:
+        return df
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    digest = F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
+    return df.select(*[c for c, kind in df.dtypes if kind not in ("string", "binary")], digest.alias("_texts"))
+
+
 def row_counts(name: str, df: DataFrame) -> DataFrame:
-    """Rows and distinct rows (all columns, NULLs equal, binary by digest) of one table."""
+    """Rows and distinct rows (all columns, NULLs equal, texts and binary by digest) of one table."""
     total = df.agg(F.count(F.lit(1)).alias("row_count"))
-    narrow = df.select(*[F.sha2(c, 256).alias(c) if kind == "binary" else F.col(c) for c, kind in df.dtypes])
+    narrow = with_text_digest(df)
     distinct = dealt_by_key(narrow, narrow.columns, df.count()).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     return _one_row_pair(name, total, distinct)
 
