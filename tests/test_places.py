@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -59,6 +60,11 @@ def test_grid_keeps_all_people(spark, sf001):
     assert people >= total * 0.999
 
 
+def test_addresses_are_not_gathered_by_id_again_once_located(spark, sf001):
+    plan = places.located_addresses(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\(p?id#", plan)
+
+
 def test_register_outcomes_add_up(spark, sf001, duck):
     rows = places.check_register_tracts(spark, sf001).collect()
     number = "regexp_matches(replace({}, ',', '.'), '^-?[0-9]+([.][0-9]+)?$')"

@@ -83,6 +83,24 @@ def test_points_in_polygon_interior_only(spark):
     assert row.selectExpr(f"{segments_sql()} AS edges").selectExpr(strictly_within_sql("3D", "0.5D", "edges")).collect()[0][0] is True
 
 
+def test_located_points_keep_their_columns_and_repeated_ids_share_a_polygon(spark):
+    shapes = {"b": [[_square(0, 0, 4, 4)]], "a": [[_square(2, 0, 6, 4)]], "far": [[_square(50, 50, 54, 54)]], "none": None}
+    polygons = spark.createDataFrame([*shapes.items()], f"cd_setor string, parts {PARTS.simpleString()}")
+    rows = [(1, 1.0, 1.0, "x"), (2, 3.0, 1.0, None), (3, 5.0, 1.0, "x"), (4, 4.0, 1.0, "y"), (5, 30.0, 1.0, "out"), (6, None, 1.0, "no place")]
+    rows += [(7, float("nan"), 1.0, "no number"), (None, 1.0, 1.0, "no id"), (8, 51.0, 51.0, "z")]
+    held = {1: "b", 2: "a", 3: "a", 4: "a", 5: None, 6: None, 7: None, None: None, 8: "far"}
+    points = spark.createDataFrame(rows, "pid long, px double, py double, note string")
+    kept = points_in_polygons(points, polygons, unique=True)
+    assert kept.columns == ["pid", "note", "cd_setor"]
+    assert {tuple(r) for r in kept.collect()} == {(r[0], r[3], held[r[0]]) for r in rows} and kept.count() == len(rows)
+    again = spark.createDataFrame([(8, 1.0, 1.0, "z"), (None, 51.0, 51.0, "no id")], points.schema)
+    found = points_in_polygons(points.union(again), polygons).collect()
+    assert sorted(map(str, found)) == sorted(str(r) for r in spark.createDataFrame(
+        [(k, "b" if k == 8 else v) for k, v in [*held.items(), (8, None), (None, None)]], "pid long, cd_setor string").collect())
+    assert points_in_polygons(points.where("false"), polygons, unique=True).count() == 0
+    assert {r.cd_setor for r in points_in_polygons(points, polygons.where("false"), unique=True).collect()} == {None}
+
+
 def test_contiguity_queen_and_rook(spark):
     polys = {
         "A": [[_square(0, 0, 2, 1)]],

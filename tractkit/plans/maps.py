@@ -14,9 +14,9 @@ from tractkit.sources.sinks import write_table
 from tractkit.sources.tables import read_table
 
 
-def locate(points: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(pid, cd_setor)`` for points ``(pid, px, py)`` in mesh degrees."""
-    return points_in_polygons(points, read_mesh(spark, data_dir).select("cd_setor", "parts"))
+def locate(points: DataFrame, spark: SparkSession, data_dir: str, unique: bool = False) -> DataFrame:
+    """``(pid, cd_setor)`` for points ``(pid, px, py)`` in mesh degrees; with ``unique`` ids, other columns are kept."""
+    return points_in_polygons(points, read_mesh(spark, data_dir).select("cd_setor", "parts"), unique)
 
 
 def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
